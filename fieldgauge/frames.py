@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from collections.abc import Iterable, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_JOBS = 8
 
 
 def chunks(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
@@ -64,27 +59,3 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     its shuffle, so its key is passed through a barrier, which costs one shuffle of the summary.
     """
     return rows.join(summary.withColumn(key, evaluated_once(F.col(key))), key, how)
-
-
-def as_finished(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> Iterator[tuple[Item, Result]]:
-    """Submit the Spark jobs of several items side by side; yield each item with its result.
-
-    One small table cannot keep a cluster busy, several at a time can.
-    """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    try:
-        running = {
-            pool.submit(inheritable_thread_target(spark)(work), item): item for item in items
-        }
-        for future in as_completed(running):
-            yield running.pop(future), future.result()
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps concurrently and return their results in the order given."""
-    results = dict(as_finished(spark, lambda index: steps[index](), range(len(steps))))
-    return [results[index] for index in range(len(steps))]

@@ -21,8 +21,8 @@ _STRING_TAG = "s"
 def with_object(lines: DataFrame, name: str, line: Column, shape: DataType) -> DataFrame:
     """Add the line's object as a struct or map column; null unless it is exactly one object.
 
-    The line is parsed inside braces and inside brackets. Text after its first value can close
-    at most one of the two, which is how such text is noticed.
+    The line is parsed inside braces and, if anything could follow its object, inside brackets.
+    Text after the object can close at most one of the two, which is how such text is noticed.
     """
     envelope = StructType().add("object", shape).add("error", StringType())
     parsed = F.from_json(
@@ -30,7 +30,9 @@ def with_object(lines: DataFrame, name: str, line: Column, shape: DataType) -> D
         envelope,
         {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"},
     )
-    single_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    in_brackets = F.concat(F.lit("["), line, F.lit("]"))
+    single_value = is_flat | (F.json_array_length(in_brackets) == 1)
     enveloped = lines.withColumn(name, evaluated_once(F.when(single_value, parsed)))
     return enveloped.withColumn(name, F.when(F.col(name).error.isNull(), F.col(name).object))
 

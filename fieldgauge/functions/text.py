@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldgauge.functions.names import name_array
+
 
 def split_words(text: Column, delimiter: str = ",") -> Column:
     """Split at a delimiter character, dropping trailing empty pieces and keeping the others.
@@ -26,6 +28,15 @@ def has_text(value: Column) -> Column:
     return F.coalesce(F.trim(value) != "", F.lit(False))
 
 
+def is_one_of(value: Column, choices: Sequence[str]) -> Column:
+    """Tell whether text is exactly one of the choices, whatever source it is read from.
+
+    The first test is pushed down to a JDBC source, which may ignore case or trailing spaces. The
+    second cannot be pushed down, and settles it.
+    """
+    return value.isin(list(choices)) & F.array_contains(name_array(choices), value)
+
+
 def equals_any_ascii_case(value: Column, choices: Sequence[str]) -> Column:
     """Tell whether a value is one of the choices, ignoring the case of ASCII letters only."""
     if not choices:

@@ -15,6 +15,7 @@ SQL cannot define aggregates, so those two are Arrow functions, and Spark hands
 its whole group at once. They therefore also merge partial results: given a second argument, each
 input row stands for that many rows, and ``score`` is their sum. Over large groups, let built-in
 ``count`` and ``sum`` combine rows before the shuffle, as :mod:`fieldgauge.operators.by_sql` does.
+Do so too where a whole input may be empty: Spark does not call an Arrow aggregate at all then.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Each table function is one explode, straight over its parameters. For any other shape Spark plans
+# a lateral call as a join of the table with its own distinct arguments.
 _SQL_FUNCTIONS = {
     "upper_name": """
         (name STRING) RETURNS STRING
@@ -43,22 +46,19 @@ _SQL_FUNCTIONS = {
           FROM (
             SELECT CASE WHEN piece = '' OR trim(TRAILING ':' FROM piece) <> ''
                         THEN split(trim(TRAILING ':' FROM piece), ':', 3) END AS fields
-            FROM (
-              SELECT explode(CASE WHEN text = '' OR trim(TRAILING ';' FROM text) <> ''
-                                  THEN split(trim(TRAILING ';' FROM text), ';') END) AS piece
-              FROM (
-                SELECT CASE WHEN startswith(schema_of_variant(packed), 'ARRAY')
-                            THEN raise_error('split_pairs takes one argument of a simple type')
-                            ELSE CAST(packed AS STRING) END AS text)))
+            FROM explode(
+              CASE WHEN startswith(schema_of_variant(packed), 'ARRAY')
+                   THEN raise_error('split_pairs takes one argument of a simple type')
+                   WHEN trim(TRAILING ';' FROM packed::STRING) <> '' OR packed::STRING = ''
+                   THEN split(trim(TRAILING ';' FROM packed::STRING), ';') END) AS pieces(piece))
     """,
     "line_to_words": """
         (text STRING, separator STRING) RETURNS TABLE (line_to_word STRING)
         RETURN
-          SELECT explode(CASE WHEN size(pieces) = 1 OR element_at(pieces, -1) <> '' THEN pieces
-                              ELSE slice(pieces, 1, size(pieces) + 1 - CAST(array_position(
-                                     reverse(pieces), try_element_at(array_remove(pieces, ''), -1)
-                                   ) AS INT)) END)
-          FROM (SELECT split(text, separator) AS pieces)
+          SELECT explode(transform(array(split(text, separator)), pieces ->
+            CASE WHEN size(pieces) = 1 OR element_at(pieces, -1) <> '' THEN pieces
+                 ELSE slice(pieces, 1, array_max(transform(pieces, (p, i) -> if(p = '', 0, i + 1))))
+            END)[0])
     """,
 }
 

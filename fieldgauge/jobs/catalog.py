@@ -6,8 +6,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldgauge.frames import as_finished, local_rows
+from fieldgauge.frames import local_rows
 from fieldgauge.operators.metadata import column_metadata
+from fieldgauge.parallelism import as_finished
 from fieldgauge.sources.files import replace_files
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.tables import ManagedTable
@@ -31,7 +32,9 @@ def list_columns(
     Partition columns and the names in ``exclude``, in any case, are not ``profiled``.
     """
     excluded = {name.lower() for name in exclude}
-    listings = as_finished(spark, lambda name: ManagedTable(spark, database, name).columns(), tables)
+    listings = as_finished(
+        spark, lambda name: ManagedTable(spark, database, name).columns(), tables
+    )
     rows = [
         (
             table,

@@ -57,8 +57,8 @@ def reload_staging_table(
     trail = []
 
     def audit(step: str) -> None:
-        (counts,) = fill_counts(staging.read(), [audited]).collect()
-        trail.append((len(trail) + 1, step, counts.total_num, counts.total_num - counts.unempty_num))
+        ((_, total, filled),) = fill_counts(staging.read(), [audited]).collect()
+        trail.append((len(trail) + 1, step, total, total - filled))
 
     staging.recreate(loads[0].schema)
     with staging.cached(lazy=cache == "lazy") if cache else nullcontext():

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import side_by_side
 from fieldgauge.functions.names import quote
 from fieldgauge.operators.fill import fill_counts
 from fieldgauge.operators.people import latest_records, parse_json_people
 from fieldgauge.operators.words import words_of
 from fieldgauge.sources.parts import PartFolder
+from fieldgauge.workspace import materialize
 
 _QUARANTINE_SCHEMA = "line_id bigint, line string"
 
@@ -42,7 +42,9 @@ def merge_fill_counts(
     return stored.read_latest()
 
 
-def merge_word_counts(lines: DataFrame, delivery: str, folder: str, column: str = "line") -> DataFrame:
+def merge_word_counts(
+    lines: DataFrame, delivery: str, folder: str, column: str = "line"
+) -> DataFrame:
     """Add a delivery's words to the stored counts; ``added_num`` is what the last one brought."""
     stored = PartFolder(lines.sparkSession, folder, "word string, count bigint, added_num bigint")
     merged = (
@@ -66,14 +68,16 @@ def merge_people(lines: DataFrame, delivery: str, folder: str, quarantine: str)
     schema = "name string, age int, updated_at timestamp_ntz, line_id bigint"
     stored = PartFolder(spark, folder, schema)
     current = stored.read_latest()
-    parsed = parse_json_people(lines)
-    merged = latest_records(current.unionByName(parsed.where("is_record").select(*current.columns)))
+    if delivery in stored.names():
+        return current
+    # Parsing is the costly step, so it is done once for both outputs.
+    rejected_line = F.when(~F.col("is_record"), F.col("line")).alias("line")
+    parsed = parse_json_people(lines).select(*current.columns, "is_record", rejected_line)
+    parsed = materialize(parsed, "parsed_people")
     rejected = parsed.where("NOT is_record").select("line_id", "line")
-    side_by_side(
-        spark,
-        lambda: stored.add(delivery, merged),
-        lambda: PartFolder(spark, quarantine, _QUARANTINE_SCHEMA).add(delivery, rejected),
-    )
+    PartFolder(spark, quarantine, _QUARANTINE_SCHEMA).add(delivery, rejected)
+    records = parsed.where("is_record").select(*current.columns)
+    stored.add(delivery, latest_records(current.union(records)))
     return stored.read_latest()
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldgauge.functions.user_functions import register_functions
+from fieldgauge.parallelism import shuffle_width
 from fieldgauge.sources.sql import run_sql
 
 
@@ -27,25 +29,35 @@ def suffixed_names(scores: DataFrame, suffix: str) -> DataFrame:
     return _call("add_suffix", statement, scores, values={"suffix": suffix})
 
 
+def _partial_results(rows: DataFrame, *aggregates: str) -> DataFrame:
+    """Combine each name's rows with built-in aggregates, so a hot name is no large group.
+
+    An Arrow aggregate costs time per group, not per byte. Its input therefore gets a partition
+    count of its own, which adaptive execution does not shrink to fit the few bytes.
+    """
+    partials = rows.groupBy("name").agg(*map(F.expr, aggregates))
+    return partials.repartition(2 * shuffle_width(rows.sparkSession), "name")
+
+
 def rows_per_name(rows: DataFrame) -> DataFrame:
-    """Return ``str_count`` per ``name``. The aggregate merges counts, so a hot name is one row."""
+    """Return ``str_count``, the rows of each ``name``."""
     statement = """
         SELECT name, row_count(name, copies) AS str_count
-        FROM (SELECT name, count(*) AS copies FROM IDENTIFIER(:source) GROUP BY name)
+        FROM IDENTIFIER(:source)
         GROUP BY name
     """
-    return _call("row_count", statement, rows)
+    return _call("row_count", statement, _partial_results(rows, "count(*) AS copies"))
 
 
 def mean_score_per_name(scores: DataFrame) -> DataFrame:
-    """Return ``avg_score`` per ``name``. The aggregate merges sums, so a hot name is one row."""
+    """Return ``avg_score``, the mean score of each ``name``."""
     statement = """
         SELECT name, mean_score(score_sum, score_num) AS avg_score
-        FROM (SELECT name, sum(score) AS score_sum, count(score) AS score_num
-              FROM IDENTIFIER(:source) GROUP BY name)
+        FROM IDENTIFIER(:source)
         GROUP BY name
     """
-    return _call("mean_score", statement, scores)
+    partials = _partial_results(scores, "sum(score) AS score_sum", "count(score) AS score_num")
+    return _call("mean_score", statement, partials)
 
 
 def pair_rows(table: DataFrame, key: str, packed: str) -> DataFrame:

@@ -31,7 +31,9 @@ def catalog_type_text(data_type: DataType) -> str:
         key, value = map(catalog_type_text, (data_type.keyType, data_type.valueType))
         return f"map<{key},{value}>"
     if isinstance(data_type, StructType):
-        fields = (f"{field.name.lower()}:{catalog_type_text(field.dataType)}" for field in data_type)
+        fields = (
+            f"{field.name.lower()}:{catalog_type_text(field.dataType)}" for field in data_type
+        )
         return f"struct<{','.join(fields)}>"
     return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
 

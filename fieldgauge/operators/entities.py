@@ -50,13 +50,13 @@ def current_version_fill(
         .agg(*[F.bit_and(word).alias(word) for word in mask.words])
     )
     entities = versions.groupBy(entity).agg(
-        F.max(F.struct(*order, *mask.words)).alias("current"),
-        F.struct(*[F.bit_and(word).alias(word) for word in mask.words]).alias("always"),
+        *[F.max_by(word, F.struct(*order)).alias(f"current_{word}") for word in mask.words],
+        *[F.bit_and(word).alias(f"always_{word}") for word in mask.words],
     )
     counts = entities.agg(
         F.count("*").alias("entity_num"),
-        mask.for_each_bit("count_if(bit_get(current.{word}, {bit}) = 0)").alias("now"),
-        mask.for_each_bit("count_if(bit_get(always.{word}, {bit}) = 0)").alias("ever"),
+        mask.for_each_bit("coalesce(sum(bit_get(~current_{word}, {bit})), 0)").alias("now"),
+        mask.for_each_bit("coalesce(sum(bit_get(~always_{word}, {bit})), 0)").alias("ever"),
     )
     zipped = F.arrays_zip(name_array(columns).alias("column_name"), "now", "ever")
     return counts.select("entity_num", F.inline(zipped)).select(

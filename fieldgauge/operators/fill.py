@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from fieldgauge.frames import chunks, local_rows, union_all
+from fieldgauge.frames import local_rows, union_all
 from fieldgauge.functions.measures import fill_rate, sum_or_zero
 from fieldgauge.functions.names import (
     columns_of_type,
@@ -24,9 +24,9 @@ from fieldgauge.functions.names import (
     without,
 )
 from fieldgauge.functions.text import equals_any_ascii_case
+from fieldgauge.parallelism import LIGHT_WORK, column_blocks
 
 # Spark generates no fused code for more than 100 fields, so wider tables are counted in blocks.
-# Each block scans only its own columns: a columnar table is still read once.
 FIELDS_PER_PASS = 96
 
 # What source systems write when they mean "no value".
@@ -43,15 +43,19 @@ def per_column(
     turned into one row per column, so neither a hot group nor a wide table moves much data.
     """
     keys = [quote(name) for name in by]
+    # Spark expands ${...} in SQL text even inside a quoted name, so such columns go by another.
+    aliases = {name: f"_column_{at}" for at, name in enumerate(columns) if "${" in name}
+    rows = table.withColumnsRenamed(aliases) if aliases else table
 
     def count_block(block: Sequence[str]) -> DataFrame:
-        arrays = [for_each_column(sql, block).alias(name) for name, sql in measures.items()]
+        sql_names = [aliases.get(name, name) for name in block]
+        arrays = [for_each_column(sql, sql_names).alias(name) for name, sql in measures.items()]
         zipped = F.arrays_zip(name_array(block).alias("column_name"), *measures)
-        wide = table.groupBy(*keys).agg(F.count("*").alias("total_num"), *arrays)
+        wide = rows.groupBy(*keys).agg(F.count("*").alias("total_num"), *arrays)
         return wide.select(*keys, "total_num", F.inline(zipped))
 
-    block_size = max(1, (FIELDS_PER_PASS - len(by)) // len(measures))
-    blocks = union_all(map(count_block, chunks(columns, block_size) or [[]]))
+    widest = max(1, (FIELDS_PER_PASS - len(by)) // len(measures))
+    blocks = union_all(map(count_block, column_blocks(table, columns, LIGHT_WORK, widest)))
     return blocks.select(*keys, "column_name", "total_num", *measures)
 
 

@@ -54,7 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges, moved = materialize_counting(edges, "edges", F.lit(True))
     while moved:
-        edges, moved = materialize_counting(_small_star(_large_star(edges)), "edges", F.col("moved"))
+        hooked = _small_star(_large_star(edges))
+        edges, moved = materialize_counting(hooked, "edges", F.col("moved"))
     return edges.selectExpr("high AS node", "low AS component")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.measures import sum_or_zero
 from fieldgauge.functions.names import quote, top_level
+from fieldgauge.parallelism import spread
 
 
 def duplicate_summary(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -17,7 +18,8 @@ def duplicate_summary(table: DataFrame, key: Sequence[str]) -> DataFrame:
     Rows are compared by value, not by hash; null equals null and NaN equals NaN. They are
     shuffled by their whole content, so a hot key is spread out, and only keys move on from there.
     """
-    rows = table.groupBy(*map(quote, table.columns)).agg(F.count("*").alias("_copies"))
+    rows = spread(table, *map(quote, key))
+    rows = rows.groupBy(*map(quote, table.columns)).agg(F.count("*").alias("_copies"))
     keys = rows.groupBy(*map(quote, key)).agg(
         F.sum("_copies").alias("_copies"), F.count("*").alias("_variants")
     )

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldgauge.functions.text import is_one_of
 from fieldgauge.sources.metastore import Metastore
 
 # SQL patterns of the scratch tables that reports leave out. Case matters and '_' is any one
@@ -40,10 +41,7 @@ def catalogued_tables(
     dbs = metastore.dbs
     if databases is not None:
         names = [databases] if isinstance(databases, str) else list(databases)
-        # The first test is pushed to a JDBC source, which may ignore case or trailing spaces;
-        # the second stays in Spark and is exact.
-        exact = F.col("name").cast("binary").isin([name.encode() for name in names])
-        dbs = dbs.where(F.col("name").isin(names) & exact)
+        dbs = dbs.where(is_one_of(F.col("name"), names))
     tables = metastore.tbls.where(~is_scratch(F.col("tbl_name"), scratch))
     return tables.join(dbs, "db_id").selectExpr(
         "tbl_id", "sd_id", "name AS database_name", "tbl_name AS table_name"
@@ -57,8 +55,8 @@ def with_columns(metastore: Metastore, tables: DataFrame) -> DataFrame:
 
 def parameter(metastore: Metastore, key: str, name: str) -> DataFrame:
     """Return ``tbl_id`` and, as column ``name``, one parameter of the tables that have it."""
-    chosen = metastore.table_params.where(F.col("param_key").cast("binary") == key.encode())
-    return chosen.where(F.col("param_key") == key).select("tbl_id", F.col("param_value").alias(name))
+    chosen = metastore.table_params.where(is_one_of(F.col("param_key"), [key]))
+    return chosen.select("tbl_id", F.col("param_value").alias(name))
 
 
 def own_comment() -> Column:

@@ -8,9 +8,9 @@ neither the cells nor the model, so they give an honest measure of it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.measures import finite
-from fieldgauge.functions.names import name_array, quote, top_level
+from fieldgauge.functions.names import name_array, top_level
+from fieldgauge.parallelism import spread
 from fieldgauge.workspace import materialize
 
 # A regression needs memory quadratic in its levels. Rarer levels share the average effect.
@@ -35,35 +36,61 @@ def band(value: Column, width: float) -> Column:
     return F.floor(value / width)
 
 
-def _levels(categories: Mapping[str, Column]) -> Column:
-    """Name each category's level in a row; null is a level too."""
-    return F.array(
-        *[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()]
-    )
+def _level(category: int, value: Column) -> Column:
+    """Name the level that a row has in a category; null is a level too."""
+    return F.concat_ws("=", F.lit(str(category)), value.cast("string"))
 
 
-def _regression(
-    cells: DataFrame, family: str, shrinkage: float, numbers: Sequence[str] = ()
-) -> PipelineModel:
-    """Fit ``_target`` on ``_levels`` and ``numbers``; the model adds ``_estimate`` to rows."""
-    stages = [
-        CountVectorizer(inputCol="_levels", outputCol="_flags", vocabSize=MAX_LEVELS),
-        VectorAssembler(inputCols=["_flags", *numbers], outputCol="_features"),
-        GeneralizedLinearRegression(
-            featuresCol="_features",
-            labelCol="_target",
-            weightCol="count",
-            predictionCol="_estimate",
-            family=family,
-            regParam=max(shrinkage, 1e-6),
-            tol=1e-3,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(cells)
+def _levels(categories: Sequence[Column]) -> Column:
+    return F.array(*[_level(category, value) for category, value in enumerate(categories)])
+
+
+def _cells(
+    rows: DataFrame, categories: Sequence[Column], keys: Sequence[Column], *aggregates: Column
+) -> DataFrame:
+    """Group rows by their categories and further keys into ``levels``, ``count`` and the rest."""
+    names = [f"category_{index}" for index in range(len(categories))]
+    groups = rows.groupBy(*[value.alias(name) for value, name in zip(categories, names)], *keys)
+    cells = groups.agg(F.count("*").alias("count"), *aggregates)
+    cells = cells.withColumn("levels", _levels([F.col(name) for name in names])).drop(*names)
+    return materialize(cells, "cells")
+
+
+def _fit_linear(
+    cells: DataFrame,
+    family: str,
+    shrinkage: float,
+    categories: Sequence[Column],
+    numbers: Mapping[str, Column],
+) -> Column:
+    """Regress the cells' ``label`` on their levels and numbers; return the linear predictor.
+
+    The predictor is an ordinary expression over a row, so scoring stays in generated code.
+    """
+    encoder = CountVectorizer(inputCol="levels", outputCol="flags", vocabSize=MAX_LEVELS).fit(cells)
+    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
+    training = assembler.transform(encoder.transform(cells)).select("features", "label", "count")
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="count", regParam=max(shrinkage, 1e-6), tol=1e-2
+    )
+    try:
+        model = learner.fit(training.persist())
+    finally:
+        training.unpersist()
+
+    weights = model.coefficients.toArray().tolist()
+    terms = [value * weight for value, weight in zip(numbers.values(), weights)]
+    effects = [{} for _ in categories]
+    for level, weight in zip(encoder.vocabulary, weights[len(numbers) :]):
+        effects[int(level.partition("=")[0])][level] = weight
+    for category, value in enumerate(categories):
+        known = F.from_json(F.lit(json.dumps(effects[category])), "map<string, double>")
+        terms.append(F.coalesce(F.try_element_at(known, _level(category, value)), F.lit(0.0)))
+    return sum(terms, F.lit(model.intercept))
 
 
 def missing_probability(
-    table: DataFrame, column: str, categories: Mapping[str, Column], held_out: Column
+    table: DataFrame, column: str, categories: Sequence[Column], held_out: Column
 ) -> DataFrame:
     """Add held_out, is_missing and the ``probability`` that ``column`` is null in such a row.
 
@@ -71,29 +98,25 @@ def missing_probability(
     the average. If its probabilities spread far from the overall share, the gaps are systematic.
     """
     is_missing = top_level(column).isNull()
-    rows = table.withColumns(
-        {
-            "held_out": held_out,
-            "is_missing": is_missing,
-            "_target": is_missing.cast("double"),
-            "_levels": _levels(categories),
-        }
-    )
-    cells = materialize(rows.where("NOT held_out").groupBy("_levels", "_target").count(), "cells")
-    total, missing = cells.selectExpr("sum(count)", "sum(count * _target)").first()
+    cells = _cells(table.where(~held_out), categories, [], F.count_if(is_missing).alias("missing"))
+    total, missing = cells.agg(F.sum("count"), F.sum("missing")).first()
     if not total or missing in (0, total):
-        scored = rows.withColumn("_estimate", F.lit(missing / total if total else 0.5))
+        probability = F.lit(missing / total if total else 0.5)
     else:
-        scored = _regression(cells, "binomial", shrinkage=10 / total).transform(rows)
-    probability = F.col("_estimate").alias("probability")
-    return scored.select(*map(quote, table.columns), "held_out", "is_missing", probability)
+        # A trace of the overall share keeps the odds finite for a level that is always missing.
+        label = 0.99 * F.col("missing") / F.col("count") + 0.01 * missing / total
+        cells = cells.withColumn("label", label)
+        probability = 1 / (1 + F.exp(-_fit_linear(cells, "binomial", 10 / total, categories, {})))
+    return table.withColumns(
+        {"held_out": held_out, "is_missing": is_missing, "probability": probability}
+    )
 
 
 def impute(
     table: DataFrame,
     column: str,
-    categories: Mapping[str, Column],
-    amounts: Mapping[str, Column],
+    categories: Sequence[Column],
+    amounts: Sequence[Column],
     held_out: Column,
 ) -> DataFrame:
     """Add held_out, a finite ``predicted`` value of a numeric column, and the column ``filled``.
@@ -102,36 +125,29 @@ def impute(
     (asinh, which also takes zero and negatives): one factor per level of the ``categories`` and a
     power of each of the ``amounts``. Predictions stay within the range seen in training.
     """
-    scaled = {f"_amount_{at}": F.asinh(finite(value)) for at, value in enumerate(amounts.values())}
-    unknown = {f"{name} unknown": finite(value).isNull() for name, value in amounts.items()}
-    rows = table.withColumns(
-        {
-            "held_out": held_out,
-            "_target": F.asinh(finite(top_level(column))),
-            "_levels": _levels({**categories, **unknown}),
-            **{name: F.coalesce(value, F.lit(0.0)) for name, value in scaled.items()},
-        }
-    )
-    cells = (
-        rows.where("NOT held_out AND _target IS NOT NULL")
-        .groupBy("_levels", *[band(F.col(name), 0.5).alias(f"{name}_band") for name in scaled])
-        .agg(
-            F.count("*").alias("count"),
-            F.min("_target").alias("low"),
-            F.max("_target").alias("high"),
-            *[F.avg(name).alias(name) for name in ("_target", *scaled)],
-        )
+    target = F.asinh(finite(top_level(column)))
+    numbers = {
+        f"amount_{index}": F.coalesce(F.asinh(finite(value)), F.lit(0.0))
+        for index, value in enumerate(amounts)
+    }
+    categories = [*categories, *[finite(value).isNull() for value in amounts]]
+    cells = _cells(
+        table.where(~held_out & target.isNotNull()),
+        categories,
+        [band(value, 1).alias(f"{name}_band") for name, value in numbers.items()],
+        F.min(target).alias("low"),
+        F.max(target).alias("high"),
+        F.avg(target).alias("label"),
+        *[F.avg(value).alias(name) for name, value in numbers.items()],
     )
-    cells = materialize(cells, "cells")
     total, low, high = cells.agg(F.sum("count"), F.min("low"), F.max("high")).first()
     if not total or low == high:
-        scored, estimate = rows, F.lit(low or 0.0)
+        estimate = F.lit(low or 0.0)
     else:
-        scored = _regression(cells, "gaussian", 1 / total, list(scaled)).transform(rows)
-        estimate = F.least(F.greatest("_estimate", F.lit(low)), F.lit(high))
-    return scored.select(
-        *map(quote, table.columns), "held_out", F.sinh(estimate).alias("predicted")
-    ).withColumn("filled", F.coalesce(top_level(column).cast("double"), "predicted"))
+        estimate = _fit_linear(cells, "gaussian", 1 / total, categories, numbers)
+        estimate = F.least(F.greatest(estimate, F.lit(low)), F.lit(high))
+    scored = table.withColumns({"held_out": held_out, "predicted": F.sinh(estimate)})
+    return scored.withColumn("filled", F.coalesce(top_level(column).cast("double"), "predicted"))
 
 
 def suspect_types(columns: DataFrame, held_out: Column) -> DataFrame:
@@ -142,31 +158,29 @@ def suspect_types(columns: DataFrame, held_out: Column) -> DataFrame:
     leave: the whole name, how it ends, and how its comment ends.
     """
     name, comment = F.lower("column_name"), F.nullif(F.trim(F.lower("comment")), F.lit(""))
-    clues = {
-        "name": name,
-        "name's last word": F.substring_index(name, "_", -1),
-        "name's ending": F.right(name, F.lit(3)),
-        "comment's last word": F.right(F.substring_index(comment, " ", -1), F.lit(2)),
-    }
-    rows = columns.where(F.col("type_name").isNotNull()).select(
-        "cd_id",
-        "column_name",
-        held_out.alias("held_out"),
-        F.regexp_extract(F.lower("type_name"), r"\A[^(<]*", 0).alias("declared_type"),
-        _levels(clues).alias("clues"),
-    )
-    cells = rows.where(~F.col("held_out")).groupBy("clues", "declared_type").count()
-    cells = materialize(cells, "cells")
+    clues = [
+        name,
+        F.substring_index(name, "_", -1),
+        F.right(name, F.lit(3)),
+        F.right(comment, F.lit(2)),
+    ]
+    declared = F.substring_index(F.substring_index(F.lower("type_name"), "(", 1), "<", 1)
+    rows = spread(columns).where(F.col("type_name").isNotNull())
+    rows = rows.withColumns({"held_out": held_out, "declared_type": declared})
+    cells = _cells(rows.where("NOT held_out"), clues, [F.col("declared_type")])
     ranked = cells.groupBy("declared_type").agg(F.sum("count").alias("uses"))
     types = [row[0] for row in ranked.orderBy(F.desc("uses"), "declared_type").take(MAX_TYPES)]
     if len(types) < 2:
         scored = rows.withColumn("prediction", F.lit(0))
     else:
-        encoder = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES)
+        encoder = HashingTF(inputCol="levels", outputCol="features", numFeatures=HASHED_CLUES)
         label = F.array_position(name_array(types), F.col("declared_type")) - 1
         training = encoder.transform(cells.withColumn("label", label).where("label >= 0"))
-        model = NaiveBayes(weightCol="count", smoothing=0.1).fit(training)
-        scored = model.setRawPredictionCol("").setProbabilityCol("").transform(encoder.transform(rows))
+        learner = NaiveBayes(
+            weightCol="count", smoothing=0.1, rawPredictionCol="", probabilityCol=""
+        )
+        encoded = encoder.transform(rows.withColumn("levels", _levels(clues)))
+        scored = learner.fit(training).transform(encoded)
     predicted = F.get(name_array(types), F.col("prediction").cast("int")).alias("predicted_type")
     return scored.select("cd_id", "column_name", "held_out", "declared_type", predicted).withColumn(
         "suspect", ~F.col("declared_type").eqNullSafe(F.col("predicted_type"))

@@ -15,6 +15,7 @@ from fieldgauge.functions.json_objects import (
     with_members,
 )
 from fieldgauge.functions.names import top_level
+from fieldgauge.parallelism import spread
 
 JSON_KINDS = ("array", "boolean", "null", "number", "object", "string")
 
@@ -25,7 +26,7 @@ def json_field_fill(lines: DataFrame, column: str) -> DataFrame:
     ``total_num`` counts the objects, ``present_num`` those with the key, ``unempty_num`` those in
     which it is not JSON null.
     """
-    objects = with_members(lines.select(top_level(column)), "_members", top_level(column))
+    objects = with_members(spread(lines), "_members", top_level(column))
     # Each object also emits a null member, whose group counts the objects without a second parse.
     emitted = F.concat(distinct_members(F.col("_members")), F.array(F.lit(None)))
     members = objects.select(F.explode(emitted).alias("member"))
@@ -34,13 +35,14 @@ def json_field_fill(lines: DataFrame, column: str) -> DataFrame:
         member_key(member).alias("field_name"), member_kind(member).alias("kind")
     ).count()
     kinds = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in JSON_KINDS]
-    is_field = F.col("field_name").isNotNull()
-    total = by_kind.agg(F.sum(F.when(~is_field, F.col("count")))).scalar()
+    # Both uses pick their groups inside an aggregate. A filter would be pushed below the shuffle,
+    # and the two could no longer share it.
+    total = by_kind.selectExpr("sum(count) FILTER (WHERE field_name IS NULL)").scalar()
     return (
         by_kind.groupBy("field_name")
         .agg(
-            F.sum(F.when(is_field, F.col("count"))).alias("present_num"),
-            F.sum(F.when(F.col("kind") == "null", 0).otherwise(F.col("count"))).alias("unempty_num"),
+            F.expr("sum(count) FILTER (WHERE field_name IS NOT NULL) AS present_num"),
+            F.expr("sum(if(kind = 'null', 0, count)) AS unempty_num"),
             F.concat_ws(",", *kinds).alias("kinds"),
         )
         .where(F.col("present_num").isNotNull())
@@ -59,7 +61,7 @@ def attribute_fill(table: DataFrame, column: str) -> DataFrame:
         value = F.split_part(piece, F.lit(":"), F.lit(2))
         return F.struct(F.substring_index(piece, ":", 1).alias("key"), value.alias("value"))
 
-    rows = table.select(F.transform(F.split(top_level(column), ";"), pair).alias("pairs"))
+    rows = spread(table).select(F.transform(F.split(top_level(column), ";"), pair).alias("pairs"))
     rows = rows.withColumn("filled", F.filter("pairs", lambda item: item.value != ""))
     # Three runs of keys: one per value, one per filled key, and one per present key.
     rows = rows.select(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import evaluated_once
 from fieldgauge.functions.json_objects import find_member, member_int, member_string, with_members
+from fieldgauge.functions.names import quote
 from fieldgauge.functions.text import is_whole_number, strict_int, strict_timestamp
+from fieldgauge.parallelism import spread
 
 
 def _age_field(line: Column) -> Column:
@@ -64,21 +66,18 @@ def parse_json_people(lines: DataFrame) -> DataFrame:
     A record needs a non-empty string name and a real yyyy-MM-dd HH:mm:ss timestamp. An age that
     is not a whole JSON number is null, and does not spoil the record.
     """
-    name, age, timestamp = (
-        find_member(F.col("members"), key) for key in ("name", "age", "timestamp")
+    members = {key: find_member(F.col("members"), key) for key in ("name", "age", "timestamp")}
+    record = F.struct(
+        member_string(members["name"]).alias("name"),
+        member_int(members["age"]).alias("age"),
+        strict_timestamp(member_string(members["timestamp"])).alias("updated_at"),
     )
     return (
-        with_members(lines, "members", F.col("line"))
-        .withColumns({"name": name, "age": age, "updated_at": timestamp})
-        .withColumns(
-            {
-                "name": member_string(F.col("name")),
-                "age": member_int(F.col("age")),
-                "updated_at": strict_timestamp(member_string(F.col("updated_at"))),
-            }
-        )
+        with_members(spread(lines), "members", F.col("line"))
+        .withColumn("record", record)
+        .withColumn("record", evaluated_once(F.col("record")))
+        .select(*map(quote, lines.columns), "record.*")
         .withColumn("is_record", F.expr("coalesce(name <> '' AND updated_at IS NOT NULL, false)"))
-        .drop("members")
     )
 
 

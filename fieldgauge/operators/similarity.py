@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary
 from fieldgauge.operators.graphs import connected_components
+from fieldgauge.parallelism import shuffle_width
 from fieldgauge.workspace import materialize, materialize_counting
 
 MIN_NAMES = 5
@@ -54,7 +55,7 @@ def similar_lists(
     members = members.select("cd_id", "shape", _own_tile("cd_id", "copies").alias("tile"))
     for side in "ab":
         links = links.withColumn(f"tile_{side}", _every_tile(f"copies_{side}"))
-    pairs = _spread(links, "shape_a", "shape_b", "tile_a", "tile_b")
+    pairs = _distribute(links, "shape_a", "shape_b", "tile_a", "tile_b")
     for side in "ab":
         pairs = pairs.join(_side(members, side), [f"shape_{side}", f"tile_{side}"])
     return pairs.where("shape_a <> shape_b OR cd_id_a < cd_id_b").select(
@@ -94,7 +95,9 @@ def list_families(
         placed = _with_family(crowded, components, "shape", "family")
         outsiders = _with_family(placed, components, "leader", "leading").where("family <> leading")
         rest = _meetings(outsiders, placed, threshold).where("family_a <> family_b")
-        components = connected_components(components.union(links(rest.select("shape_a", "shape_b"))))
+        components = connected_components(
+            components.union(links(rest.select("shape_a", "shape_b")))
+        )
 
     families = _with_family(shapes, components, "shape", "family_id")
     sizes = families.groupBy("family_id").agg(F.sum("copies").alias("family_size"))
@@ -145,15 +148,16 @@ def _postings(shapes: DataFrame, threshold: Fraction, min_names: int) -> DataFra
         )
     )
     keys = postings.groupBy("key").agg(
-        F.count("*").alias("key_size"), F.min_by("shape", F.xxhash64("key", "shape")).alias("leader")
+        F.count("*").alias("key_size"),
+        F.min_by("shape", F.xxhash64("key", "shape")).alias("leader"),
     )
     return join_summary(postings, keys.where("key_size > 1"), "key")
 
 
 def _meetings(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Join postings on their key, tile by tile, where the overlap could still be enough."""
-    left = _spread(left.withColumn("tile", _every_tile("key_size")), "key", "tile")
-    right = _spread(right.withColumn("tile", _own_tile("shape", "key_size")), "key", "tile")
+    left = _distribute(left.withColumn("tile", _every_tile("key_size")), "key", "tile")
+    right = _distribute(right.withColumn("tile", _own_tile("shape", "key_size")), "key", "tile")
     met = _side(left, "a").join(_side(right, "b"), F.expr("key_a = key_b AND tile_a = tile_b"))
     sizes = F.col("size_a") + F.col("size_b")
     return met.where(_is_enough(F.least("reach_a", "reach_b"), sizes, threshold))
@@ -199,6 +203,5 @@ def _every_tile(group_size: str) -> Column:
     return F.explode(F.sequence(F.lit(0), _tile_count(group_size) - 1))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at a fixed width: these few rows must not be coalesced, they grow."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _distribute(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

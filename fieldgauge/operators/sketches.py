@@ -33,7 +33,9 @@ def cardinality_sketches(table: DataFrame, columns: Sequence[str], month: Column
     """Return a mergeable HyperLogLog ``sketch`` of the non-null values per month and column."""
     # Values are hashed first: a sketch ignores '' and takes only a few types.
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {HLL_PRECISION})"
-    sketches = per_column(table.withColumn("_month", month), columns, {"sketch": sketch}, ["_month"])
+    sketches = per_column(
+        table.withColumn("_month", month), columns, {"sketch": sketch}, ["_month"]
+    )
     return sketches.select(F.col("_month").alias("month"), "column_name", "sketch")
 
 
@@ -88,13 +90,14 @@ def frequent_values(rows: DataFrame, column: str, min_share: Fraction) -> DataFr
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; combining no sketches at all would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("total").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     return (
-        merged.select("total", F.inline(F.when(F.col("total") > 0, top)))
+        merged.select("total", F.inline(top))
         .where(reaches(F.col("count"), F.col("total"), min_share))
         .select(F.col("item").alias(column), F.col("count").alias("count_est"))
     )

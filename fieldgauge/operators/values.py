@@ -6,22 +6,44 @@ table reaches the shuffle as one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from fieldgauge.frames import local_rows
+from fieldgauge.frames import local_rows, union_all
 from fieldgauge.functions.measures import sum_or_zero
 from fieldgauge.functions.names import columns_of_type, name_array, quote, top_level
 from fieldgauge.functions.text import text_shape
+from fieldgauge.parallelism import HEAVY_WORK, column_blocks, spread
 
+# Spark generates code for a stack of at most this many cells per row.
+CELLS_PER_STACK = 50
 
-def _stacked(table: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """Return (position, value) for each non-null one of several expressions, in one scan."""
-    cells = F.array(*values) if values else F.array().cast("array<string>")
-    return table.select(F.posexplode(cells).alias("position", "value")).where("value IS NOT NULL")
+
+def _stacked(table: DataFrame, columns: Sequence[str], slots: Mapping[str, type]) -> DataFrame:
+    """Return a row per non-null cell: its column's ``position``, and it in the slot of its type."""
+
+    def cell(position: int) -> str:
+        name = columns[position]
+        fits = [isinstance(table.schema[name].dataType, kind) for kind in slots.values()]
+        values = [quote(name) if fit else "NULL" for fit in fits]
+        casts = [f"CAST({value} AS {slot})" for value, slot in zip(values, slots)]
+        return ", ".join([str(position), *casts])
+
+    def stack(block: Sequence[int]) -> DataFrame:
+        return table.selectExpr(f"stack({len(block)}, {', '.join(map(cell, block))})")
+
+    if not columns:
+        schema = ", ".join(["position int", *[f"{slot} {slot}" for slot in slots]])
+        return local_rows(table.sparkSession, [], schema)
+    blocks = column_blocks(table, range(len(columns)), HEAVY_WORK, CELLS_PER_STACK)
+    return union_all(map(stack, blocks)).toDF("position", *slots).dropna("all", subset=list(slots))
+
+
+def _text_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _stacked(table, columns, {"string": StringType}).toDF("position", "value")
 
 
 def _column_name(names: Sequence[str]) -> Column:
@@ -57,8 +79,7 @@ def top_values(table: DataFrame, limit: int = 10) -> DataFrame:
     every task before the shuffle, so a column's distinct values never meet in one place.
     """
     names = columns_of_type(table, StringType)
-    counts = _stacked(table, [top_level(name) for name in names])
-    counts = counts.groupBy("position", "value").count()
+    counts = _text_cells(table, names).groupBy("position", "value").count()
     order = Window.partitionBy("position").orderBy(F.desc("count"), "value")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
     filled = counts.groupBy("position").agg(F.sum("count").alias("filled"))
@@ -76,29 +97,13 @@ def value_profile(table: DataFrame) -> DataFrame:
 
     Ranges follow each column's own order and are then printed: 9 is below 10.
     """
-    names = columns_of_type(table, StringType, IntegralType, DateType)
-    slots = {StringType: "text", IntegralType: "number", DateType: "day"}
-    cell_type = "struct<text: string, number: bigint, day: date>"
-
-    def cell(name: str) -> str:
-        data_type = table.schema[name].dataType
-        fields = [quote(name) if isinstance(data_type, kind) else "NULL" for kind in slots]
-        return f"CAST(struct({', '.join(fields)}) AS {cell_type})"
-
-    cells = F.expr(f"CAST(array({', '.join(map(cell, names))}) AS array<{cell_type}>)")
-    printed = F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()])
-    distinct = (
-        table.select(F.posexplode(cells).alias("position", "cell"))
-        .select("position", "cell.*")
-        .dropna("all", subset=list(slots.values()))
-        .groupBy("position", *slots.values())
-        .count()
-        .withColumn("printed", printed)
-    )
+    slots = {"string": StringType, "bigint": IntegralType, "date": DateType}
+    names = columns_of_type(table, *slots.values())
+    distinct = _stacked(table, names, slots).groupBy("position", *slots).count()
     positions = local_rows(table.sparkSession, [[at] for at in range(len(names))], "position int")
 
-    def extreme(pick) -> Column:
-        return F.coalesce(*[pick(slot).cast("string") for slot in slots.values()])
+    def printed(pick: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[pick(slot).cast("string") for slot in slots])
 
     return (
         distinct.unionByName(positions, allowMissingColumns=True)
@@ -107,9 +112,9 @@ def value_profile(table: DataFrame) -> DataFrame:
             _column_name(names),
             sum_or_zero("count").alias("unempty_num"),
             F.count("count").alias("distinct_num"),
-            extreme(F.min).alias("min_value"),
-            extreme(F.max).alias("max_value"),
-            F.max(F.length("printed")).alias("max_length"),
+            printed(F.min).alias("min_value"),
+            printed(F.max).alias("max_value"),
+            F.max(F.length(printed(F.col))).alias("max_length"),
         )
         .drop("position")
     )
@@ -118,7 +123,7 @@ def value_profile(table: DataFrame) -> DataFrame:
 def shape_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the formats in which text columns are written, each with its smallest example."""
     return (
-        _stacked(table, [top_level(name) for name in columns])
+        spread(_text_cells(table, columns))
         .groupBy("position", text_shape(F.col("value")).alias("shape"))
         .agg(F.count("*").alias("count"), F.min("value").alias("example"))
         .select(_column_name(columns), "shape", "count", "example")

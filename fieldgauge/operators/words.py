@@ -1,4 +1,4 @@
-"""Counting delimited words. See :func:`fieldgauge.functions.text.split_words` for what a word is."""
+"""Counting delimited words, as :func:`fieldgauge.functions.text.split_words` defines them."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from fieldgauge.frames import local_rows
 from fieldgauge.functions.names import top_level
 from fieldgauge.functions.text import split_words
+from fieldgauge.parallelism import spread
 
 
 def words_of(lines: DataFrame, column: str, delimiter: str = ",") -> DataFrame:
     """Return one ``word`` per occurrence; a column that is not text is printed first."""
     text = top_level(column).cast("string")
-    return lines.select(F.explode(split_words(text, delimiter)).alias("word"))
+    return spread(lines).select(F.explode(split_words(text, delimiter)).alias("word"))
 
 
 def word_counts(lines: DataFrame, column: str, delimiter: str = ",") -> DataFrame:
@@ -37,7 +38,7 @@ def top_words(lines: DataFrame, column: str, group: Column, limit: int = 10) ->
     A line emits its words and then its distinct words, so one combining aggregate gives both
     counts and no line id is shuffled. The rank limit is applied in every task before ranking.
     """
-    split = lines.select(group, split_words(top_level(column)).alias("words"))
+    split = spread(lines).select(group, split_words(top_level(column)).alias("words"))
     key = top_level(split.columns[0])
     emitted = split.withColumn("word_num", F.size("words")).select(
         key,

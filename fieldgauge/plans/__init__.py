@@ -8,8 +8,27 @@ and the tests compare the two.
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def available_plans() -> dict[str, Plan]:
+    """Return every plan by name: the public functions of this package's topic modules."""
+    topics = [entry.name for entry in pkgutil.iter_modules(__path__) if entry.name != "warehouse"]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def equivalent_sql(package: str = __name__) -> dict[str, str]:
     """Return the DuckDB statements kept beside a package of plans, by plan name."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import as_finished
 from fieldgauge.jobs.catalog import publish_data_dictionary
 from fieldgauge.operators import catalog_audit, drift, metadata, similarity
+from fieldgauge.parallelism import as_finished
 from fieldgauge.plans.warehouse import read_table
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.workspace import new_folder

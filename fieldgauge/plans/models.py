@@ -16,8 +16,8 @@ def _held_out(key: str) -> Column:
 
 def predict_missing_income(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's chance of lacking an income, given where it came from and whom it covers."""
-    categories = {name: F.col(name) for name in ("source_system", "branch_code", "type_id")}
-    categories["age"] = models.band(F.col("age"), 10)
+    categories = [F.col(name) for name in ("source_system", "branch_code", "type_id")]
+    categories.append(models.band(F.col("age"), 10))
     scored = models.missing_probability(
         read_table(spark, folder, "policies"), "annual_income", categories, _held_out("policy_id")
     )
@@ -26,13 +26,13 @@ def predict_missing_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's premium, predicted from its cover and terms where it is missing."""
-    categories = {
-        "type_id": F.col("type_id"),
-        "term_months": F.col("term_months"),
-        "age": models.band(F.col("age"), 4),
-        "discount_rate": F.round("discount_rate", 2),
-    }
-    amounts = {"sum_insured": F.col("sum_insured")}
+    categories = [
+        F.col("type_id"),
+        F.col("term_months"),
+        models.band(F.col("age"), 5),
+        F.rint(F.col("discount_rate") * 100),
+    ]
+    amounts = [F.col("sum_insured")]
     policies = read_table(spark, folder, "policies")
     scored = models.impute(policies, "premium", categories, amounts, _held_out("policy_id"))
     return scored.select("policy_id", "held_out", "premium", "predicted", "filled")

@@ -17,7 +17,8 @@ WITH catalogued AS (
 ), actual AS (
   SELECT table_name, lower(column_name) AS column_name,
          lower(column_type).replace('varchar', 'string').replace('integer', 'int')
-           .regexp_replace('^(.*)\[\]$', 'array<\1>').regexp_replace('^struct\((.*)\)$', 'struct<\1>')
+           .regexp_replace('^(.*)\[\]$', 'array<\1>')
+           .regexp_replace('^struct\((.*)\)$', 'struct<\1>')
            .replace(', ', ',').replace(' ', ':') AS actual_type
   FROM described
 )

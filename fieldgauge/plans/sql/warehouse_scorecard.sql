@@ -71,6 +71,7 @@ WITH entries AS (
 SELECT database_name, table_name, total_num, count(*) AS column_num,
        count(*) FILTER (empty_num = 0) AS full_column_num, sum(empty_num)::BIGINT AS empty_cell_num,
        if(total_num = 0, 1, 1 - sum(empty_num) / (total_num * count(*))) AS fill_rate,
-       first(column_name ORDER BY empty_num DESC, column_name) FILTER (empty_num > 0) AS worst_column
+       first(column_name ORDER BY empty_num DESC, column_name) FILTER (empty_num > 0)
+         AS worst_column
 FROM owned SEMI JOIN entries USING (database_name, table_name, column_name)
 GROUP BY database_name, table_name, total_num

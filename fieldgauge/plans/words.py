@@ -28,7 +28,8 @@ def word_count_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts stored at the end of February, with the later lines merged in."""
-    earlier, later = deliveries(read_table(spark, folder, "word_lines"), "arrived_at", ["2025-03-01"])
+    lines = read_table(spark, folder, "word_lines")
+    earlier, later = deliveries(lines, "arrived_at", ["2025-03-01"])
     stored = new_folder(spark, "word_counts")
     merge_word_counts(earlier, "until February", stored)
     return merge_word_counts(later, "from March", stored)

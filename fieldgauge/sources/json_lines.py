@@ -2,28 +2,55 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
-from fieldgauge.functions.json_objects import STRICT_OPTIONS, with_object
-from fieldgauge.workspace import unique_name
+from fieldgauge.functions.json_objects import with_object
 
 MALFORMED_COLUMN = "malformed_line"
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """Find every field of the files and its type, in one distributed pass over all lines."""
-    # JSON keys may differ only in case, which inference accepts only in a case-sensitive session.
+    """Find every field of the files and its type, in one distributed pass over all lines.
+
+    Fractions are doubles; a field whose values are of mixed kinds, or all null, is text. Spark's
+    JSON reader fails on a key that is repeated or differs from another only in case, so the shapes
+    of parsed variants are merged instead, in a session of their own that allows both.
+    """
     scanner = spark.newSession()
     scanner.conf.set("spark.sql.caseSensitive", "true")
-    unparsed = unique_name("unparsed")
-    found = scanner.read.options(**STRICT_OPTIONS, columnNameOfCorruptRecord=unparsed).json(
-        path, recursiveFileLookup=True
-    )
-    return StructType([field for field in found.schema if field.name != unparsed])
+    scanner.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = scanner.read.text(path, recursiveFileLookup=True)
+    objects = lines.where(F.ltrim("value", F.lit(" \t")).startswith("{"))
+    (shape,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()
+    if shape == "VOID":
+        return StructType()
+    ddl = re.sub("(`[^`]*`)|OBJECT<", lambda token: token[1] or "STRUCT< ", shape)
+    return _plain(DataType.fromDDL(ddl))
+
+
+def _plain(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _plain(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_plain(data_type.elementType))
+    if isinstance(data_type, DecimalType) and data_type.scale:
+        return DoubleType()
+    return StringType() if isinstance(data_type, (VariantType, NullType)) else data_type
 
 
 def read_json_lines(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldgauge.frames import as_finished
+from fieldgauge.parallelism import as_finished
 from fieldgauge.sources.jdbc import JdbcDatabase
 
 # The columns used from each metastore table. The first one is the id that reads are split by.

@@ -89,7 +89,14 @@ class ManagedTable:
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
+        catalog = self.spark.catalog
+        # A cache entry would outlive the truncation and go on listing the removed files.
+        was_cached = catalog.isCached(self.identifier)
+        if was_cached:
+            catalog.uncacheTable(self.identifier)
         self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
+        if was_cached:
+            catalog.cacheTable(self.identifier)
 
     @contextmanager
     def cached(self, lazy: bool = False) -> Iterator[None]:

@@ -1,8 +1,7 @@
 """Running counts over streams.
 
 None of these jobs has a watermark: a row counts however late it comes, so the result never depends
-on where batches were cut. The state is one small row per key. Where keys grow with the data, as
-words and score ids do, it is kept in RocksDB rather than on the executors' heaps.
+on where batches were cut. The price is state that is never dropped, one small row per key.
 """
 
 from __future__ import annotations
@@ -113,7 +112,9 @@ class PartitionReadiness(RunningTable):
             F.struct(*map(quote, self.keys)).alias("key"), "row_count", "earliest", F.lit(False)
         )
         pieces = (
-            first_times.selectExpr("key", "0L AS row_count", "array(time) AS earliest", "true AS new")
+            first_times.selectExpr(
+                "key", "0L AS row_count", "array(time) AS earliest", "true AS new"
+            )
             .union(batch.selectExpr("key", "1L", "NULL", "true"))
             .union(stored)
         )

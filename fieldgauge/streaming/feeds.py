@@ -19,7 +19,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 class StreamJob(Protocol):
     """A job that keeps its progress and its result in one folder, and resumes from there."""
 
-    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> Sequence[StreamingQuery]:
+    def start(
+        self, rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    ) -> Sequence[StreamingQuery]:
         """Start or resume the job's queries over a stream."""
 
     def result(self) -> DataFrame:

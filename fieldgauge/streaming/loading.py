@@ -29,7 +29,9 @@ class PeopleLoader:
         }
         return [
             output.writeStream.trigger(**trigger).start(
-                f"{self.folder}/{name}", "parquet", checkpointLocation=f"{self.folder}/progress/{name}"
+                f"{self.folder}/{name}",
+                "parquet",
+                checkpointLocation=f"{self.folder}/progress/{name}",
             )
             for name, output in outputs.items()
         ]

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldgauge.functions.names import quote, without
+from fieldgauge.session import temporary_settings
 from fieldgauge.sources.parts import PartFolder
 from fieldgauge.streaming.feeds import UNTIL_CAUGHT_UP, Trigger
 
+# Unless the session says otherwise, state is kept in RocksDB and only its changes are saved: it
+# has a row per key, and keys such as words or ids outgrow an executor's heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _WHOLE = "whole"
 
 
@@ -42,7 +52,10 @@ class RunningTable(ABC):
     def start(self, rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start the job, or resume it from its saved progress."""
         writer = self.transform(rows).writeStream.foreachBatch(self.store_batch).trigger(**trigger)
-        return [writer.start(outputMode="update", checkpointLocation=self._progress)]
+        spark = rows.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        with temporary_settings(spark, settings):
+            return [writer.start(outputMode="update", checkpointLocation=self._progress)]
 
     def result(self) -> DataFrame:
         """Return the table as of the last finished batch."""
@@ -69,5 +82,7 @@ class RunningTable(ABC):
 
     def _newest(self, history: DataFrame) -> DataFrame:
         others = F.struct(*map(quote, without(history.columns, self.keys)))
-        newest = history.groupBy(*map(quote, self.keys)).agg(F.max_by(others, "_batch").alias("_row"))
+        newest = history.groupBy(*map(quote, self.keys)).agg(
+            F.max_by(others, "_batch").alias("_row")
+        )
         return newest.select(*map(quote, self.keys), "_row.*")

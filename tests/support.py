@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldgauge.frames import local_rows
@@ -30,28 +30,20 @@ def tally(frame: DataFrame) -> Counter:
 def physical_plan(frame: DataFrame) -> str:
     """Run a query and return the plan that was executed."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    text = frame._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", text)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def stored_files(folder: Path) -> list[list[dict]]:
+    """Return the rows of each Parquet file of a folder, in the order in which they are stored."""
+    return [pq.read_table(path).to_pylist() for path in sorted(folder.glob("part-*.parquet"))]
 
 
 def metastore_of(spark: SparkSession, **rows: list[tuple]) -> Metastore:
     """Build a metastore from rows; tables that are not given are empty."""
-    return Metastore(**{name: local_rows(spark, rows.get(name, []), LAYOUT[name]) for name in LAYOUT})
+    return Metastore(
+        **{name: local_rows(spark, rows.get(name, []), LAYOUT[name]) for name in LAYOUT}
+    )
 
 
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
