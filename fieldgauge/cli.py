@@ -139,7 +139,9 @@ def _metastore(spark: SparkSession, args: Namespace) -> Metastore:
 
 
 def _store(spark: SparkSession, args: Namespace) -> TableStore:
-    return FolderStore(spark, args.data_folder) if args.data_folder else CatalogStore(spark)
+    if args.data_folder:
+        return FolderStore(spark, args.data_folder, trust_footers=args.trust_footers)
+    return CatalogStore(spark)
 
 
 def _skip(args: Namespace) -> dict[str, list[str]]:
@@ -177,6 +179,9 @@ def _add_store(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--data-folder", help="read <table>.parquet here, not the session's catalog"
     )
+    parser.add_argument(
+        "--trust-footers", action="store_true", help="count nulls from that folder's file footers"
+    )
 
 
 def _add_exclude(parser: ArgumentParser) -> None:

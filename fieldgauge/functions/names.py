@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,14 @@ def top_level(name: str) -> Column:
     return F.col(quote(name))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """Return a list or map as one constant; ``F.lit`` would call the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def name_array(names: Iterable[str]) -> Column:
     """Return the names as a constant array."""
-    return F.lit(list(names)).cast("array<string>")
+    return constant(list(names), "array<string>")
 
 
 def for_each_column(template: str, names: Iterable[str]) -> Column:

@@ -37,15 +37,6 @@ def is_one_of(value: Column, choices: Sequence[str]) -> Column:
     return value.isin(list(choices)) & F.array_contains(name_array(choices), value)
 
 
-def equals_any_ascii_case(value: Column, choices: Sequence[str]) -> Column:
-    """Tell whether a value is one of the choices, ignoring the case of ASCII letters only."""
-    if not choices:
-        return F.lit(False)
-    longest = max(len(choice.encode()) for choice in choices)
-    pattern = rf"(?i)\A(?:{'|'.join(map(re.escape, choices))})\z"
-    return (F.octet_length(value) <= longest) & value.rlike(pattern)
-
-
 def text_shape(value: Column) -> Column:
     """Reduce text to its format: each ASCII digit to '9', each run of ASCII letters to 'a'."""
     return F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-8]", "9")
@@ -56,9 +47,9 @@ def is_whole_number(value: Column) -> Column:
     return value.rlike(r"\A[+-]?[0-9]++\z")
 
 
-def strict_int(value: Column) -> Column:
-    """Read a 32-bit integer; unlike a cast, padding and fractions give null."""
-    return F.when(is_whole_number(value), value.try_cast("int"))
+def strict_int(value: Column, integer_type: str = "int") -> Column:
+    """Read an integer that fits the type; unlike a cast, padding and fractions give null."""
+    return F.when(is_whole_number(value), value.try_cast(integer_type))
 
 
 def strict_timestamp(value: Column) -> Column:

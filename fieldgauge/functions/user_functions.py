@@ -1,21 +1,23 @@
 """Scalar, aggregate and table functions that SQL can call by name.
 
-======================================  ==========================================================
-``upper_name(name)``                    upper case; '' for null
-``add_suffix(name, suffix)``            the name followed by the suffix; a null name reads 'null'
-``row_count(value [, rows])``           aggregate: rows, nulls included; 0 over no rows
-``mean_score(score [, scores])``        aggregate: mean of the non-null scores; NaN without any
-``split_pairs(text)``                   table: (col1, col2) for each piece of 'key:value;key:value'
-``line_to_words(text, separator)``      table: (line_to_word) for each piece between separators
-======================================  ==========================================================
-
-The scalar and table functions are written in SQL, so Spark inlines them into generated code.
-
-SQL cannot define aggregates, so those two are Arrow functions, and Spark hands an Arrow aggregate
-its whole group at once. They therefore also merge partial results: given a second argument, each
-input row stands for that many rows, and ``score`` is their sum. Over large groups, let built-in
-``count`` and ``sum`` combine rows before the shuffle, as :mod:`fieldgauge.operators.by_sql` does.
-Do so too where a whole input may be empty: Spark does not call an Arrow aggregate at all then.
+===================================  =============================================================
+``upper_name(name)``                 upper case; '' for null
+``add_suffix(name, suffix)``         the name followed by the suffix; a null name reads 'null'
+``row_count(value)``                 aggregate: rows, nulls included, within 32 bits; 0 for none
+``mean_score(score)``                aggregate: mean of the non-null scores; NaN without any
+``split_pairs(text)``                table: (col1, col2) for each piece of 'key:value;key:value'
+``line_to_words(text, separator)``   table: (line_to_word) for each piece between separators
+===================================  =============================================================
+
+The scalar and table functions are written in SQL, so Spark inlines them and runs no Python.
+
+SQL cannot define an aggregate, so each of the two comes in two forms with the same results. Those
+above are Arrow functions, handy for a quick query; but Spark hands them each whole group in one
+task, and gives no row at all if the whole input is empty. Jobs use the other form, in which
+built-ins accumulate and merge across the shuffle and a SQL function finishes::
+
+    row_count_final(count(*))
+    mean_score_final(sum(score), count(score))
 """
 
 from __future__ import annotations
@@ -37,6 +39,15 @@ _SQL_FUNCTIONS = {
         (name STRING, suffix STRING) RETURNS STRING
         RETURN concat(coalesce(name, 'null'), suffix)
     """,
+    "row_count_final": """
+        (counted BIGINT) RETURNS INT
+        RETURN coalesce(try_cast(counted AS INT),
+                        raise_error('count does not fit a 32-bit integer: ' || counted))
+    """,
+    "mean_score_final": """
+        (score_sum DOUBLE, score_num BIGINT) RETURNS DOUBLE
+        RETURN coalesce(try_divide(score_sum, score_num), double('NaN'))
+    """,
     # A STRING parameter would silently print lists, maps and structs. VARIANT takes every simple
     # type and refuses maps and structs, which leaves only lists to be refused in the body.
     "split_pairs": """
@@ -64,20 +75,16 @@ _SQL_FUNCTIONS = {
 
 
 def _row_count() -> Callable:
-    def count(values: pa.Array, *rows: pa.Array) -> int:
-        total = (rows[0].sum().as_py() or 0) if rows and len(values) else len(values)
-        if total >= 2**31:
-            raise OverflowError(f"count does not fit a 32-bit integer: {total}")
-        return total
+    def count(values: pa.Array) -> int:
+        return len(values)
 
     return F.arrow_udf(count, "int")
 
 
 def _mean_score() -> Callable:
-    def mean(sums: pa.Array, *counts: pa.Array) -> float:
-        known = len(sums) - sums.null_count
-        count = counts[0].sum().as_py() if counts and known else known
-        return float(sums.sum().as_py()) / count if count else float("nan")
+    def mean(scores: pa.Array) -> float:
+        known = len(scores) - scores.null_count
+        return float(scores.sum().as_py()) / known if known else float("nan")
 
     return F.arrow_udf(mean, "double")
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldgauge.functions.user_functions import register_functions
-from fieldgauge.parallelism import shuffle_width
 from fieldgauge.sources.sql import run_sql
 
 
@@ -29,35 +27,24 @@ def suffixed_names(scores: DataFrame, suffix: str) -> DataFrame:
     return _call("add_suffix", statement, scores, values={"suffix": suffix})
 
 
-def _partial_results(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Combine each name's rows with built-in aggregates, so a hot name is no large group.
-
-    An Arrow aggregate costs time per group, not per byte. Its input therefore gets a partition
-    count of its own, which adaptive execution does not shrink to fit the few bytes.
-    """
-    partials = rows.groupBy("name").agg(*map(F.expr, aggregates))
-    return partials.repartition(2 * shuffle_width(rows.sparkSession), "name")
-
-
 def rows_per_name(rows: DataFrame) -> DataFrame:
-    """Return ``str_count``, the rows of each ``name``."""
+    """Return ``str_count``, the rows of each ``name``; a hot name is combined in every task."""
     statement = """
-        SELECT name, row_count(name, copies) AS str_count
+        SELECT name, row_count_final(count(*)) AS str_count
         FROM IDENTIFIER(:source)
         GROUP BY name
     """
-    return _call("row_count", statement, _partial_results(rows, "count(*) AS copies"))
+    return _call("row_count_final", statement, rows)
 
 
 def mean_score_per_name(scores: DataFrame) -> DataFrame:
-    """Return ``avg_score``, the mean score of each ``name``."""
+    """Return ``avg_score``, the mean of each ``name``; a hot name is combined in every task."""
     statement = """
-        SELECT name, mean_score(score_sum, score_num) AS avg_score
+        SELECT name, mean_score_final(sum(score), count(score)) AS avg_score
         FROM IDENTIFIER(:source)
         GROUP BY name
     """
-    partials = _partial_results(scores, "sum(score) AS score_sum", "count(score) AS score_num")
-    return _call("mean_score", statement, partials)
+    return _call("mean_score_final", statement, scores)
 
 
 def pair_rows(table: DataFrame, key: str, packed: str) -> DataFrame:

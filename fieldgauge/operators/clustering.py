@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.names import for_each_column, top_level
+from fieldgauge.functions.names import constant, for_each_column, top_level
 from fieldgauge.workspace import materialize
 
 START_SAMPLE_SIZE = 2_000
@@ -64,7 +64,7 @@ def cluster_by_fill(
 
 
 def _matrix(centres: np.ndarray) -> Column:
-    return F.array(*[F.lit(centre) for centre in centres])
+    return constant(centres.tolist(), "array<array<double>>")
 
 
 def _distance(centre: Column) -> Column:

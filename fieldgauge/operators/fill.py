@@ -23,7 +23,6 @@ from fieldgauge.functions.names import (
     top_level,
     without,
 )
-from fieldgauge.functions.text import equals_any_ascii_case
 from fieldgauge.parallelism import LIGHT_WORK, column_blocks
 
 # Spark generates no fused code for more than 100 fields, so wider tables are counted in blocks.
@@ -68,6 +67,11 @@ def fill_counts(
     return counts if names else counts.withColumn("unempty_num", F.col("total_num"))
 
 
+def row_count(table: DataFrame) -> DataFrame:
+    """Return one row with the table's ``row_count``."""
+    return table.agg(F.count("*").alias("row_count"))
+
+
 def with_fill_rate(counts: DataFrame, filled: str = "unempty_num") -> DataFrame:
     """Add ``fill_rate`` to counts."""
     return counts.withColumn("fill_rate", fill_rate(F.col(filled), F.col("total_num")))
@@ -102,20 +106,24 @@ def effective_fill(table: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS)
 
     A column full of '' or 'N/A' passes a null test; here ``fill_rate`` counts real values only.
     """
-
-    def grade(name: str) -> Column:
-        value = F.trim(top_level(name))
-        is_placeholder = equals_any_ascii_case(value, placeholders)
-        return F.when(value.isNull(), 0).when(value == "", 1).when(is_placeholder, 2).alias(name)
-
-    names = columns_of_type(table, StringType)
-    grades = ("null_num", "blank_num", "placeholder_num")
-    measures = {name: f"count_if({{0}} = {code})" for code, name in enumerate(grades)}
-    counts = per_column(table.select(*map(grade, names)), names, measures)
+    measures = {
+        "null_num": "count_if({0} IS NULL)",
+        "blank_num": "count_if(trim({0}) = '')",
+        "placeholder_num": f"count_if({_placeholder_test(placeholders)})",
+    }
+    counts = per_column(table, columns_of_type(table, StringType), measures)
     real = F.col("total_num") - F.col("null_num") - F.col("blank_num") - F.col("placeholder_num")
     return with_fill_rate(counts.withColumn("real_num", real), filled="real_num")
 
 
+def _placeholder_test(placeholders: Sequence[str]) -> str:
+    """Match in any ASCII case, which ``lower`` would not do; long values skip the regex."""
+    longest = max((len(text.encode()) for text in placeholders), default=0)
+    spelled = ("".join(r"\x{{%x}}" % ord(char) for char in text) for text in placeholders)
+    pattern = rf"(?i)\A(?:{'|'.join(spelled)})\z"
+    return f"octet_length(trim({{0}})) BETWEEN 1 AND {longest} AND trim({{0}}) RLIKE r'{pattern}'"
+
+
 def nested_fill(table: DataFrame) -> DataFrame:
     """Profile every path inside struct, list and map columns, to any depth, in one scan.
 

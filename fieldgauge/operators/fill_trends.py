@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import local_rows
 from fieldgauge.functions.measures import exact, sum_or_zero
-from fieldgauge.functions.names import top_level
+from fieldgauge.functions.names import quote, top_level
 from fieldgauge.operators.fill import with_fill_rate
 
+# A drop is measured against this many preceding partitions, and matters from this size on.
+LOOKBACK = 7
+MIN_DROP = Fraction(1, 5)
+
+_COUNTS = ("total_num", "unempty_num")
+
 
 def month_of(day: Column) -> Column:
     """Return yyyyMM of a partition value written yyyyMMdd."""
@@ -55,21 +61,14 @@ def roll_up_shards(shard_counts: DataFrame, day: str, columns: Sequence[str]) ->
 
 
 def fill_drops(
-    counts: DataFrame, partition: str, lookback: int = 7, min_drop: Fraction = Fraction(1, 5)
+    counts: DataFrame, partition: str, lookback: int = LOOKBACK, min_drop: Fraction = MIN_DROP
 ) -> DataFrame:
     """Return partitions in which a column's fill rate lies ``min_drop`` below its recent level.
 
     The recent level, ``base_rate``, pools the rows of the ``lookback`` preceding partitions. The
     window runs over counts, one row per partition, so the calendar bounds it and not the data.
     """
-    recent = Window.partitionBy("column_name").orderBy(top_level(partition))
-    recent = recent.rowsBetween(-lookback, -1)
-    based = counts.withColumns(
-        {
-            "base_total": F.sum("total_num").over(recent),
-            "base_filled": F.sum("unempty_num").over(recent),
-        }
-    )
+    based = _with_recent_counts(counts, partition, lookback)
     total, filled, base_total, base_filled = (
         F.col(name) for name in ("total_num", "unempty_num", "base_total", "base_filled")
     )
@@ -82,3 +81,44 @@ def fill_drops(
         (filled / total).alias("fill_rate"),
         (base_filled / base_total).alias("base_rate"),
     )
+
+
+def drop_causes(
+    counts: DataFrame,
+    partition: str,
+    source: str,
+    lookback: int = LOOKBACK,
+    min_drop: Fraction = MIN_DROP,
+) -> DataFrame:
+    """For each drop that :func:`fill_drops` finds, name the source that lost the most values.
+
+    ``counts`` are fill counts per partition and source. ``lost_num`` is how many more values the
+    source would have sent at its own recent rate, or, if it is new, at the table's recent rate.
+    """
+    keys = [quote(partition), "column_name"]
+    totals = counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    drops = fill_drops(totals, partition, lookback, min_drop).drop("total_num")
+    sources = _with_recent_counts(counts, partition, lookback, quote(source))
+    usual_rate = F.coalesce(F.col("base_filled") / F.col("base_total"), "base_rate")
+    lost = F.col("total_num") * usual_rate - F.col("unempty_num")
+    order = Window.partitionBy(*keys).orderBy(F.desc("lost_num"), quote(source))
+    return (
+        sources.join(drops, [partition, "column_name"])
+        .select(
+            *keys,
+            "fill_rate",
+            "base_rate",
+            quote(source),
+            (F.col("unempty_num") / F.col("total_num")).alias("source_rate"),
+            lost.alias("lost_num"),
+        )
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") == 1)
+        .drop("rank")
+    )
+
+
+def _with_recent_counts(counts: DataFrame, partition: str, lookback: int, *per: str) -> DataFrame:
+    recent = Window.partitionBy("column_name", *per).orderBy(top_level(partition))
+    total, filled = (F.sum(name).over(recent.rowsBetween(-lookback, -1)) for name in _COUNTS)
+    return counts.withColumns({"base_total": total, "base_filled": filled})

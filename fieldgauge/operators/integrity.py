@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import labelled, union_all
 from fieldgauge.functions.measures import sum_or_zero
 from fieldgauge.functions.names import quote, top_level
-from fieldgauge.parallelism import spread
+from fieldgauge.operators.fill import row_count
+from fieldgauge.workspace import materialize
 
 
 def duplicate_summary(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return one row: all rows, distinct rows, distinct keys, and keys with conflicting rows.
 
-    Rows are compared by value, not by hash; null equals null and NaN equals NaN. They are
-    shuffled by their whole content, so a hot key is spread out, and only keys move on from there.
+    Rows are compared by value, not by hash; null equals null and NaN equals NaN. A first pass
+    reads only the keys. A row whose key occurs once is distinct, so only the others, usually a few
+    percent, are compared whole. They are grouped by their content, which spreads a hot key out.
     """
-    rows = spread(table, *map(quote, key))
-    rows = rows.groupBy(*map(quote, table.columns)).agg(F.count("*").alias("_copies"))
-    keys = rows.groupBy(*map(quote, key)).agg(
-        F.sum("_copies").alias("_copies"), F.count("*").alias("_variants")
+    keyed = table.withColumn("_key", F.struct(*map(quote, key)))
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").drop("count"), "keys")
+    keys = (
+        keyed.join(repeated, "_key", "left_semi")
+        .groupBy(*map(quote, table.columns))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*map(quote, key))
+        .agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_variants"))
     )
-    return keys.agg(
-        sum_or_zero("_copies").alias("total_num"),
-        sum_or_zero("_variants").alias("distinct_num"),
-        F.count("*").alias("key_num"),
-        F.count_if(F.col("_variants") > 1).alias("conflict_num"),
+    copies, variants, total = F.col("_copies"), F.col("_variants"), F.col("total_num")
+    surplus = keys.agg(
+        sum_or_zero(copies - variants).alias("repeated_rows"),
+        sum_or_zero(copies - 1).alias("repeated_keys"),
+        F.count_if(variants > 1).alias("conflict_num"),
+    )
+    return surplus.withColumn("total_num", row_count(table).scalar()).select(
+        total,
+        (total - F.col("repeated_rows")).alias("distinct_num"),
+        (total - F.col("repeated_keys")).alias("key_num"),
+        "conflict_num",
     )
 
 
@@ -55,3 +68,17 @@ def foreign_key_summary(
         sum_or_zero(F.when(is_orphan, F.col("uses"))).alias("orphan_num"),
         F.count_if(is_orphan).alias("orphan_key_num"),
     )
+
+
+def foreign_key_report(
+    tables: Mapping[str, DataFrame], links: Sequence[tuple[str, str, str]]
+) -> DataFrame:
+    """Summarise links given as (table, column, table whose column of that name it points at)."""
+    return union_all(
+        labelled(
+            foreign_key_summary(tables[table], column, tables[target], column),
+            table_name=table,
+            column_name=column,
+        )
+        for table, column, target in links
+    )

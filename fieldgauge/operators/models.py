@@ -8,7 +8,6 @@ neither the cells nor the model, so they give an honest measure of it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.measures import finite
-from fieldgauge.functions.names import name_array, top_level
+from fieldgauge.functions.names import constant, name_array, top_level
 from fieldgauge.parallelism import spread
 from fieldgauge.workspace import materialize
 
@@ -84,7 +83,7 @@ def _fit_linear(
     for level, weight in zip(encoder.vocabulary, weights[len(numbers) :]):
         effects[int(level.partition("=")[0])][level] = weight
     for category, value in enumerate(categories):
-        known = F.from_json(F.lit(json.dumps(effects[category])), "map<string, double>")
+        known = constant(effects[category], "map<string, double>")
         terms.append(F.coalesce(F.try_element_at(known, _level(category, value)), F.lit(0.0)))
     return sum(terms, F.lit(model.intercept))
 
@@ -130,7 +129,8 @@ def impute(
         f"amount_{index}": F.coalesce(F.asinh(finite(value)), F.lit(0.0))
         for index, value in enumerate(amounts)
     }
-    categories = [*categories, *[finite(value).isNull() for value in amounts]]
+    # An unknown, zero or negative amount is usually a stand-in, and must not bend the power.
+    categories = [*categories, *[F.signum(finite(value)).cast("int") for value in amounts]]
     cells = _cells(
         table.where(~held_out & target.isNotNull()),
         categories,
@@ -165,7 +165,7 @@ def suspect_types(columns: DataFrame, held_out: Column) -> DataFrame:
         F.right(comment, F.lit(2)),
     ]
     declared = F.substring_index(F.substring_index(F.lower("type_name"), "(", 1), "<", 1)
-    rows = spread(columns).where(F.col("type_name").isNotNull())
+    rows = spread(columns, "cd_id", "column_name").where(F.col("type_name").isNotNull())
     rows = rows.withColumns({"held_out": held_out, "declared_type": declared})
     cells = _cells(rows.where("NOT held_out"), clues, [F.col("declared_type")])
     ranked = cells.groupBy("declared_type").agg(F.sum("count").alias("uses"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import labelled, union_all
 from fieldgauge.jobs.catalog import publish_data_dictionary
 from fieldgauge.operators import catalog_audit, drift, metadata, similarity
+from fieldgauge.operators.fill import row_count
 from fieldgauge.parallelism import as_finished
-from fieldgauge.plans.warehouse import read_table
+from fieldgauge.plans.warehouse import OWNERS, read_table, read_tables
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.workspace import new_folder
 
@@ -60,6 +62,26 @@ def column_name_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_audit.column_dictionary(Metastore.from_folder(spark, folder))
 
 
+def suggested_column_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """A comment for each uncommented column, taken from the columns that share its name."""
+    return catalog_audit.suggested_comments(Metastore.from_folder(spark, folder))
+
+
+def metastore_dangling_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids in the metastore's own tables point at nothing."""
+    return catalog_audit.dangling_ids(Metastore.from_folder(spark, folder))
+
+
+def catalog_stale_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the row count that the catalog states for each table with data is still true."""
+    databases = {name: database for database, names in OWNERS.items() for name in names}
+    row_counts = union_all(
+        labelled(row_count(table), database_name=databases[name], table_name=name)
+        for name, table in read_tables(spark, folder, databases).items()
+    )
+    return catalog_audit.stale_row_counts(Metastore.from_folder(spark, folder), row_counts)
+
+
 def inherit_table_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's own comment, or that of the nearest commented table it was copied from."""
     return catalog_audit.inherited_comments(Metastore.from_folder(spark, folder))

@@ -10,8 +10,9 @@ from fieldgauge.jobs.merging import merge_fill_counts
 from fieldgauge.jobs.summaries import store_and_roll_up_shards
 from fieldgauge.operators import by_sql, entities, fill, fill_trends
 from fieldgauge.operators import null_patterns as patterns
+from fieldgauge.operators.footers import footer_fill_counts
 from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, SLOT, deliveries, read_table
-from fieldgauge.workspace import new_folder
+from fieldgauge.workspace import materialize, new_folder
 
 PERSONAL_COLUMNS = (
     "address",
@@ -35,6 +36,13 @@ def column_null_counts(spark: SparkSession, folder: str, table: str = "policies"
     return fill.null_counts(read_table(spark, folder, table))
 
 
+def fill_counts_from_footers(
+    spark: SparkSession, folder: str, table: str = "policies"
+) -> DataFrame:
+    """A table's fill counts from its files' statistics, scanning only the nested columns."""
+    return fill.with_fill_rate(footer_fill_counts(read_table(spark, folder, table)))
+
+
 def sampled_fill_estimate(
     spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -65,6 +73,13 @@ def fill_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return fill_trends.fill_drops(fill.fill_counts(*_policies(spark, folder), by=[DAY]), DAY)
 
 
+def fill_drop_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day on which a column's fill rate dropped, the source system behind the drop."""
+    policies, columns = _policies(spark, folder)
+    counts = fill.fill_counts(policies, columns, by=[DAY, "source_system"])
+    return fill_trends.drop_causes(materialize(counts, "source_counts"), DAY, "source_system")
+
+
 def fill_rollup_from_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and whole-table fill rates, added up from counts stored per half-day shard."""
     policies = read_table(spark, folder, "policies")

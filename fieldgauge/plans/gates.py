@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.jobs import gates
 from fieldgauge.jobs.loading import reload_staging_table
+from fieldgauge.operators.arrivals import settling_times
 from fieldgauge.plans.warehouse import DAY, deliveries, open_store, read_table
 from fieldgauge.sources.tables import ManagedTable
 from fieldgauge.workspace import new_database
@@ -24,6 +25,11 @@ def readiness_gate(spark: SparkSession, folder: str, min_rows: int = gates.MIN_R
     return gates.check_readiness(tables, min_rows)
 
 
+def partition_settling_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each daily partition of the policies took to receive its rows."""
+    return settling_times(read_table(spark, folder, "policies"), DAY, "loaded_at")
+
+
 def required_columns_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's verdict after publishing the days whose policies are complete enough."""
     database = new_database(spark, "gate")

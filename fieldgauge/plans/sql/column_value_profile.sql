@@ -1,9 +1,9 @@
 -- Distinct counts and ranges of the policies' text, integer and date columns.
 WITH cells AS (
-  SELECT 'policies' AS table_name, column_name, column_type, value
-  FROM (SELECT COLUMNS(*)::VARCHAR FROM policies)
-  UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-  JOIN (DESCRIBE policies) USING (column_name)
+  SELECT column_name, column_type, value
+  FROM (DESCRIBE policies)
+  LEFT JOIN (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM policies)
+             ON COLUMNS(*) INTO NAME column_name VALUE value) USING (column_name)
   WHERE column_type IN ('VARCHAR', 'TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'DATE')
 ), typed AS (
   SELECT *, if(column_type LIKE '%INT%', try_cast(value AS BIGINT), NULL) AS number FROM cells

@@ -12,7 +12,7 @@ WITH cells AS (
   FROM cells
   GROUP BY column_name, policy
 )
-SELECT column_name, count(*) AS policy_num, count(*) FILTER (filled_now) AS unempty_num,
+SELECT column_name, count(filled_now) AS policy_num, count(*) FILTER (filled_now) AS unempty_num,
        count(*) FILTER (filled_ever AND NOT filled_now) AS recoverable_num
-FROM per_policy
+FROM (DESCRIBE SELECT * EXCLUDE (pt, hf) FROM policies) LEFT JOIN per_policy USING (column_name)
 GROUP BY column_name

@@ -4,11 +4,14 @@ WITH counts AS (
            FROM policies GROUP BY pt, hf)
   ON COLUMNS(* EXCLUDE (pt, hf, total_num)) INTO NAME column_name VALUE unempty_num
 ), levels AS (
-  SELECT 'month' AS level, pt[:6] AS period, * FROM counts
+  SELECT 'month' AS level, pt[:6] AS period, column_name, total_num, unempty_num FROM counts
   UNION ALL
-  SELECT 'table', 'all', * FROM counts
+  SELECT 'table', 'all', column_name, total_num, unempty_num
+  FROM (DESCRIBE SELECT * EXCLUDE (pt, hf) FROM policies) LEFT JOIN counts USING (column_name)
 )
-SELECT level, period, column_name, count(*) AS shard_num, sum(total_num)::BIGINT AS total_num,
-       sum(unempty_num)::BIGINT AS unempty_num, sum(unempty_num) / sum(total_num) AS fill_rate
+SELECT level, period, column_name, count(total_num) AS shard_num,
+       coalesce(sum(total_num), 0)::BIGINT AS total_num,
+       coalesce(sum(unempty_num), 0)::BIGINT AS unempty_num,
+       coalesce(sum(unempty_num) / sum(total_num), 1) AS fill_rate
 FROM levels
 GROUP BY ALL

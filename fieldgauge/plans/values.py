@@ -10,7 +10,8 @@ from fieldgauge.functions.names import columns_of_type, without
 from fieldgauge.jobs.counting import count_values
 from fieldgauge.jobs.summaries import store_and_estimate_cardinality
 from fieldgauge.operators import integrity, sketches, values
-from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, read_table, table_path
+from fieldgauge.parallelism import as_finished
+from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, read_table, read_tables, table_path
 from fieldgauge.workspace import new_folder
 
 # What should identify a row of each table, though nothing enforces it.
@@ -62,24 +63,18 @@ def text_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far repeated rows and reused keys inflate the row totals."""
-    return union_all(
-        labelled(integrity.duplicate_summary(read_table(spark, folder, name), key), table_name=name)
-        for name, key in INTENDED_KEYS.items()
-    )
+
+    def summarise(name: str) -> DataFrame:
+        return integrity.duplicate_summary(read_table(spark, folder, name), INTENDED_KEYS[name])
+
+    summaries = as_finished(spark, summarise, INTENDED_KEYS)
+    return union_all(labelled(summary, table_name=name) for name, summary in summaries)
 
 
 def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """How often each foreign key is null, resolves, or points at nothing."""
     names = {name for table, _, target in FOREIGN_KEYS for name in (table, target)}
-    tables = {name: read_table(spark, folder, name) for name in names}
-    return union_all(
-        labelled(
-            integrity.foreign_key_summary(tables[table], column, tables[target], column),
-            table_name=table,
-            column_name=column,
-        )
-        for table, column, target in FOREIGN_KEYS
-    )
+    return integrity.foreign_key_report(read_tables(spark, folder, names), FOREIGN_KEYS)
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.parallelism import as_finished
 from fieldgauge.sources.stores import FolderStore
 
 # The databases that share the export folder, and the tables in it that belong to each.
@@ -42,6 +44,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read several tables of the export, looking up their schemas side by side."""
+    return dict(as_finished(spark, partial(read_table, spark, folder), names))
+
+
 def open_store(spark: SparkSession, folder: str) -> FolderStore:
     """Return the export as a store in which jobs look up catalogued tables."""
     return FolderStore(spark, folder, owners=OWNERS)

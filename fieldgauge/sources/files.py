@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +40,7 @@ def replace_files(rows: DataFrame, folder: str, file_format: str) -> DataFrame:
     spark = rows.sparkSession
     writer = rows.write.format(file_format)
     if filesystem.exists(spark, folder):
-        parent, _, name = filesystem.absolute(spark, folder).rpartition("/")
-        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        history = f"{parent}/_{name}.history/{stamp}"
+        history = filesystem.history_path(spark, folder)
         writer.save(f"{history}-incoming")
         filesystem.move(spark, folder, history)
         filesystem.move(spark, f"{history}-incoming", folder)

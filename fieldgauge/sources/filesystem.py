@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -36,9 +39,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def history_path(spark: SparkSession, folder: str) -> str:
+    """Return an unused path in ``_<name>.history``, the hidden sibling that keeps old content."""
+    parent, _, name = absolute(spark, folder).rpartition("/")
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{parent}/_{name}.history/{stamp}"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Column as CatalogColumn
 from pyspark.sql.types import StructType
 
 from fieldgauge.functions.names import quote
+from fieldgauge.sources import filesystem
 
 
 class UnknownTableError(LookupError):
@@ -68,6 +70,7 @@ class ManagedTable:
         """Drop the table if it exists and create it empty."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        self._set_aside_leftovers()
         self.spark.catalog.createTable(self.identifier, source=self.file_format, schema=struct)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +81,7 @@ class ManagedTable:
         """
         if partition_by:
             rows = rows.hint("rebalance", *map(quote, partition_by))
+        self._set_aside_leftovers()
         rows.write.saveAsTable(
             self.identifier, self.file_format, "overwrite", list(partition_by) or None
         )
@@ -107,6 +111,15 @@ class ManagedTable:
         finally:
             self.spark.sql(f"UNCACHE TABLE IF EXISTS {self.identifier}")
 
+    def _set_aside_leftovers(self) -> None:
+        """An in-memory catalog forgets its tables with the session, but their folders remain."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or self.exists():
+            return
+        database = self.spark.catalog.getDatabase(quote(self.database))
+        folder = f"{unquote(database.locationUri)}/{self.name.lower()}"
+        if filesystem.exists(self.spark, folder):
+            filesystem.move(self.spark, folder, filesystem.history_path(self.spark, folder))
+
     def _require(self) -> None:
         if not self.exists():
             raise UnknownTableError(f"table {self.database}.{self.name} does not exist")

@@ -115,7 +115,7 @@ class PartitionReadiness(RunningTable):
             first_times.selectExpr(
                 "key", "0L AS row_count", "array(time) AS earliest", "true AS new"
             )
-            .union(batch.selectExpr("key", "1L", "NULL", "true"))
+            .union(batch.groupBy("key").count().selectExpr("key", "count", "NULL", "true"))
             .union(stored)
         )
         earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_rows)

@@ -91,6 +91,28 @@ def test_column_dictionary(metastore):
     assert rows_of(catalog_audit.column_dictionary(metastore)) == [("id", 10, 2, "bigint", 8, "a")]
 
 
+def test_suggested_comments(metastore):
+    assert rows_of(catalog_audit.suggested_comments(metastore)) == [(200, "id", "a")]
+
+
+def test_dangling_ids(metastore):
+    assert rows_of(catalog_audit.dangling_ids(metastore).where("matched_num < total_num")) == [
+        ("sds", "cd_id", 3, 1, 2, 0, 0),
+        ("tbls", "db_id", 11, 0, 10, 1, 1),
+        ("tbls", "sd_id", 11, 1, 10, 0, 0),
+    ]
+
+
+def test_stale_row_counts(metastore, frame):
+    counted = [("shop", name, 12) for name in ("maß", "mass", "temp_x", "uncatalogued")]
+    counts = frame("database_name string, table_name string, row_count bigint", counted)
+    assert rows_of(catalog_audit.stale_row_counts(metastore, counts)) == [
+        (1, "shop", "maß", 12, 12, "current"),
+        (2, "shop", "mass", None, 12, "unknown"),
+        (5, "shop", "temp_x", 0, 12, "stale"),
+    ]
+
+
 def test_data_dictionary_is_stored_in_order(spark, data_dir, tmp_path):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         publish_data_dictionary(Metastore.from_folder(spark, data_dir), str(tmp_path / "out"))

@@ -4,11 +4,16 @@ import math
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import labelled
 from fieldgauge.jobs.summaries import store_and_roll_up_shards
 from fieldgauge.operators import entities, fill, fill_trends
-from tests.support import rows_of, tally
+from fieldgauge.operators.arrivals import settling_times
+from fieldgauge.operators.footers import footer_fill_counts
+from tests.support import physical_plan, rows_of, tally
 
 
 def test_only_null_is_missing(spark):
@@ -146,3 +151,46 @@ def test_current_versions_beyond_one_mask_word(spark):
     table = spark.range(2).selectExpr("0 AS key", "id", *cells)
     counts = entities.current_version_fill(table, "key", ["id"], table.columns[2:])
     assert tally(counts) == Counter((f"c{k}", 1, k % 3 == 1, k % 3 == 0) for k in range(70))
+
+
+def test_drop_causes_blame_the_source_that_lost_most(frame):
+    rows = [
+        ("1", "big", 90, 90),
+        ("1", "poor", 10, 0),
+        ("2", "big", 90, 60),
+        ("2", "poor", 50, 0),
+        ("3", "big", 10, 10),
+        ("3", None, 80, 0),
+    ]
+    counts = frame("pt string, source string, total_num bigint, unempty_num bigint", rows)
+    causes = fill_trends.drop_causes(labelled(counts, column_name="a"), "pt", "source")
+    assert rows_of(causes.select("pt", "source", "lost_num")) == [("2", "big", 30), ("3", None, 50)]
+
+
+def test_settling_times(frame):
+    loads = [datetime(2025, 1, 1, 23)] * 98 + [datetime(2025, 1, 3), datetime(2025, 1, 9)]
+    odd = [(day, loads[0]) for day in ("20250230", "2025", "")]
+    table = frame("pt string, at timestamp_ntz", [*[("20250101", at) for at in loads], *odd])
+    assert rows_of(settling_times(table, "pt", "at")) == [
+        ("", 1, 0, None, None),
+        ("2025", 1, 0, None, None),
+        ("20250101", 100, 2, 2, 8),
+        ("20250230", 1, 0, None, None),
+    ]
+
+
+def test_footers_answer_only_what_every_file_states(spark, tmp_path):
+    def write(day, columns, **options):
+        folder = tmp_path / f"pt={day}"
+        folder.mkdir()
+        pq.write_table(pa.table(columns), folder / "rows.parquet", row_group_size=2, **options)
+
+    nested = [{"a": None}, None, {"a": 1}]
+    columns = {"s": nested, "a": [1, None, 3], "bare": [None, None, ""], "list": [[], None, [1]]}
+    write("one é+%", {**columns, "added": [1, 2, None]})
+    write("two", dict(reversed(columns.items())), write_statistics=["a"])
+    table = spark.read.parquet(str(tmp_path), mergeSchema=True)
+    counts = footer_fill_counts(table)
+    assert rows_of(counts) == rows_of(fill.fill_counts(table))
+    assert "count(a#" not in physical_plan(counts)
+    assert "FileScan" not in physical_plan(footer_fill_counts(table, ["a"]))

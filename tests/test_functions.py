@@ -119,8 +119,7 @@ def test_aggregates_called_directly(sql):
 @pytest.mark.parametrize(
     "statement",
     [
-        "SELECT row_count(total, num), mean_score(total, num) "
-        "FROM (SELECT sum(id) AS total, count(id) AS num FROM range(5) WHERE id > 9)",
+        "SELECT row_count_final(count(*)), mean_score_final(sum(id), count(id)) FROM range(0)",
         "SELECT row_count(id) OVER earlier, mean_score(id) OVER earlier FROM range(1) "
         "WINDOW earlier AS (ORDER BY id ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)",
     ],
@@ -149,7 +148,7 @@ def test_counts_beyond_32_bits_fail(spark, sql, ansi):
         with pytest.raises(PySparkException, match="32-bit"):
             spark.range(2**31, 2**31 + 1).select(checked_int(F.col("id"))).collect()
         with pytest.raises(PySparkException, match="32-bit"):
-            sql(f"SELECT row_count(id, {2**30}L) FROM range(2)")
+            sql(f"SELECT row_count_final(sum({2**30}L)) FROM range(2)")
 
 
 def test_saturation_formats(frame):

@@ -48,8 +48,10 @@ def test_sql_functions_need_no_python_join_or_shuffle(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["row_count_by_name", "mean_score_by_name"])
-def test_user_aggregates_see_only_partial_results(spark, data_dir, name):
-    assert "partial_count" in plan_of(spark, data_dir, name).rpartition("Exchange")[2]
+def test_user_aggregates_combine_before_the_shuffle_without_python(spark, data_dir, name):
+    after_shuffle, before_shuffle = plan_of(spark, data_dir, name).split("Exchange")
+    assert "partial_count" in before_shuffle
+    assert "Python" not in after_shuffle + before_shuffle
 
 
 @pytest.mark.parametrize("name", ["column_top_values", "top_words_per_day"])

@@ -17,7 +17,7 @@ from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.parts import PartFolder
 from fieldgauge.sources.sql import run_sql
 from fieldgauge.sources.stores import FolderStore
-from fieldgauge.sources.tables import ManagedTable, UnknownTableError
+from fieldgauge.sources.tables import ManagedTable, UnknownTableError, create_database
 from fieldgauge.workspace import new_database, new_folder, shared_folder, unique_name
 from tests.support import physical_plan, rows_of
 
@@ -81,6 +81,13 @@ def test_managed_table_appends_by_name_and_truncates(spark, frame):
     assert (table.read().columns, table.read().count()) == (["a", "b"], 0)
 
 
+def test_a_table_that_the_catalog_forgot_can_be_published_again(spark, tmp_path):
+    for rows in (2, 3):
+        database = unique_name("same_place")
+        create_database(spark, database, str(tmp_path / "two words"))
+        assert ManagedTable(spark, database, "report").replace(spark.range(rows)).count() == rows
+
+
 def test_list_columns(spark, frame):
     database = new_database(spark, "tables")
     rows = frame("day string, HF string, id int", [("d", "am", 1)])
