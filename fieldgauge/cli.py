@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -23,6 +23,9 @@ from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.sql import run_sql
 from fieldgauge.sources.stores import CatalogStore, FolderStore, TableStore
 from fieldgauge.sources.tables import UnknownTableError, create_database
+from fieldgauge.streaming import aggregates
+from fieldgauge.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
+from fieldgauge.streaming.loading import PeopleLoader
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -33,6 +36,18 @@ NULL_REPORT_STYLES = {
     "from-snapshot": reports.publish_null_report_from_snapshot,
 }
 
+STREAM_JOBS = {
+    "fill-report": lambda spark, args: aggregates.RunningFillReport(
+        spark, args.target, args.group, **_skip(args)
+    ),
+    "readiness": lambda spark, args: aggregates.PartitionReadiness(
+        spark, args.target, [args.partition, args.group]
+    ),
+    "word-count": lambda spark, args: aggregates.RunningWordCount(spark, args.target),
+    "hourly-scores": lambda spark, args: aggregates.HourlyScores(spark, args.target),
+    "load-people": lambda spark, args: PeopleLoader(spark, args.target),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand, print the first rows of its result, and return the exit status."""
@@ -114,6 +129,12 @@ def _wait_ready(spark: SparkSession, args: Namespace) -> DataFrame:
     return gates.wait_until_ready(tables, args.min_rows, args.poll_seconds, args.timeout_seconds)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a running result up to date with the Parquet files that have landed since last time."""
+    feed = read_feed(spark, args.source, args.schema, args.files_per_batch)
+    return catch_up(STREAM_JOBS[args.job](spark, args), feed)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL with bound parameters; the library's functions can be called in it."""
     register_functions(spark)
@@ -247,12 +268,25 @@ def _parser() -> ArgumentParser:
     _add_jdbc_login(wait)
     _add_store(wait)
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("source", help="the landing folder")
+    stream.add_argument("target", help="the folder for the job's progress and result")
+    stream.add_argument("--schema", required=True, help="of the files, like 'line string'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--group", default="source_system", help="for fill-report and readiness")
+    stream.add_argument("--partition", default="pt", help="for readiness")
+    _add_exclude(stream)
+
     sql = command("sql", _sql)
     sql.add_argument("statement")
     _add_pairs(sql, "--name", "a table or column name, written IDENTIFIER(:KEY)")
     _add_pairs(sql, "--value", "a text value, written :KEY")
 
     plan = command("plan", _plan)
-    plan.add_argument("name", choices=available_plans(), metavar="name", help="one of %(choices)s")
+    plans = available_plans()
+    plan.add_argument("name", choices=plans, metavar="name", help="one of the plans below")
     plan.add_argument("folder")
+    plan.formatter_class = RawDescriptionHelpFormatter
+    plan.epilog = "\n".join(f"{name}\n    {plans[name].__doc__.splitlines()[0]}" for name in plans)
     return parser

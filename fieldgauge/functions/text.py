@@ -18,9 +18,12 @@ def split_words(text: Column, delimiter: str = ",") -> Column:
     """
     if len(delimiter) != 1:
         raise ValueError(f"the delimiter must be one character, not {delimiter!r}")
-    body = F.rtrim(text, F.lit(delimiter))
-    words = F.split(body, re.escape(delimiter))
-    return F.when((text == "") | (body != ""), words).otherwise(F.array())
+    pattern, body = re.escape(delimiter), F.rtrim(text, F.lit(delimiter))
+    return (
+        F.when(~text.endswith(delimiter), F.split(text, pattern))
+        .when(body != "", F.split(body, pattern))
+        .otherwise(F.array())
+    )
 
 
 def has_text(value: Column) -> Column:

@@ -55,12 +55,14 @@ _SQL_FUNCTIONS = {
         RETURN
           SELECT get(fields, 0), get(fields, 1)
           FROM (
-            SELECT CASE WHEN piece = '' OR trim(TRAILING ':' FROM piece) <> ''
+            SELECT CASE WHEN NOT endswith(piece, ':') THEN split(piece, ':', 3)
+                        WHEN trim(TRAILING ':' FROM piece) <> ''
                         THEN split(trim(TRAILING ':' FROM piece), ':', 3) END AS fields
             FROM explode(
               CASE WHEN startswith(schema_of_variant(packed), 'ARRAY')
                    THEN raise_error('split_pairs takes one argument of a simple type')
-                   WHEN trim(TRAILING ';' FROM packed::STRING) <> '' OR packed::STRING = ''
+                   WHEN NOT endswith(packed::STRING, ';') THEN split(packed::STRING, ';')
+                   WHEN trim(TRAILING ';' FROM packed::STRING) <> ''
                    THEN split(trim(TRAILING ';' FROM packed::STRING), ';') END) AS pieces(piece))
     """,
     "line_to_words": """

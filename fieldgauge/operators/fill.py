@@ -41,6 +41,8 @@ def per_column(
     column per measure. Rows are combined before the shuffle and only the finished aggregate is
     turned into one row per column, so neither a hot group nor a wide table moves much data.
     """
+    if not columns:
+        return per_column(table.withColumn("_none", F.lit("")), ["_none"], measures, by).limit(0)
     keys = [quote(name) for name in by]
     # Spark expands ${...} in SQL text even inside a quoted name, so such columns go by another.
     aliases = {name: f"_column_{at}" for at, name in enumerate(columns) if "${" in name}
@@ -63,8 +65,7 @@ def fill_counts(
 ) -> DataFrame:
     """Return ``by``, column_name, total_num and unempty_num; by default for all other columns."""
     names = without(table.columns, by) if columns is None else columns
-    counts = per_column(table, names, {"unempty_num": "count({0})"}, by)
-    return counts if names else counts.withColumn("unempty_num", F.col("total_num"))
+    return per_column(table, names, {"unempty_num": "count({0})"}, by)
 
 
 def row_count(table: DataFrame) -> DataFrame:

@@ -44,37 +44,36 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Map the nodes of two-column links to ``component``, the smallest node connected to them.
 
-    The smallest node of a component has no row. This alternates the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neighbourhoods
-    are reduced with ``min``, never collected, so a giant component is no hazard.
+    The smallest node of a component has no row. Edges are moved towards smaller nodes until they
+    form stars, after Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components" (2019). The edges never grow in number, and neighbourhoods are reduced with ``min``
+    rather than collected, so a giant component is no hazard.
     """
-    first, second = links.columns
-    edges = links.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
-    )
-    edges, moved = materialize_counting(edges, "edges", F.lit(True))
-    while moved:
-        hooked = _small_star(_large_star(edges))
-        edges, moved = materialize_counting(hooked, "edges", F.col("moved"))
-    return edges.selectExpr("high AS node", "low AS component")
+    edges = _ordered(links.toDF("one", "other")).withColumn("moved", F.lit(True))
+    while True:
+        edges, moved = materialize_counting(edges, "edges", F.col("moved"))
+        if not moved:
+            return edges.selectExpr("high AS node", "low AS component")
+        edges = _moved_to_parents(edges)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hook each node's larger neighbours onto its smallest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return join_summary(edges, lowest, "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+def _ordered(ends: DataFrame, *kept: str) -> DataFrame:
+    return ends.where("one <> other").selectExpr(
+        "greatest(one, other) AS high", "least(one, other) AS low", *kept
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hook each node's smaller neighbours onto the smallest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return (
-        join_summary(edges, lowest, "high")
-        .selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
+def _moved_to_parents(edges: DataFrame) -> DataFrame:
+    """Move every edge one step; a node's parent is its smallest neighbour, or else itself.
+
+    The edge to a parent moves on to the grandparent. Any other edge moves to its ends' parents.
+    """
+    parents = edges.groupBy("high").agg(F.min("low"))
+    joined = join_summary(edges, parents.toDF("high", "high_parent"), "high")
+    joined = join_summary(joined, parents.toDF("low", "low_parent"), "low", "left")
+    ends = joined.selectExpr(
+        "if(low = high_parent, high, high_parent) AS one",
+        "coalesce(low_parent, low) AS other",
+        "low <> high_parent OR low_parent IS NOT NULL AS moved",
     )
+    return _ordered(ends, "moved").groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

@@ -59,9 +59,15 @@ def parameter(metastore: Metastore, key: str, name: str) -> DataFrame:
     return chosen.select("tbl_id", F.col("param_value").alias(name))
 
 
-def own_comment() -> Column:
-    """Aggregate a table's parameters to the one that is its comment."""
-    return F.min(F.when(F.col("param_key") == COMMENT_KEY, F.col("param_value")))
+def parameter_summary(metastore: Metastore) -> DataFrame:
+    """Reduce each table's parameters to one row: their number, its comment, the smallest value."""
+    is_comment = F.col("param_key") == COMMENT_KEY
+    return metastore.table_params.groupBy("tbl_id").agg(
+        F.count("*").alias("param_num"),
+        F.min(F.when(is_comment, F.col("param_value"))).alias("own_comment"),
+        F.min("param_value").alias("least_value"),
+        F.bool_or(F.isnull("param_value")).alias("has_null_value"),
+    )
 
 
 def _entries(
@@ -71,16 +77,7 @@ def _entries(
     scratch: Sequence[str] = SCRATCH_PATTERNS,
 ) -> DataFrame:
     tables = catalogued_tables(metastore, databases, scratch)
-    described = (
-        tables.join(metastore.table_params, "tbl_id")
-        .groupBy(*tables.columns)
-        .agg(
-            own_comment().alias("own_comment"),
-            F.min("param_value").alias("least_value"),
-            F.bool_or(F.isnull("param_value")).alias("has_null_value"),
-        )
-    )
-    entries = with_columns(metastore, described)
+    entries = with_columns(metastore, tables.join(parameter_summary(metastore), "tbl_id"))
     if fold is None:
         return entries
     return entries.withColumns({name: fold(F.col(name)) for name in ("table_name", "column_name")})
@@ -141,12 +138,7 @@ def column_names(
     scratch: Sequence[str] = SCRATCH_PATTERNS,
 ) -> DataFrame:
     """Return the distinct lower-cased table and column names that the metadata would hold."""
-    tables = catalogued_tables(metastore, databases, scratch)
-    return (
-        with_columns(metastore, tables.join(metastore.table_params, "tbl_id", "left_semi"))
-        .select("database_name", *[F.lower(name).alias(name) for name in COLUMN_KEY[1:]])
-        .distinct()
-    )
+    return _entries(metastore, databases, F.lower, scratch).select(*COLUMN_KEY).distinct()
 
 
 def table_widths(metastore: Metastore, databases: str | Sequence[str] | None = None) -> DataFrame:

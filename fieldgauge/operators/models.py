@@ -2,7 +2,7 @@
 
 Each follows one plan. A single scan reduces the training rows to weighted cells of equal features;
 MLlib fits on the cells, so its iterations never touch the table; and the model, whose size is
-fixed, scores the rows where they lie. Rows for which ``held_out`` is true are scored, but reach
+bounded, scores the rows where they lie. Rows for which ``held_out`` is true are scored, but reach
 neither the cells nor the model, so they give an honest measure of it.
 """
 

@@ -63,13 +63,13 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 def column_blocks(
     table: DataFrame, columns: Sequence[Item], work: int, widest: int | None = None
 ) -> list[Sequence[Item]]:
-    """Divide columns into at least one block; each is to be scanned by tasks of its own.
+    """Divide columns into blocks, each of which is to be scanned by tasks of its own.
 
     A columnar table is still read once, so this splits a small input without any shuffle.
     """
     files, tasks = _files_and_tasks(table, work)
     block_num = max(tasks // files, math.ceil(len(columns) / widest) if widest else 1, 1)
-    return chunks(columns, math.ceil(len(columns) / block_num)) if columns else [columns]
+    return chunks(columns, math.ceil(len(columns) / block_num))
 
 
 def shuffle_width(spark: SparkSession) -> int:

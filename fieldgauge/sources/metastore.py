@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldgauge.functions.text import is_one_of
 from fieldgauge.parallelism import as_finished
 from fieldgauge.sources.jdbc import JdbcDatabase
 
@@ -21,6 +23,9 @@ LAYOUT = {
     ),
 }
 
+# The longest list of ids that is pushed into a read; some databases accept no more.
+MAX_PUSHED_IDS = 1_000
+
 
 @dataclass(frozen=True)
 class Metastore:
@@ -61,3 +66,21 @@ class Metastore:
             return database.read(spark, identifier(name), identifier(schema.names[0])).to(schema)
 
         return cls(**dict(as_finished(spark, read, LAYOUT)))
+
+    def narrowed_to(self, *databases: str) -> Metastore:
+        """Return a metastore that answers for these databases alone, and reads less to do so.
+
+        A join cannot be pushed into a source, so a report on a few tables would read every column
+        list there is. Where the ids that lead from one table to the next are few, they are fetched
+        and become a filter instead. Where they are many, that table is left whole for the join.
+        """
+        dbs = self.dbs.where(is_one_of(F.col("name"), databases))
+        tbls = _pointed_at(self.tbls, "db_id", dbs)
+        sds = _pointed_at(self.sds, "sd_id", tbls)
+        table_params = _pointed_at(self.table_params, "tbl_id", tbls)
+        return Metastore(dbs, tbls, table_params, sds, _pointed_at(self.columns_v2, "cd_id", sds))
+
+
+def _pointed_at(table: DataFrame, key: str, pointing: DataFrame) -> DataFrame:
+    ids = [row[0] for row in pointing.select(key).dropna().take(MAX_PUSHED_IDS + 1)]
+    return table if len(ids) > MAX_PUSHED_IDS else table.where(F.col(key).isin(ids))

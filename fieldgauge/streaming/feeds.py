@@ -15,6 +15,8 @@ Trigger = Mapping[str, object]
 # such as {"processingTime": "1 minute"}.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+FILES_PER_BATCH = 1_000
+
 
 class StreamJob(Protocol):
     """A job that keeps its progress and its result in one folder, and resumes from there."""
@@ -32,7 +34,7 @@ def read_feed(
     spark: SparkSession,
     folder: str,
     schema: StructType | str,
-    files_per_batch: int = 1_000,
+    files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Return the rows of the files that land in a folder, as a stream with a fixed schema."""

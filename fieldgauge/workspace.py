@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.sources import filesystem
 from fieldgauge.sources.tables import create_database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder; only a local session may do without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if configured:
-        return configured.rstrip("/")
+        return filesystem.absolute(spark, configured)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):

@@ -3,6 +3,7 @@
 import pytest
 
 from fieldgauge.cli import main
+from fieldgauge.sources.files import append_files
 from fieldgauge.sources.tables import list_tables
 from fieldgauge.workspace import unique_name
 
@@ -53,3 +54,11 @@ def test_sql_plans_and_dictionary(run, data_dir, tmp_path):
     assert "riders[]" in run("plan", "nested_fill_report", data_dir)
     dictionary = ["dictionary", tmp_path / "out", "--metastore-folder", data_dir]
     assert "policy_type" in run(*dictionary, "--database", "insure")
+
+
+def test_stream_resumes_between_calls(run, frame, tmp_path):
+    landing = tmp_path / "landing"
+    for count in (2, 4):
+        append_files(frame("line string", ["a,a"]), str(landing), "parquet")
+        printed = run("stream", "word-count", landing, tmp_path / "job", "--schema", "line string")
+        assert f"|a   |{count} " in printed

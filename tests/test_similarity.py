@@ -89,3 +89,12 @@ def test_components_of_a_shuffled_chain_a_star_and_loops(frame):
     smallest = smallest_connected(set(itertools.chain.from_iterable(links)), links)
     found = connected_components(frame("a bigint, b bigint", links + links))
     assert rows_of(found) == sorted(item for item in smallest.items() if item[0] != item[1])
+
+
+@pytest.mark.parametrize("link_num", [400, 1500])
+def test_components_of_a_random_graph(frame, link_num):
+    dice = random.Random(link_num)
+    links = [(dice.randrange(-300, 500), dice.randrange(-300, 500)) for _ in range(link_num)]
+    smallest = smallest_connected(range(-300, 500), links)
+    found = connected_components(frame("a bigint, b bigint", links))
+    assert rows_of(found) == sorted(item for item in smallest.items() if item[0] != item[1])

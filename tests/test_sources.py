@@ -149,6 +149,7 @@ def test_metastore_over_jdbc(spark, database, identifier_quote):
     assert rows_of(summaries) == [(1, "表 A", "é" * 5000, 2, 2, 1), (50, "temp_v", None, 0, 0, 0)]
     assert metastore.tbls.rdd.getNumPartitions() == 3
     assert "EqualTo(NAME,ods)" in physical_plan(summaries)
+    assert "EqualTo(CD_ID,1)" in physical_plan(metastore.narrowed_to("ods").columns_v2)
     assert table_names(metastore, "ods") == ["表 a"]
 
 
@@ -160,7 +161,7 @@ def test_jdbc_counts_in_the_database_and_hides_the_password(spark, database):
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert new_folder(spark, "x").startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
