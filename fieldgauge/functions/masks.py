@@ -5,14 +5,14 @@ Shuffling these masks instead of rows keeps a shuffle a few bytes per row, howev
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import chunks
-from fieldgauge.functions.names import name_array, quote
+from fieldgauge.functions.names import constant, name_array, quote
 
 
 @dataclass(frozen=True)
@@ -42,19 +42,34 @@ class NullMask:
             for word, names in zip(self.words, chunks(self.columns, self.bits))
         ]
 
-    def for_each_bit(self, template: str) -> Column:
-        """Return an array holding a SQL expression over ``{word}`` and ``{bit}`` per column."""
-        items = (template.format(word=word, bit=bit) for word, bit in self._positions())
-        return F.expr(f"array({', '.join(items)})")
-
     def null_names(self) -> Column:
         """Return the names of the columns whose bit is set, in the layout's order."""
-        flags = self.for_each_bit("bit_get({word}, {bit}) = 1")
-        return F.array_compact(
-            F.zip_with(flags, name_array(self.columns), lambda flag, name: F.when(flag, name))
-        )
 
-    def _positions(self) -> Iterator[tuple[str, int]]:
-        words = self.words
-        for index in range(len(self.columns)):
-            yield words[index // self.bits], index % self.bits
+        def names_set_in(word: str, names: Sequence[str]) -> Column:
+            return F.filter(name_array(names), lambda _, bit: F.bit_get(word, bit) == 1)
+
+        return F.concat(*map(names_set_in, self.words, chunks(self.columns, self.bits)))
+
+    def per_column(
+        self, masks: DataFrame, words: Column, measures: Mapping[str, str], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Aggregate masks to one row per group of ``by`` and ``column_name``.
+
+        ``words`` is an array with an element per word. A measure is a SQL aggregate over that
+        element, ``word``, and a column's bit ``{0}``. Taking one word at a time keeps the aggregate
+        small enough for generated code, however many columns there are.
+        """
+        bits = range(min(self.bits, len(self.columns)))
+        arrays = [
+            F.expr(f"array({', '.join(sql.format(bit) for bit in bits)})").alias(name)
+            for name, sql in measures.items()
+        ]
+        layout = constant(chunks(self.columns, self.bits), "array<array<string>>")
+        names = F.get(layout, "word_no").alias("column_name")
+        return (
+            masks.select("*", F.posexplode(words).alias("word_no", "word"))
+            .groupBy(*by, "word_no")
+            .agg(*arrays)
+            .select(*by, F.inline(F.arrays_zip(names, *measures)))
+            .where(F.col("column_name").isNotNull())
+        )

@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldgauge.frames import local_rows
 from fieldgauge.operators.fill import fill_counts
@@ -14,7 +15,9 @@ from fieldgauge.operators.people import bad_people, good_people
 from fieldgauge.sources.files import append_files, read_files
 from fieldgauge.sources.tables import ManagedTable
 
-PEOPLE_SCHEMA = "name string, age int"
+PEOPLE_SCHEMA = StructType().add("name", "string").add("age", "integer")
+
+Caching = Literal["eager", "lazy"]
 
 
 class BadLineError(ValueError):
@@ -36,7 +39,7 @@ def load_people(
         append_files(bad_lines, quarantine, "text")
     elif (example := bad_lines.first()) is not None:
         raise BadLineError(f"{source} has a line that is not 'name age': {example.value!r}")
-    append_files(good_people(lines, "value").select("name", "age"), target, file_format)
+    append_files(good_people(lines, "value").to(PEOPLE_SCHEMA), target, file_format)
     return spark.read.load(target, file_format, PEOPLE_SCHEMA)
 
 
@@ -46,7 +49,7 @@ def reload_staging_table(
     loads: Sequence[DataFrame],
     keep: Column,
     audited: str,
-    cache: Literal["eager", "lazy"] | None = None,
+    cache: Caching | None = None,
 ) -> DataFrame:
     """Rebuild a staging table from ``loads``, then thin it to the rows that meet ``keep``.
 

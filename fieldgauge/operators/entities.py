@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.masks import NullMask
-from fieldgauge.functions.names import for_each_column, name_array, quote
+from fieldgauge.functions.names import for_each_column, quote, top_level
 
 
 def fill_by_owner(table: DataFrame, owner: str, item: str, columns: Sequence[str]) -> DataFrame:
@@ -42,26 +42,41 @@ def current_version_fill(
     column_name, entity_num, unempty_num and recoverable_num. Rows shrink to null masks at the
     scan and both steps are aggregates, so an entity with very many versions is no burden.
     """
-    mask = NullMask(columns)
+    mask = NullMask(columns, bits=32)
     entity, order = quote(key), [quote(name) for name in version_order]
     versions = (
         table.select(entity, *order, *mask.encode())
         .groupBy(entity, *order)
         .agg(*[F.bit_and(word).alias(word) for word in mask.words])
     )
-    entities = versions.groupBy(entity).agg(
-        *[F.max_by(word, F.struct(*order)).alias(f"current_{word}") for word in mask.words],
-        *[F.bit_and(word).alias(f"always_{word}") for word in mask.words],
-    )
-    counts = entities.agg(
-        F.count("*").alias("entity_num"),
-        mask.for_each_bit("coalesce(sum(bit_get(~current_{word}, {bit})), 0)").alias("now"),
-        mask.for_each_bit("coalesce(sum(bit_get(~always_{word}, {bit})), 0)").alias("ever"),
-    )
-    zipped = F.arrays_zip(name_array(columns).alias("column_name"), "now", "ever")
-    return counts.select("entity_num", F.inline(zipped)).select(
-        "column_name",
-        "entity_num",
-        F.col("now").alias("unempty_num"),
-        (F.col("ever") - F.col("now")).alias("recoverable_num"),
-    )
+    words = [
+        F.struct(F.max_by(word, F.struct(*order)).alias("now"), F.bit_and(word).alias("always"))
+        for word in mask.words
+    ]
+    entities = versions.groupBy(entity).agg(F.array(*words).alias("words")).select("words")
+    # One row of null words counts for nothing, and gives an empty table its rows of zeros.
+    nobody = table.sparkSession.range(1).select(F.array_repeat(F.lit(None), len(words)))
+    measures = {
+        "entity_num": "count(word)",
+        "unempty_num": "coalesce(sum(bit_get(~word.now, {0})), 0)",
+        "recoverable_num": "coalesce(sum(bit_get(word.now & ~word.always, {0})), 0)",
+    }
+    return mask.per_column(entities.union(nobody), F.col("words"), measures)
+
+
+def latest_known_values(
+    table: DataFrame, key: str, version_order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Return one row per entity, each column taken from the newest version that fills it.
+
+    This closes the gaps that :func:`current_version_fill` calls recoverable. Among tied versions
+    the greatest value wins, so the result does not depend on the order of the rows.
+    """
+    order = [top_level(name).alias(f"order_{at}") for at, name in enumerate(version_order)]
+
+    def newest(name: str) -> Column:
+        value = top_level(name)
+        candidate = F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
+        return F.max(candidate).value.alias(name)
+
+    return table.groupBy(quote(key)).agg(*map(newest, columns))

@@ -1,4 +1,4 @@
-"""What fill counts per partition or shard say about longer periods. No table is read again."""
+"""How fill rates develop over time, worked out from fill counts. No table is read again."""
 
 from __future__ import annotations
 
@@ -72,9 +72,7 @@ def fill_drops(
     total, filled, base_total, base_filled = (
         F.col(name) for name in ("total_num", "unempty_num", "base_total", "base_filled")
     )
-    drop = exact(base_filled) * exact(total) - exact(filled) * exact(base_total)
-    threshold = exact(base_total) * exact(total) * min_drop.numerator
-    return based.where(drop * min_drop.denominator >= threshold).select(
+    return based.where(_lies_below((filled, total), (base_filled, base_total), min_drop)).select(
         top_level(partition),
         "column_name",
         "total_num",
@@ -118,6 +116,49 @@ def drop_causes(
     )
 
 
+def fill_changes(
+    before: DataFrame, after: DataFrame, min_change: Fraction = Fraction(1, 100)
+) -> DataFrame:
+    """Compare two reports' fill counts, keyed by table_name and column_name.
+
+    Returns the columns whose ``change`` is 'appeared' or 'vanished', or, by at least ``min_change``
+    of the rows, 'emptier' or 'fuller'.
+    """
+    keys = ["table_name", "column_name"]
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        # An empty table counts as full, like one of a single filled row.
+        total, filled = (F.when(F.col("total_num") == 0, 1).otherwise(F.col(n)) for n in _COUNTS)
+        return report.select(*keys, total.alias(f"total_{name}"), filled.alias(f"filled_{name}"))
+
+    old, new = ((F.col(f"filled_{name}"), F.col(f"total_{name}")) for name in ("old", "new"))
+    change = (
+        F.when(F.isnull("total_old"), "appeared")
+        .when(F.isnull("total_new"), "vanished")
+        .when(_lies_below(new, old, min_change), "emptier")
+        .when(_lies_below(old, new, min_change), "fuller")
+    )
+    return (
+        side(before, "old")
+        .join(side(after, "new"), keys, "full")
+        .withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .selectExpr(
+            *keys,
+            "filled_old / total_old AS rate_before",
+            "filled_new / total_new AS rate_after",
+            "change",
+        )
+    )
+
+
+def _lies_below(rate: Sequence[Column], base: Sequence[Column], gap: Fraction) -> Column:
+    """Tell whether one (filled, total) lies at least ``gap`` below another, as exact fractions."""
+    (filled, total), (base_filled, base_total) = map(exact, rate), map(exact, base)
+    difference = base_filled * total - filled * base_total
+    return difference * gap.denominator >= base_total * total * gap.numerator
+
+
 def _with_recent_counts(counts: DataFrame, partition: str, lookback: int, *per: str) -> DataFrame:
     recent = Window.partitionBy("column_name", *per).orderBy(top_level(partition))
     total, filled = (F.sum(name).over(recent.rowsBetween(-lookback, -1)) for name in _COUNTS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary, local_rows
 from fieldgauge.functions.masks import NullMask
-from fieldgauge.functions.names import name_array
 from fieldgauge.operators.fill import fill_counts
 from fieldgauge.workspace import materialize
 
@@ -47,30 +46,25 @@ def null_cooccurrence(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     appear only when the finished matrix, whose size the schema fixes, is written out.
     """
     mask = NullMask(columns)
-    names = name_array(columns)
     counts = _mask_counts(table, mask)
     # A weightless all-null mask gives never-null columns their row of the matrix.
     weightless = local_rows(
         table.sparkSession, [[-1] * len(mask.words) + [0]], counts.schema.toDDL()
     )
-    flags = F.posexplode(mask.for_each_bit("bit_get({word}, {bit}) = 1"))
-    matrix = (
-        counts.union(weightless)
-        .select("*", flags.alias("position", "is_null"))
-        .where("is_null")
-        .groupBy("position")
-        .agg(mask.for_each_bit("sum(bit_get({word}, {bit}) * count)").alias("empty_both"))
-    )
-    cells = matrix.select(
-        F.get(names, "position").alias("column_a"),
-        F.get("empty_both", "position").alias("empty_a"),
-        F.inline(F.arrays_zip(names.alias("column_b"), "empty_both")),
-    )
+    matrix = mask.per_column(
+        counts.union(weightless).withColumn("column_a", F.explode(mask.null_names())),
+        F.array(*mask.words),
+        {"empty_both": "sum(bit_get(word, {0}) * count)"},
+        by=["column_a"],
+    ).withColumnRenamed("column_name", "column_b")
     # A column is most often null together with itself.
-    empty_b = F.max("empty_both").over(Window.partitionBy("column_b"))
+    empty_a, empty_b = (
+        F.max("empty_both").over(Window.partitionBy(f"column_{side}")).alias(f"empty_{side}")
+        for side in "ab"
+    )
     either = F.col("empty_a") + F.col("empty_b") - F.col("empty_both")
     return (
-        cells.select("column_a", "column_b", "empty_a", empty_b.alias("empty_b"), "empty_both")
+        matrix.select("column_a", "column_b", empty_a, empty_b, "empty_both")
         .where(F.col("column_a") < F.col("column_b"))
         .withColumn("overlap", F.try_divide("empty_both", either))
     )

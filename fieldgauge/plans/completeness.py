@@ -24,6 +24,9 @@ PERSONAL_COLUMNS = (
     "phone",
 )
 
+# A policy's rows from oldest to newest; a version number may be used twice.
+VERSION_ORDER = ("version_no", "loaded_at")
+
 
 def _policies(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     """Return the policies, and those of their columns that source systems fill."""
@@ -106,11 +109,16 @@ def fill_by_holder(spark: SparkSession, folder: str) -> DataFrame:
 def fill_current_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Fill counts of each policy's current version, and the gaps that older versions could fill."""
     policies, columns = _policies(spark, folder)
-    order = ["version_no", "loaded_at"]
-    counts = entities.current_version_fill(policies, "policy_id", order, columns)
+    counts = entities.current_version_fill(policies, "policy_id", VERSION_ORDER, columns)
     return counts.withColumnRenamed("entity_num", "policy_num")
 
 
+def recovered_contact_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Each policy's newest known name, phone and email, from older versions where need be."""
+    policies, columns = read_table(spark, folder, "policies"), ["holder_name", "phone", "email"]
+    return entities.latest_known_values(policies, "policy_id", VERSION_ORDER, columns)
+
+
 def null_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Policies counted by their exact combination of missing columns."""
     return patterns.null_patterns(*_policies(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.jobs import gates
-from fieldgauge.jobs.loading import reload_staging_table
+from fieldgauge.jobs.loading import Caching, reload_staging_table
 from fieldgauge.operators.arrivals import settling_times
 from fieldgauge.plans.warehouse import DAY, deliveries, open_store, read_table
 from fieldgauge.sources.tables import ManagedTable
@@ -18,11 +18,14 @@ from fieldgauge.workspace import new_database
 REQUIRED_COLUMNS = ("holder_id", "type_id", "branch_code", "premium", "start_date")
 
 
-def readiness_gate(spark: SparkSession, folder: str, min_rows: int = gates.MIN_ROWS) -> DataFrame:
-    """Whether the insurance tables have enough rows for later jobs to start."""
+def readiness_gate(
+    spark: SparkSession, folder: str, min_rows: int = gates.MIN_ROWS, wait: bool = False
+) -> DataFrame:
+    """Whether the insurance tables have enough rows for later jobs, or wait until they do."""
     count = partial(gates.stored_row_count, open_store(spark, folder), "insure")
     tables = {name: partial(count, name) for name in ("policy_type", "policies", "claims")}
-    return gates.check_readiness(tables, min_rows)
+    gate = gates.wait_until_ready if wait else gates.check_readiness
+    return gate(tables, min_rows)
 
 
 def partition_settling_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +45,9 @@ def required_columns_gate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def staging_table_reload(spark: SparkSession, folder: str) -> DataFrame:
+def staging_table_reload(
+    spark: SparkSession, folder: str, cache: Caching | None = None
+) -> DataFrame:
     """The audit trail of staging the claims in two loads and keeping only the open ones."""
     database = new_database(spark, "staging")
     return reload_staging_table(
@@ -51,4 +56,5 @@ def staging_table_reload(spark: SparkSession, folder: str) -> DataFrame:
         loads=deliveries(read_table(spark, folder, "claims"), "loaded_at", ["2025-02-01"]),
         keep=F.col("closed_at").isNull(),
         audited="amount",
+        cache=cache,
     )

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldgauge.frames import labelled, union_all
 from fieldgauge.jobs import reports
 from fieldgauge.jobs.profiling import profile_resumably
-from fieldgauge.plans.warehouse import LOAD_COLUMNS, OWNERS, open_store
+from fieldgauge.operators.fill import fill_counts
+from fieldgauge.operators.fill_trends import fill_changes
+from fieldgauge.plans.warehouse import LOAD_COLUMNS, OWNERS, deliveries, open_store, read_tables
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.stores import FolderStore
 from fieldgauge.workspace import new_database, new_folder
@@ -65,3 +68,12 @@ def fill_report_resume(spark: SparkSession, folder: str) -> DataFrame:
     second = [*first, ("insure", "policy_type"), ("landing", "user_scores")]
     profile_resumably(store, first, report, LOAD_COLUMNS)
     return profile_resumably(store, second, report, LOAD_COLUMNS).drop("database_name")
+
+
+def fill_report_changes(spark: SparkSession, folder: str, cutoff: str = "2025-03-01") -> DataFrame:
+    """The columns that are emptier or fuller in the rows loaded since a day than before it."""
+    before, after = [], []
+    for name, table in read_tables(spark, folder, ["policies", "claims"]).items():
+        for report, rows in zip((before, after), deliveries(table, "loaded_at", [cutoff])):
+            report.append(labelled(fill_counts(rows), table_name=name))
+    return fill_changes(union_all(before), union_all(after))

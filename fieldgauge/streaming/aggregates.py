@@ -107,17 +107,14 @@ class PartitionReadiness(RunningTable):
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time")))
-        first_times = batch.withColumn("place", place).where(F.col("place") <= self.min_rows)
+        firsts = batch.withColumn("place", place).where(F.col("place") <= self.min_rows)
+        new_times = firsts.selectExpr("key", "0L", "array(time)", "true")
+        new_counts = batch.groupBy("key").count().selectExpr("key", "count", "NULL", "true")
         stored = self.stored_rows().select(
-            F.struct(*map(quote, self.keys)).alias("key"), "row_count", "earliest", F.lit(False)
-        )
-        pieces = (
-            first_times.selectExpr(
-                "key", "0L AS row_count", "array(time) AS earliest", "true AS new"
-            )
-            .union(batch.groupBy("key").count().selectExpr("key", "count", "NULL", "true"))
-            .union(stored)
+            F.struct(*map(quote, self.keys)), "row_count", "earliest", F.lit(False)
         )
+        pieces = new_times.union(new_counts).union(stored)
+        pieces = pieces.toDF("key", "row_count", "earliest", "new")
         earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_rows)
         merged = pieces.groupBy("key").agg(
             F.sum("row_count").alias("row_count"),

@@ -167,6 +167,28 @@ def test_drop_causes_blame_the_source_that_lost_most(frame):
     assert rows_of(causes.select("pt", "source", "lost_num")) == [("2", "big", 30), ("3", None, 50)]
 
 
+def test_fill_changes(frame):
+    def report(**counts):
+        schema = "table_name string, column_name string, unempty_num bigint, total_num bigint"
+        return frame(schema, [("t", name, *pair) for name, pair in counts.items()])
+
+    before = report(gone=(1, 2), down=(30, 100), up=(1, 2), level=(500, 1000))
+    after = report(new=(1, 4), down=(29, 100), up=(0, 0), level=(509, 1000))
+    assert rows_of(fill_trends.fill_changes(before, after).drop("table_name")) == [
+        ("down", 0.3, 0.29, "emptier"),
+        ("gone", 0.5, None, "vanished"),
+        ("new", None, 0.25, "appeared"),
+        ("up", 0.5, 1.0, "fuller"),
+    ]
+
+
+def test_latest_known_values(frame):
+    rows = [(1, None, "z", "old"), (1, 1, "b", None), (1, 1, "a", None), (1, 2, None, None)]
+    table = frame("id int, version int, a string, b string", [*rows, (2, 1, None, "")])
+    found = entities.latest_known_values(table, "id", ["version"], ["version", "a", "b"])
+    assert rows_of(found) == [(1, 2, "b", "old"), (2, 1, None, "")]
+
+
 def test_settling_times(frame):
     loads = [datetime(2025, 1, 1, 23)] * 98 + [datetime(2025, 1, 3), datetime(2025, 1, 9)]
     odd = [(day, loads[0]) for day in ("20250230", "2025", "")]
