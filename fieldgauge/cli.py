@@ -10,11 +10,14 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldgauge.functions.user_functions import register_functions
 from fieldgauge.jobs import counting, gates, loading, profiling, reports
 from fieldgauge.jobs.catalog import publish_data_dictionary
+from fieldgauge.operators.delimited import LineFormat
 from fieldgauge.operators.fill import null_counts
+from fieldgauge.operators.people import PEOPLE_LINES
 from fieldgauge.plans import available_plans
 from fieldgauge.session import build_session
 from fieldgauge.sources.files import read_files
@@ -22,7 +25,7 @@ from fieldgauge.sources.jdbc import JdbcDatabase
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.sql import run_sql
 from fieldgauge.sources.stores import CatalogStore, FolderStore, TableStore
-from fieldgauge.sources.tables import UnknownTableError, create_database
+from fieldgauge.sources.tables import UnknownTableError
 from fieldgauge.streaming import aggregates
 from fieldgauge.streaming.feeds import FILES_PER_BATCH, catch_up, read_feed
 from fieldgauge.streaming.loading import PeopleLoader
@@ -65,7 +68,6 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _fill_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish non-null counts and exact saturation of a database, or of one of its tables."""
-    create_database(spark, args.target)
     inputs = _metastore(spark, args), _store(spark, args), args.database
     options = {"target": args.target, **_skip(args)}
     if args.table:
@@ -75,7 +77,6 @@ def _fill_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _null_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish null counts and rounded saturation of a database."""
-    create_database(spark, args.target)
     inputs = _metastore(spark, args), _store(spark, args), args.database
     return NULL_REPORT_STYLES[args.style](*inputs, args.target, **_skip(args)).rows
 
@@ -111,9 +112,13 @@ def _value_count(spark: SparkSession, args: Namespace) -> DataFrame:
     return counting.count_values(spark, args.source, args.format)
 
 
-def _load_people(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append 'name age' text lines to a typed folder."""
-    return loading.load_people(spark, args.source, args.target, args.format, args.quarantine)
+def _load_text(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append delimited text lines, by default 'name age', to a typed folder."""
+    schema = StructType.fromDDL(args.schema) if args.schema else PEOPLE_LINES.schema
+    lines = LineFormat(schema, args.delimiter)
+    return loading.load_delimited(
+        spark, args.source, args.target, lines, args.format, args.quarantine
+    )
 
 
 def _wait_ready(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -255,8 +260,10 @@ def _parser() -> ArgumentParser:
     _add_files(words, ["source", "target"], "text")
     words.add_argument("--delimiter", default=",")
     _add_files(command("value-count", _value_count), ["source"])
-    load = command("load-people", _load_people)
+    load = command("load-text", _load_text)
     _add_files(load, ["source", "target"])
+    load.add_argument("--schema", help="the lines' first fields, like 'name string, age int'")
+    load.add_argument("--delimiter", default=" ")
     load.add_argument("--quarantine", help="keep bad lines in this folder instead of failing")
 
     wait = command("wait-ready", _wait_ready)

@@ -7,40 +7,42 @@ from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fieldgauge.frames import local_rows
+from fieldgauge.operators.delimited import LineFormat
 from fieldgauge.operators.fill import fill_counts
-from fieldgauge.operators.people import bad_people, good_people
 from fieldgauge.sources.files import append_files, read_files
 from fieldgauge.sources.tables import ManagedTable
 
-PEOPLE_SCHEMA = StructType().add("name", "string").add("age", "integer")
-
 Caching = Literal["eager", "lazy"]
 
 
 class BadLineError(ValueError):
-    """A strict load met a line that is not 'name age'."""
+    """A strict load met a line that does not have the expected format."""
 
 
-def load_people(
-    spark: SparkSession, source: str, target: str, file_format: str, quarantine: str | None = None
+def load_delimited(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    line_format: LineFormat,
+    file_format: str,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Append the 'name age' lines of text files to an ORC or Parquet folder; return its rows.
+    """Append the lines of text files to an ORC or Parquet folder as typed rows; return its rows.
 
     Without a ``quarantine`` folder the load is strict: one bad line fails it before anything is
     written. With one it is lenient and keeps bad lines there as text. They are written first, so
     that no load is ever visible without its rejects.
     """
-    lines = read_files(spark, source, "text").select("value")
-    bad_lines = bad_people(lines, "value")
+    lines = read_files(spark, source, "text").selectExpr("value AS _line")
+    bad_lines, schema = line_format.bad_lines(lines, "_line"), line_format.schema
     if quarantine is not None:
         append_files(bad_lines, quarantine, "text")
     elif (example := bad_lines.first()) is not None:
-        raise BadLineError(f"{source} has a line that is not 'name age': {example.value!r}")
-    append_files(good_people(lines, "value").to(PEOPLE_SCHEMA), target, file_format)
-    return spark.read.load(target, file_format, PEOPLE_SCHEMA)
+        raise BadLineError(f"{source} has a line that is not ({schema.toDDL()}): {example[0]!r}")
+    append_files(line_format.good_records(lines, "_line").to(schema), target, file_format)
+    return spark.read.load(target, file_format, schema)
 
 
 def reload_staging_table(

@@ -28,7 +28,7 @@ def suffixed_names(scores: DataFrame, suffix: str) -> DataFrame:
 
 
 def rows_per_name(rows: DataFrame) -> DataFrame:
-    """Return ``str_count``, the rows of each ``name``; a hot name is combined in every task."""
+    """Return ``str_count`` per ``name``: ``row_count(name)``, in the form that suits hot names."""
     statement = """
         SELECT name, row_count_final(count(*)) AS str_count
         FROM IDENTIFIER(:source)
@@ -38,7 +38,7 @@ def rows_per_name(rows: DataFrame) -> DataFrame:
 
 
 def mean_score_per_name(scores: DataFrame) -> DataFrame:
-    """Return ``avg_score``, the mean of each ``name``; a hot name is combined in every task."""
+    """Return ``avg_score`` per ``name``: ``mean_score(score)``, in the form for hot names."""
     statement = """
         SELECT name, mean_score_final(sum(score), count(score)) AS avg_score
         FROM IDENTIFIER(:source)

@@ -2,40 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldgauge.frames import evaluated_once
 from fieldgauge.functions.json_objects import find_member, member_int, member_string, with_members
 from fieldgauge.functions.names import quote
-from fieldgauge.functions.text import is_whole_number, strict_int, strict_timestamp
+from fieldgauge.functions.text import is_whole_number, strict_timestamp
+from fieldgauge.operators.delimited import LineFormat
 from fieldgauge.parallelism import spread
 
-
-def _age_field(line: Column) -> Column:
-    return F.split_part(F.substring_index(line, " ", 2), F.lit(" "), F.lit(2))
-
-
-def parse_people(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``name`` and ``age`` to space-delimited lines; ``age`` is null exactly for a bad line.
-
-    The name is the first field, possibly empty. The age is the second: an optional sign and ASCII
-    digits, within 32 bits. Further fields are ignored.
-    """
-    line = F.col(column)
-    return lines.withColumn("name", F.substring_index(line, " ", 1)).withColumn(
-        "age", evaluated_once(strict_int(_age_field(line)))
-    )
-
-
-def good_people(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Return the lines that parse, with ``name`` and ``age``."""
-    return parse_people(lines, column).where(F.col("age").isNotNull())
-
-
-def bad_people(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Return the lines that do not parse, unchanged."""
-    return lines.where(strict_int(_age_field(F.col(column))).isNull())
+# 'name age', then any further fields. The name may be empty.
+PEOPLE_LINES = LineFormat(StructType().add("name", "string").add("age", "integer"))
 
 
 def reject_counts(lines: DataFrame) -> DataFrame:
@@ -49,7 +28,7 @@ def reject_counts(lines: DataFrame) -> DataFrame:
     )
     causes = ("good", "no_age", "bad_age", "overflow")
     return (
-        lines.withColumn("age", _age_field(F.col("line")))
+        lines.withColumn("age", F.get(PEOPLE_LINES.fields(F.col("line")), 1))
         .withColumn("verdict", verdict)
         .groupBy("file_name")
         .agg(

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import join_summary
+from fieldgauge.frames import evaluated_once, join_summary
 from fieldgauge.operators.graphs import connected_components
 from fieldgauge.parallelism import shuffle_width
 from fieldgauge.workspace import materialize, materialize_counting
@@ -170,7 +170,7 @@ def _verified(candidates: DataFrame, shapes: DataFrame, threshold: Fraction) ->
         candidates.distinct()
         .join(_side(shapes, "a"), "shape_a")
         .join(_side(shapes, "b"), "shape_b")
-        .withColumn("shared", F.size(F.array_intersect("names_a", "names_b")))
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("names_a", "names_b"))))
         .withColumn("sizes", F.size("names_a") + F.size("names_b"))
         .where(_is_enough(shared, sizes, threshold))
         .withColumn("similarity", shared / (sizes - shared))

@@ -47,7 +47,7 @@ def people_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     """People and their mean score per upper-cased name."""
-    loaded = people.good_people(read_table(spark, folder, "people_lines"))
+    loaded = people.PEOPLE_LINES.good_records(read_table(spark, folder, "people_lines"))
     return people.score_summary(loaded, read_table(spark, folder, "user_scores"))
 
 

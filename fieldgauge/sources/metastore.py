@@ -75,12 +75,17 @@ class Metastore:
         and become a filter instead. Where they are many, that table is left whole for the join.
         """
         dbs = self.dbs.where(is_one_of(F.col("name"), databases))
-        tbls = _pointed_at(self.tbls, "db_id", dbs)
-        sds = _pointed_at(self.sds, "sd_id", tbls)
-        table_params = _pointed_at(self.table_params, "tbl_id", tbls)
-        return Metastore(dbs, tbls, table_params, sds, _pointed_at(self.columns_v2, "cd_id", sds))
-
-
-def _pointed_at(table: DataFrame, key: str, pointing: DataFrame) -> DataFrame:
-    ids = [row[0] for row in pointing.select(key).dropna().take(MAX_PUSHED_IDS + 1)]
-    return table if len(ids) > MAX_PUSHED_IDS else table.where(F.col(key).isin(ids))
+        (tbls,) = _pointed_at(dbs, db_id=self.tbls)
+        table_params, sds = _pointed_at(tbls, tbl_id=self.table_params, sd_id=self.sds)
+        (columns_v2,) = _pointed_at(sds, cd_id=self.columns_v2)
+        return Metastore(dbs, tbls, table_params, sds, columns_v2)
+
+
+def _pointed_at(pointing: DataFrame, **tables_by_key: DataFrame) -> list[DataFrame]:
+    rows = pointing.select(*tables_by_key).take(MAX_PUSHED_IDS + 1)
+    if len(rows) > MAX_PUSHED_IDS:
+        return list(tables_by_key.values())
+    return [
+        table.where(F.col(key).isin(sorted({row[key] for row in rows} - {None})))
+        for key, table in tables_by_key.items()
+    ]

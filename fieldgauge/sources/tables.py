@@ -36,7 +36,7 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ManagedTable:
-    """A table by database and name; it need not exist yet."""
+    """A table by database and name; neither need exist before it is created or replaced."""
 
     spark: SparkSession
     database: str
@@ -70,7 +70,7 @@ class ManagedTable:
         """Drop the table if it exists and create it empty."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-        self._set_aside_leftovers()
+        self._prepare_place()
         self.spark.catalog.createTable(self.identifier, source=self.file_format, schema=struct)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +81,7 @@ class ManagedTable:
         """
         if partition_by:
             rows = rows.hint("rebalance", *map(quote, partition_by))
-        self._set_aside_leftovers()
+        self._prepare_place()
         rows.write.saveAsTable(
             self.identifier, self.file_format, "overwrite", list(partition_by) or None
         )
@@ -111,8 +111,10 @@ class ManagedTable:
         finally:
             self.spark.sql(f"UNCACHE TABLE IF EXISTS {self.identifier}")
 
-    def _set_aside_leftovers(self) -> None:
-        """An in-memory catalog forgets its tables with the session, but their folders remain."""
+    def _prepare_place(self) -> None:
+        if not self.spark.catalog.databaseExists(quote(self.database)):
+            create_database(self.spark, self.database)
+        # An in-memory catalog forgets its tables with the session, but their folders remain.
         if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or self.exists():
             return
         database = self.spark.catalog.getDatabase(quote(self.database))

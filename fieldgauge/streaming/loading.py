@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldgauge.operators.people import bad_people, good_people
+from fieldgauge.operators.people import PEOPLE_LINES
 from fieldgauge.streaming.feeds import UNTIL_CAUGHT_UP, Trigger
 
 
@@ -24,8 +24,8 @@ class PeopleLoader:
     def start(self, rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start or resume loading a stream of line_id, file_name and line."""
         outputs = {
-            "people": good_people(rows).select("line_id", "name", "age"),
-            "quarantine": bad_people(rows).select("line_id", "file_name", "line"),
+            "people": PEOPLE_LINES.good_records(rows).select("line_id", "name", "age"),
+            "quarantine": PEOPLE_LINES.bad_lines(rows).select("line_id", "file_name", "line"),
         }
         return [
             output.writeStream.trigger(**trigger).start(

@@ -6,6 +6,7 @@ from fieldgauge.cli import main
 from fieldgauge.sources.files import append_files
 from fieldgauge.sources.tables import list_tables
 from fieldgauge.workspace import unique_name
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -33,14 +34,24 @@ def test_reports(spark, run, data_dir):
 def test_file_jobs(run, tmp_path):
     lines, people = tmp_path / "lines.txt", tmp_path / "people"
     lines.write_text("ann 7\nann 8\nbroken\n", encoding="utf-8")
-    assert "broken" in run("load-people", lines, people, status=1)
-    run("load-people", lines, people, "--quarantine", tmp_path / "bad")
+    assert "broken" in run("load-text", lines, people, status=1)
+    run("load-text", lines, people, "--quarantine", tmp_path / "bad")
     assert "|ann  |2    |" in run("value-count", people)
     assert "fill_rate" in run("profile-files", people)
     words = run("word-count", lines, tmp_path / "words", "--format", "text", "--delimiter", " ")
     assert "(ann,2)" in words
 
 
+def test_load_text_with_another_format(run, spark, tmp_path):
+    lines, bad = tmp_path / "lines.txt", tmp_path / "bad"
+    lines.write_text("2025-01-02|1.5|\n2025-01-02|1.5\nsoon|2|x\n", encoding="utf-8")
+    options = ["--schema", "day date, value double, line string", "--delimiter", "|"]
+    assert "|2025-01-02|1.5 " in run(
+        "load-text", lines, tmp_path / "out", *options, "--quarantine", bad
+    )
+    assert rows_of(spark.read.text(str(bad))) == [("2025-01-02|1.5",), ("soon|2|x",)]
+
+
 def test_wait_ready(run, data_dir):
     waiting = [
         "wait-ready", "insure.policy_type", "--data-folder", data_dir, "--timeout-seconds", 0

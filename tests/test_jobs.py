@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldgauge.jobs import counting, gates, loading, merging
-from fieldgauge.operators.people import reject_counts, score_summary
+from fieldgauge.operators.people import PEOPLE_LINES, reject_counts, score_summary
 from fieldgauge.operators.words import count_words_in, top_words
 from fieldgauge.sources.files import append_files, read_files
 from fieldgauge.sources.stores import CatalogStore, FolderStore
@@ -72,12 +72,19 @@ def test_load_people(spark, frame, tmp_path, file_format):
     append_files(frame("line string", list(GOOD_LINES)), clean, "text")
     append_files(frame("line string", [*GOOD_LINES, *ALL_BAD]), dirty, "text")
     once = Counter(GOOD_LINES.values())
+    load = partial(
+        loading.load_delimited,
+        spark,
+        target=target,
+        line_format=PEOPLE_LINES,
+        file_format=file_format,
+    )
 
-    assert tally(loading.load_people(spark, clean, target, file_format)) == once
+    assert tally(load(clean)) == once
     with pytest.raises(loading.BadLineError):
-        loading.load_people(spark, dirty, target, file_format)
+        load(dirty)
     assert tally(read_files(spark, target, file_format)) == once
-    assert tally(loading.load_people(spark, dirty, target, file_format, quarantine)) == once + once
+    assert tally(load(dirty, quarantine=quarantine)) == once + once
     assert tally(spark.read.text(quarantine)) == Counter((line,) for line in ALL_BAD)
     assert read_files(spark, target, file_format).schema.toDDL() == "name STRING,age INT"
 
