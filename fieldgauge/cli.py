@@ -167,7 +167,7 @@ def _metastore(spark: SparkSession, args: Namespace) -> Metastore:
 def _store(spark: SparkSession, args: Namespace) -> TableStore:
     if args.data_folder:
         return FolderStore(spark, args.data_folder, trust_footers=args.trust_footers)
-    return CatalogStore(spark)
+    return CatalogStore(spark, trust_footers=args.trust_footers)
 
 
 def _skip(args: Namespace) -> dict[str, list[str]]:
@@ -206,7 +206,7 @@ def _add_store(parser: ArgumentParser) -> None:
         "--data-folder", help="read <table>.parquet here, not the session's catalog"
     )
     parser.add_argument(
-        "--trust-footers", action="store_true", help="count nulls from that folder's file footers"
+        "--trust-footers", action="store_true", help="take null counts from Parquet footers"
     )
 
 

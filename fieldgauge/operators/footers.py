@@ -63,7 +63,9 @@ def _footer_reader(columns: Sequence[str]) -> Callable:
         groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
         for index in range(footer.num_columns):
             leaf = footer.schema.column(index)
-            if leaf.name not in wanted or leaf.path != leaf.name or leaf.max_repetition_level:
+            is_flat = leaf.path == leaf.name and not leaf.max_repetition_level
+            is_partition = f"/{leaf.name}=".lower() in path.lower()
+            if leaf.name not in wanted or is_partition or not is_flat:
                 continue
             stated = [group.column(index).statistics for group in groups if group.num_rows]
             if all(item is not None and item.has_null_count for item in stated):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -62,6 +63,14 @@ class ManagedTable:
         self._require()
         return self.spark.catalog.listColumns(self.identifier)
 
+    def is_parquet(self) -> bool:
+        """Tell whether the catalog says that the table's rows are simply its Parquet files."""
+        (text,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
+        details = json.loads(text)
+        provider, serde = details.get("provider", "").lower(), details.get("serde_library", "")
+        is_hive_parquet = provider == "hive" and "ParquetHiveSerDe" in serde
+        return details.get("type") != "VIEW" and (provider == "parquet" or is_hive_parquet)
+
     def refresh(self) -> None:
         """Forget cached file listings, so that the next read sees other writers' rows."""
         self.spark.catalog.refreshTable(self.identifier)

@@ -209,8 +209,9 @@ def test_footers_answer_only_what_every_file_states(spark, tmp_path):
 
     nested = [{"a": None}, None, {"a": 1}]
     columns = {"s": nested, "a": [1, None, 3], "bare": [None, None, ""], "list": [[], None, [1]]}
+    columns["pt"] = [None, "overridden by the folder", None]
     write("one é+%", {**columns, "added": [1, 2, None]})
-    write("two", dict(reversed(columns.items())), write_statistics=["a"])
+    write("two", dict(reversed(columns.items())), write_statistics=["a", "pt"])
     table = spark.read.parquet(str(tmp_path), mergeSchema=True)
     counts = footer_fill_counts(table)
     assert rows_of(counts) == rows_of(fill.fill_counts(table))
