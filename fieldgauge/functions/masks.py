@@ -42,6 +42,16 @@ class NullMask:
             for word, names in zip(self.words, chunks(self.columns, self.bits))
         ]
 
+    def decode(self, masks: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+        """Turn masks back into rows in which the given columns are null where their bit is set."""
+        places = {name: divmod(at, self.bits) for at, name in enumerate(self.columns)}
+        words = self.words
+        cells = [
+            f"nullif(bit_get({words[places[name][0]]}, {places[name][1]}), 1) AS {quote(name)}"
+            for name in columns
+        ]
+        return masks.selectExpr(*kept, *cells)
+
     def null_names(self) -> Column:
         """Return the names of the columns whose bit is set, in the layout's order."""
 

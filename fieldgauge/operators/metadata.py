@@ -25,6 +25,7 @@ COLUMN_KEY = ("database_name", "table_name", "column_name")
 DESCRIPTION = ("database_name", "table_name", "table_comment", "column_name", "column_comment")
 
 CaseFold = Callable[[Column], Column]
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def is_scratch(table_name: Column, patterns: Sequence[str] = SCRATCH_PATTERNS) -> Column:
@@ -70,17 +71,30 @@ def parameter_summary(metastore: Metastore) -> DataFrame:
     )
 
 
-def _entries(
+def _one_entry_per_column(
     metastore: Metastore,
-    databases: str | Sequence[str] | None,
+    tables: DataFrame,
     fold: CaseFold | None,
-    scratch: Sequence[str] = SCRATCH_PATTERNS,
+    values: Sequence[str],
+    merge: Merge,
 ) -> DataFrame:
-    tables = catalogued_tables(metastore, databases, scratch)
-    entries = with_columns(metastore, tables.join(parameter_summary(metastore), "tbl_id"))
-    if fold is None:
-        return entries
-    return entries.withColumns({name: fold(F.col(name)) for name in ("table_name", "column_name")})
+    """Join tables to their columns, select ``values``, and ``merge`` entries with equal names.
+
+    Names are unique within a column list. So unless they are folded, only tables that share a name
+    have anything to merge, and the columns of all others are spared the shuffle.
+    """
+    names = [(fold(F.col(name)) if fold else F.col(name)).alias(name) for name in COLUMN_KEY[1:]]
+
+    def entries(chosen: DataFrame) -> DataFrame:
+        return with_columns(metastore, chosen).select("database_name", *names, *map(F.expr, values))
+
+    described = tables.join(parameter_summary(metastore), "tbl_id")
+    if fold:
+        return merge(entries(described))
+    namesakes = F.count("*").over(Window.partitionBy("database_name", "table_name"))
+    described = described.withColumn("alone", namesakes == 1)
+    merged = merge(entries(described.where("NOT alone")))
+    return entries(described.where("alone")).unionByName(merged)
 
 
 def column_metadata(
@@ -96,20 +110,22 @@ def column_metadata(
     smallest comments and position win, and ``merged_num`` counts the entries behind the row. With
     ``any_parameter``, a table without a comment is described by its smallest parameter value.
     """
-    comment = F.min("own_comment")
-    if any_parameter:
-        comment = F.coalesce(comment, F.min("least_value"))
-    return (
-        _entries(metastore, databases, fold, scratch)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            comment.alias("table_comment"),
-            F.min("comment").alias("column_comment"),
-            F.min("integer_idx").cast("bigint").alias("field_sort"),
-            F.count("*").alias("merged_num"),
-        )
-        .select(*DESCRIPTION, "field_sort", "merged_num")
-    )
+    values = ["own_comment", "least_value", "comment", "integer_idx"]
+
+    def smallest(entries: DataFrame) -> DataFrame:
+        least = [F.min(name).alias(name) for name in values]
+        return entries.groupBy(*COLUMN_KEY).agg(*least, F.count("*").alias("merged_num"))
+
+    tables = catalogued_tables(metastore, databases, scratch)
+    merged = _one_entry_per_column(metastore, tables, fold, [*values, "1L AS merged_num"], smallest)
+    comments = ["own_comment", "least_value"] if any_parameter else ["own_comment"]
+    return merged.withColumns(
+        {
+            "table_comment": F.coalesce(*comments),
+            "column_comment": F.col("comment"),
+            "field_sort": F.col("integer_idx").cast("bigint"),
+        }
+    ).select(*DESCRIPTION, "field_sort", "merged_num")
 
 
 def ranked_metadata(
@@ -119,17 +135,16 @@ def ranked_metadata(
 
     Entries rank by parameter value ascending, null first, then by comment descending, null last.
     """
+    values = ["if(has_null_value, NULL, least_value) AS table_comment", "comment AS column_comment"]
     order = Window.partitionBy(*COLUMN_KEY).orderBy(
         F.asc_nulls_first("table_comment"), F.desc_nulls_last("column_comment")
     )
-    first_value = F.when(~F.col("has_null_value"), F.col("least_value"))
-    return (
-        _entries(metastore, databases, fold)
-        .withColumns({"table_comment": first_value, "column_comment": F.col("comment")})
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") == 1)
-        .select(*DESCRIPTION)
-    )
+
+    def first(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("rank", F.row_number().over(order)).where("rank = 1").drop("rank")
+
+    tables = catalogued_tables(metastore, databases)
+    return _one_entry_per_column(metastore, tables, fold, values, first).select(*DESCRIPTION)
 
 
 def column_names(
@@ -138,7 +153,8 @@ def column_names(
     scratch: Sequence[str] = SCRATCH_PATTERNS,
 ) -> DataFrame:
     """Return the distinct lower-cased table and column names that the metadata would hold."""
-    return _entries(metastore, databases, F.lower, scratch).select(*COLUMN_KEY).distinct()
+    tables = catalogued_tables(metastore, databases, scratch)
+    return _one_entry_per_column(metastore, tables, F.lower, [], lambda names: names.distinct())
 
 
 def table_widths(metastore: Metastore, databases: str | Sequence[str] | None = None) -> DataFrame:

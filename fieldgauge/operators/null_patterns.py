@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary, local_rows
 from fieldgauge.functions.masks import NullMask
-from fieldgauge.operators.fill import fill_counts
+from fieldgauge.parallelism import spread
 from fieldgauge.workspace import materialize
 
 # Frequent sets grow by this many columns per step; a mask has up to 2**8 subsets in one step.
@@ -86,17 +86,21 @@ def frequent_null_sets(
     already too rare are dropped, since no superset can be more frequent. Rarely null columns go
     first, where they prune the most.
     """
-    counts = fill_counts(table, columns).collect()
+    everything = NullMask(columns)
+    masks = materialize(_mask_counts(table, everything), "null_masks")
+    measures = {"total_num": "sum(count)", "empty_num": "sum(bit_get(word, {0}) * count)"}
+    counts = everything.per_column(masks, F.array(*everything.words), measures).collect()
     total = counts[0].total_num if counts else 0
     min_count = max(1, math.ceil(total * min_share))
-    nulls = sorted((total - row.unempty_num, row.column_name) for row in counts)
+    nulls = sorted((row.empty_num, row.column_name) for row in counts)
     candidates = [name for count, name in nulls if min_count <= count <= total * max_null_share]
     if not candidates:
         return local_rows(table.sparkSession, [], "column_set string, set_size int, count bigint")
 
     mask = NullMask(candidates, COLUMNS_PER_STEP)
     is_frequent = F.col("count") >= min_count
-    sets = _mask_counts(table, mask)
+    rows = everything.decode(spread(masks), candidates, "count AS _rows")
+    sets = rows.groupBy(*mask.encode()).agg(F.sum("_rows").alias("count"))
     for step, word in enumerate(mask.words[:-1], start=1):
         grown = materialize(_with_subsets_of(sets, word, mask), "null_sets")
         grown = grown.withColumn("chosen", F.struct(*mask.words[:step]))

@@ -52,6 +52,19 @@ def test_column_metadata(metastore):
     ]
 
 
+def test_tables_of_the_very_same_name_are_merged(spark):
+    twins = metastore_of(
+        spark,
+        dbs=[(1, "d"), (2, "d")],
+        tbls=[(1, 1, 1, "t"), (2, 2, 2, "t")],
+        table_params=[(1, "comment", "b"), (2, "comment", "a")],
+        sds=[(1, 1), (2, 2)],
+        columns_v2=[(1, "id", "x", "int", 0), (2, "id", "y", "int", 1)],
+    )
+    assert rows_of(metadata.column_metadata(twins)) == [("d", "t", "a", "id", "x", 0, 2)]
+    assert rows_of(metadata.ranked_metadata(twins)) == [("d", "t", "a", "id", "y")]
+
+
 def test_folding_merges_what_differs_in_case(metastore):
     merged = metadata.column_metadata(metastore, "shop", F.upper).where("table_name = 'MASS'")
     assert rows_of(merged) == [("shop", "MASS", "bulk", "ID", "a", 0, 3)]
