@@ -155,13 +155,14 @@ def suspect_types(columns: DataFrame, held_out: Column) -> DataFrame:
 
     Returns cd_id, column_name, held_out, declared_type (lower case, without its parameters),
     predicted_type and suspect. The model is naive Bayes on the clues that naming conventions
-    leave: the whole name, how it ends, and how its comment ends.
+    leave: the whole name and the whole comment, and how each of them ends.
     """
     name, comment = F.lower("column_name"), F.nullif(F.trim(F.lower("comment")), F.lit(""))
     clues = [
         name,
         F.substring_index(name, "_", -1),
         F.right(name, F.lit(3)),
+        comment,
         F.right(comment, F.lit(2)),
     ]
     declared = F.substring_index(F.substring_index(F.lower("type_name"), "(", 1), "<", 1)

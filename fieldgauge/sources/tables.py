@@ -83,13 +83,7 @@ class ManagedTable:
         self.spark.catalog.createTable(self.identifier, source=self.file_format, schema=struct)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create the table from a query, replacing any earlier one, and return its rows.
-
-        A partitioned write is rebalanced first: each partition gets few files, and a hot one
-        is split over many tasks.
-        """
-        if partition_by:
-            rows = rows.hint("rebalance", *map(quote, partition_by))
+        """Create the table from a query, replacing any earlier one, and return its rows."""
         self._prepare_place()
         rows.write.saveAsTable(
             self.identifier, self.file_format, "overwrite", list(partition_by) or None

@@ -64,6 +64,13 @@ def test_fill_report(deliver):
     assert deliver(job, schema, [(None, None, "d")])[0] == (None, "a", 2, 1, 0.5)
 
 
+def test_fill_report_of_a_wide_stream(deliver):
+    schema = ", ".join(["system string", *[f"c{n} int" for n in range(120)]])
+    row = ("web", *[n % 2 or None for n in range(120)])
+    report = deliver(partial(aggregates.RunningFillReport, group="system"), schema, [row], [row])
+    assert report == sorted(("web", f"c{n}", 2, 2 * (n % 2), n % 2) for n in range(120))
+
+
 def test_hourly_scores(deliver):
     # The session's time zone skips this hour.
     hour = datetime(2025, 3, 9, 2)
