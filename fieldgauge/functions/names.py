@@ -20,6 +20,14 @@ def top_level(name: str) -> Column:
     return F.col(quote(name))
 
 
+def unused_name(table: DataFrame, stem: str) -> str:
+    """Return a column name that the table does not have, in any case."""
+    taken = {name.lower() for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """Return a list or map as one constant; ``F.lit`` would call the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

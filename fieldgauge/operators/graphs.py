@@ -1,6 +1,7 @@
 """Following links between catalog objects to any depth, in a logarithmic number of steps.
 
 Every step is written to the shared folder, so plans stay short and no step is ever recomputed.
+Only the result stays there.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary
-from fieldgauge.workspace import materialize_counting
+from fieldgauge.workspace import Scratch
 
 
 def nearest_marked(nodes: DataFrame) -> DataFrame:
@@ -27,18 +28,19 @@ def nearest_marked(nodes: DataFrame) -> DataFrame:
         marked.alias("arrived"),
     )
     arrived_before = 0
-    while True:
-        pointers, arrived = materialize_counting(pointers, "pointers", F.col("arrived"))
-        if arrived == arrived_before:
-            return pointers.where("arrived").drop("arrived")
-        arrived_before = arrived
-        ahead = pointers.toDF("target", "next_target", "next_hops", "next_arrived")
-        advanced = (
-            pointers.where("NOT arrived")
-            .join(ahead, "target")
-            .selectExpr("node", "next_target", "hops + next_hops", "next_arrived")
-        )
-        pointers = pointers.where("arrived").union(advanced)
+    with Scratch(nodes.sparkSession, "pointers") as scratch:
+        while True:
+            pointers, arrived = scratch.store_counting(pointers, F.col("arrived"))
+            if arrived == arrived_before:
+                return scratch.keep(pointers.where("arrived").drop("arrived"))
+            arrived_before = arrived
+            ahead = pointers.toDF("target", "next_target", "next_hops", "next_arrived")
+            advanced = (
+                pointers.where("NOT arrived")
+                .join(ahead, "target")
+                .selectExpr("node", "next_target", "hops + next_hops", "next_arrived")
+            )
+            pointers = pointers.where("arrived").union(advanced)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -50,11 +52,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     rather than collected, so a giant component is no hazard.
     """
     edges = _ordered(links.toDF("one", "other")).withColumn("moved", F.lit(True))
-    while True:
-        edges, moved = materialize_counting(edges, "edges", F.col("moved"))
-        if not moved:
-            return edges.selectExpr("high AS node", "low AS component")
-        edges = _moved_to_parents(edges)
+    with Scratch(links.sparkSession, "components") as scratch:
+        while True:
+            edges, moved = scratch.store_counting(edges, F.col("moved"))
+            if not moved:
+                return scratch.keep(edges.selectExpr("high AS node", "low AS component"))
+            edges = _moved_to_parents(edges)
 
 
 def _ordered(ends: DataFrame, *kept: str) -> DataFrame:

@@ -8,26 +8,27 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Return the Hadoop file system of a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """Return the path with its scheme, without relative parts or a trailing slash."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether the path exists, or, if it is a glob, matches anything."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) or bool(system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     # The paths are joined inside the JVM: fetched one by one, a long listing would take seconds.
@@ -39,7 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
@@ -52,8 +53,8 @@ def history_path(spark: SparkSession, folder: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")

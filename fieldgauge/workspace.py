@@ -1,8 +1,9 @@
 """Scratch space in the folder that the whole cluster shares.
 
 Intermediate results are written there, never kept on executors, so a lost executor costs only
-its running tasks. Nothing in the folder is removed: results may still be read lazily after a job
-returns, so expiry is left to the folder's retention policy.
+its running tasks. What only leads up to a result goes into a :class:`Scratch` and is removed with
+it. Results may still be read lazily after a job returns, so their expiry is left to the folder's
+retention policy.
 """
 
 from __future__ import annotations
@@ -10,15 +11,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.session import temporary_settings
 from fieldgauge.sources import filesystem
 from fieldgauge.sources.tables import create_database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder; only a local session may do without one."""
@@ -26,11 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return filesystem.absolute(spark, configured)
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldgauge-"))
-    return context.getCheckpointDir()
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="fieldgauge-")
 
 
 def unique_name(label: str) -> str:
@@ -55,10 +65,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this gives the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
@@ -66,3 +73,44 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
     seen = Observation()
     copy = materialize(rows.observe(seen, F.count_if(condition).alias("rows")), label)
     return copy, seen.get["rows"]
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps; they go when its ``with`` block ends.
+
+    Each step's shuffle files are released as soon as its table is written, so the job needs the
+    disk space of its largest step rather than that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._label = label
+        self._folder = new_folder(spark, f"{label}_steps")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, location = filesystem.locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that lasts as long as the block."""
+        with temporary_settings(self._spark, _RELEASE_SHUFFLES):
+            return _stored(rows, f"{self._folder}/{unique_name('step')}")
+
+    def store_counting(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, also counting in the same pass the rows that meet a condition."""
+        seen = Observation()
+        copy = self.store(rows.observe(seen, F.count_if(condition).alias("rows")))
+        return copy, seen.get["rows"]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that outlasts the block."""
+        with temporary_settings(self._spark, _RELEASE_SHUFFLES):
+            return materialize(rows, self._label)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
