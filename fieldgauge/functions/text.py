@@ -26,6 +26,16 @@ def split_words(text: Column, delimiter: str = ",") -> Column:
     )
 
 
+def upper_case(text: Column | str) -> Column:
+    """Return full Unicode upper case. Unlike plain ``upper``, it ignores the JVM's locale."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower_case(text: Column | str) -> Column:
+    """Return full Unicode lower case. Unlike plain ``lower``, it ignores the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def has_text(value: Column) -> Column:
     """Tell whether a value holds any character other than the ASCII space; never null."""
     return F.coalesce(F.trim(value) != "", F.lit(False))

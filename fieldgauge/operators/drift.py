@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampNTZType
 
 from fieldgauge.frames import labelled, local_rows, union_all
+from fieldgauge.functions.text import lower_case
 from fieldgauge.operators.fill import fill_counts
 from fieldgauge.operators.metadata import COLUMN_KEY, catalogued_tables, with_columns
 from fieldgauge.sources.metastore import Metastore
@@ -47,13 +48,13 @@ def schema_drift(metastore: Metastore, tables: Tables) -> DataFrame:
     wanted = local_rows(spark, tables, "database_name string, table_name string")
     entries = (
         catalogued_tables(metastore, sorted({database for database, _ in tables}), scratch=())
-        .withColumn("table_name", F.lower("table_name"))
+        .withColumn("table_name", lower_case("table_name"))
         .join(wanted, _TABLE_KEY, "left_semi")
     )
     catalogued = (
         with_columns(metastore, entries)
-        .groupBy(*_TABLE_KEY, F.lower("column_name").alias("column_name"))
-        .agg(F.min(F.lower("type_name")).alias("catalog_type"), F.count("*").alias("entry_num"))
+        .groupBy(*_TABLE_KEY, lower_case("column_name").alias("column_name"))
+        .agg(F.min(lower_case("type_name")).alias("catalog_type"), F.count("*").alias("entry_num"))
     )
     fields = [
         (*key, field.name.lower(), catalog_type_text(field.dataType))
@@ -92,7 +93,7 @@ def rename_candidates(metastore: Metastore, tables: Tables) -> DataFrame:
     dropped = drift.where(F.col("status") == "catalog_only")
     return (
         dropped.select(*_TABLE_KEY, F.col("column_name").alias("catalog_column"))
-        .join(union_all(counts).withColumn("data_column", F.lower("column_name")), _TABLE_KEY)
+        .join(union_all(counts).withColumn("data_column", lower_case("column_name")), _TABLE_KEY)
         .select(
             *_TABLE_KEY,
             "catalog_column",

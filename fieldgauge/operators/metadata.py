@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.text import is_one_of
+from fieldgauge.functions.text import is_one_of, lower_case
 from fieldgauge.sources.metastore import Metastore
 
 # SQL patterns of the scratch tables that reports leave out. Case matters and '_' is any one
@@ -106,9 +106,9 @@ def column_metadata(
 ) -> DataFrame:
     """Return one row per catalogued column, with its comments and its position ``field_sort``.
 
-    ``fold`` (``F.lower`` or ``F.upper``) merges tables and columns that differ only in case: the
-    smallest comments and position win, and ``merged_num`` counts the entries behind the row. With
-    ``any_parameter``, a table without a comment is described by its smallest parameter value.
+    ``fold`` (``lower_case`` or ``upper_case``) merges tables and columns that differ only in case:
+    the smallest comments and position win, and ``merged_num`` counts the entries behind the row.
+    With ``any_parameter``, a table without a comment is described by its smallest parameter value.
     """
     values = ["own_comment", "least_value", "comment", "integer_idx"]
 
@@ -154,7 +154,7 @@ def column_names(
 ) -> DataFrame:
     """Return the distinct lower-cased table and column names that the metadata would hold."""
     tables = catalogued_tables(metastore, databases, scratch)
-    return _one_entry_per_column(metastore, tables, F.lower, [], lambda names: names.distinct())
+    return _one_entry_per_column(metastore, tables, lower_case, [], lambda names: names.distinct())
 
 
 def table_widths(metastore: Metastore, databases: str | Sequence[str] | None = None) -> DataFrame:
@@ -168,6 +168,12 @@ def table_keys(metadata: DataFrame) -> list[tuple[str, str]]:
     return sorted(map(tuple, metadata.select("database_name", "table_name").distinct().collect()))
 
 
+def columns_by_table(metadata: DataFrame) -> dict[tuple[str, str], list[str]]:
+    """Fetch the column names of each (database, table), so that its scan reads no others."""
+    tables = metadata.groupBy("database_name", "table_name").agg(F.collect_list("column_name"))
+    return {(database, table): names for database, table, names in sorted(tables.collect())}
+
+
 def table_names(metastore: Metastore, database: str) -> list[str]:
     """Return the sorted names of the tables that reports would profile in one database."""
     return [table for _, table in table_keys(column_names(metastore, database))]

@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 from fieldgauge.frames import evaluated_once
 from fieldgauge.functions.json_objects import find_member, member_int, member_string, with_members
 from fieldgauge.functions.names import quote
-from fieldgauge.functions.text import is_whole_number, strict_timestamp
+from fieldgauge.functions.text import is_whole_number, strict_timestamp, upper_case
 from fieldgauge.operators.delimited import LineFormat
-from fieldgauge.parallelism import spread
 
 # 'name age', then any further fields. The name may be empty.
 PEOPLE_LINES = LineFormat(StructType().add("name", "string").add("age", "integer"))
@@ -52,7 +51,7 @@ def parse_json_people(lines: DataFrame) -> DataFrame:
         strict_timestamp(member_string(members["timestamp"])).alias("updated_at"),
     )
     return (
-        with_members(spread(lines), "members", F.col("line"))
+        with_members(lines, "members", F.col("line"))
         .withColumn("record", record)
         .withColumn("record", evaluated_once(F.col("record")))
         .select(*map(quote, lines.columns), "record.*")
@@ -76,7 +75,7 @@ def score_summary(people: DataFrame, scores: DataFrame) -> DataFrame:
     Rows of one ``score_id`` are copies and count once. Each side is reduced to one row per name
     before the join, so a common name neither multiplies counts nor skews the join.
     """
-    name_upper = F.coalesce(F.upper("name"), F.lit("")).alias("name_upper")
+    name_upper = F.coalesce(upper_case("name"), F.lit("")).alias("name_upper")
     persons = people.groupBy(name_upper).agg(F.count("*").alias("person_num"))
     results = (
         scores.where(F.col("score").isNotNull() & ~F.isnan("score"))

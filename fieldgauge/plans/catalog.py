@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldgauge.frames import labelled, union_all
+from fieldgauge.functions.text import upper_case
 from fieldgauge.jobs.catalog import publish_data_dictionary
 from fieldgauge.operators import catalog_audit, drift, metadata, similarity
 from fieldgauge.operators.fill import row_count
@@ -36,7 +36,7 @@ def metadata_ordinal(spark: SparkSession, folder: str, database: str | None = No
 
 def metadata_upper(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Column metadata under upper-case names, merging what differs only in case."""
-    return metadata.column_metadata(Metastore.from_folder(spark, folder), database, F.upper)
+    return metadata.column_metadata(Metastore.from_folder(spark, folder), database, upper_case)
 
 
 def catalog_table_names(spark: SparkSession, folder: str) -> DataFrame:
