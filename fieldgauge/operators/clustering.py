@@ -1,8 +1,8 @@
 """Clustering the groups of a table, such as branches, by which columns they leave empty.
 
 Spark reduces the table to one vector of fill rates per group and runs k-means over all vectors.
-A single k-means run can settle in a poor grouping, and restarts across a cluster are costly, so
-the restarts are tried on a sample of fixed size and only the best start is handed to Spark.
+A single k-means run can settle in a poor grouping, so many runs advance side by side in the same
+passes, each from a k-means++ start of its own. After a few steps only the best goes on.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.names import constant, for_each_column, top_level
 from fieldgauge.workspace import materialize
 
-START_SAMPLE_SIZE = 2_000
 RESTARTS = 40
+TRIAL_STEPS = 4
+MAX_STEPS = 1_000
 
 # The clusters are final when no centre moves farther than this.
 TOLERANCE = 1e-4
@@ -33,38 +34,37 @@ def cluster_by_fill(
     """
     key = top_level(group)
     rates = for_each_column("count({0}) / count(*)", columns).alias("vector")
-    groups = table.where(key.isNotNull()).groupBy(key).agg(F.count("*").alias("total_num"), rates)
-    groups = materialize(groups, "fill_vectors")
-    points, weights = _start_sample(groups, seed)
-    if not len(points):
-        return groups.drop("vector").withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-
-    centres = _best_start(points, weights, min(clusters, len(points)), np.random.default_rng(seed))
-    mean = F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(len(columns)))})")
-    while True:
-        assigned = _assign(groups, centres)
-        found = assigned.groupBy("cluster").agg(mean.alias("mean"), F.min(key).alias("first"))
-        found = sorted(found.collect(), key=lambda cluster: cluster.first)
-        means = centres.copy()
-        means[[cluster.cluster for cluster in found]] = [cluster.mean for cluster in found]
-        empty = set(range(len(centres))) - {cluster.cluster for cluster in found}
-        if empty:
-            means[min(empty)] = assigned.agg(F.max_by("vector", "distance")).first()[0]
-        elif np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            break
-        centres = means
-
-    order = F.lit([cluster.cluster for cluster in found])
-    return assigned.select(
-        key,
-        "total_num",
+    groups = table.where(key.isNotNull()).groupBy(key.alias("key"))
+    groups = materialize(groups.agg(F.count("*").alias("total_num"), rates), "fill_vectors")
+    identity = [F.col("key").alias(group), "total_num"]
+    runs = _starts(groups, clusters, len(columns), seed)
+    if not runs.size:
+        return groups.select(*identity, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    for step in range(1, MAX_STEPS + 1):
+        means, costs, found = _step(groups, runs)
+        if step == TRIAL_STEPS:
+            means = means[[costs.argmin()]]
+        elif step > TRIAL_STEPS:
+            if empty := set(range(runs.shape[1])) - {cluster.cluster for cluster in found}:
+                farthest = _assign(groups, runs).agg(F.max_by("vector", "distance"))
+                means[0, min(empty)] = farthest.first()[0]
+            elif np.linalg.norm(means - runs, axis=2).max() <= TOLERANCE:
+                break
+        runs = means
+    else:
+        raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")
+
+    order = F.lit([cluster.cluster for cluster in sorted(found, key=lambda each: each.first)])
+    return _assign(groups, runs).select(
+        *identity,
         (F.array_position(order, F.col("cluster")) - 1).cast("int").alias("cluster_no"),
-        _distance(F.get(_matrix(means), "cluster")).alias("distance"),
+        _distance(F.get(_centres(means)[0], "cluster")).alias("distance"),
     )
 
 
-def _matrix(centres: np.ndarray) -> Column:
-    return constant(centres.tolist(), "array<array<double>>")
+def _centres(runs: np.ndarray) -> Column:
+    return constant(runs.tolist(), "array<array<array<double>>>")
 
 
 def _distance(centre: Column) -> Column:
@@ -72,44 +72,42 @@ def _distance(centre: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _assign(groups: DataFrame, centres: np.ndarray) -> DataFrame:
+def _assign(groups: DataFrame, runs: np.ndarray) -> DataFrame:
+    """Give every group its nearest ``cluster`` and the ``distance`` to it, in each ``run``."""
     return (
-        groups.withColumn("distances", F.transform(_matrix(centres), _distance))
+        groups.select("*", F.posexplode(_centres(runs)).alias("run", "centres"))
+        .withColumn("distances", F.transform("centres", _distance))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("cluster", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
     )
 
 
-def _start_sample(groups: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw a priority sample of the distinct vectors, weighted to stand for all groups."""
-    chance = (F.pmod(F.xxhash64("vector", F.lit(seed)), 2**30) + 1) / 2**30
-    vectors = groups.groupBy("vector").count().withColumn("priority", F.col("count") / chance)
-    drawn = vectors.orderBy(F.desc("priority"), "vector").take(START_SAMPLE_SIZE + 1)
-    floor = drawn.pop().priority if len(drawn) > START_SAMPLE_SIZE else 0.0
-    weights = [max(row["count"], floor) for row in drawn]
-    return np.array([row.vector for row in drawn]), np.array(weights, dtype=float)
-
-
-def _best_start(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Run k-means from several k-means++ starts on the sample and return the best centres."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        chosen, pull = [], weights
-        for _ in range(clusters):
-            chosen.append(random.choice(len(points), p=pull / pull.sum()))
-            pull = weights * squared_distances(points[chosen]).min(axis=1)
-        centres, previous = points[chosen], None
-        while previous is None or np.abs(centres - previous).max() > TOLERANCE**2:
-            previous, nearest = centres.copy(), squared_distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                inside = nearest == cluster
-                centres[cluster] = np.average(points[inside], axis=0, weights=weights[inside])
-        return centres
-
-    runs = (one_run() for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+def _starts(groups: DataFrame, clusters: int, width: int, seed: int) -> np.ndarray:
+    """Draw each run's centres in turn, a vector's chance being its squared distance to the others.
+
+    The draw is a race of exponential waiting times, so it is one aggregate for all runs.
+    """
+    runs = np.empty((RESTARTS, 0, width))
+    for number in range(clusters):
+        luck = (F.pmod(F.xxhash64("key", "run", F.lit(number), F.lit(seed)), 2**40) + 1) / 2**40
+        wait = -F.log(luck) / F.coalesce("distance", F.lit(1.0)) ** 2
+        new = _assign(groups, runs).where("distance IS DISTINCT FROM 0")
+        drawn = sorted(new.groupBy("run").agg(F.min_by("vector", wait)).collect())
+        if not drawn:
+            break
+        runs = np.concatenate([runs, [[vector] for _, vector in drawn]], axis=1)
+    return runs
+
+
+def _step(groups: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[Row]]:
+    """Return the means of all runs' clusters, each run's cost, and the clusters with members."""
+    mean = F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(runs.shape[2]))})")
+    cost = F.sum(F.col("distance") ** 2)
+    clusters = _assign(groups, runs).groupBy("run", "cluster")
+    found = clusters.agg(mean.alias("mean"), cost.alias("cost"), F.min("key").alias("first"))
+    found = found.collect()
+    means, costs = runs.copy(), np.zeros(len(runs))
+    for cluster in found:
+        means[cluster.run, cluster.cluster] = cluster.mean
+        costs[cluster.run] += cluster.cost
+    return means, costs, found

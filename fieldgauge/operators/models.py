@@ -1,8 +1,8 @@
 """Models that explain gaps, fill them, and question the catalog.
 
-Each follows one plan. A single scan reduces the training rows to weighted cells of equal features;
-MLlib fits on the cells, so its iterations never touch the table; and the model, whose size is
-bounded, scores the rows where they lie. Rows for which ``held_out`` is true are scored, but reach
+Each follows one plan. A single scan reduces the training rows to weighted cells of equal features.
+What is learnt about each level of a category stays in a table, however many levels there are, and
+rows are scored by joining them to it. Rows for which ``held_out`` is true are scored, but reach
 neither the cells nor the model, so they give an honest measure of it.
 """
 
@@ -10,24 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.measures import finite
-from fieldgauge.functions.names import constant, name_array, top_level
-from fieldgauge.parallelism import spread
-from fieldgauge.workspace import materialize
+from fieldgauge.functions.names import top_level
+from fieldgauge.functions.text import lower_case
+from fieldgauge.workspace import Scratch, materialize
 
-# A regression needs memory quadratic in its levels. Rarer levels share the average effect.
-MAX_LEVELS = 2_000
+# A level's effect is shrunk as if it had this many further rows of no effect.
+PRIOR_ROWS = 3
 
-HASHED_CLUES = 2**15
-
-# Only the most used types are ever predicted; a catalog has a few dozen real ones.
-MAX_TYPES = 100
+# No row is ever held to be certainly missing, or certainly filled.
+LEAST_PROBABILITY = 0.001
 
 
 def band(value: Column, width: float) -> Column:
@@ -35,80 +31,25 @@ def band(value: Column, width: float) -> Column:
     return F.floor(value / width)
 
 
-def _level(category: int, value: Column) -> Column:
-    """Name the level that a row has in a category; null is a level too."""
-    return F.concat_ws("=", F.lit(str(category)), value.cast("string"))
-
-
-def _levels(categories: Sequence[Column]) -> Column:
-    return F.array(*[_level(category, value) for category, value in enumerate(categories)])
-
-
-def _cells(
-    rows: DataFrame, categories: Sequence[Column], keys: Sequence[Column], *aggregates: Column
-) -> DataFrame:
-    """Group rows by their categories and further keys into ``levels``, ``count`` and the rest."""
-    names = [f"category_{index}" for index in range(len(categories))]
-    groups = rows.groupBy(*[value.alias(name) for value, name in zip(categories, names)], *keys)
-    cells = groups.agg(F.count("*").alias("count"), *aggregates)
-    cells = cells.withColumn("levels", _levels([F.col(name) for name in names])).drop(*names)
-    return materialize(cells, "cells")
-
-
-def _fit_linear(
-    cells: DataFrame,
-    family: str,
-    shrinkage: float,
-    categories: Sequence[Column],
-    numbers: Mapping[str, Column],
-) -> Column:
-    """Regress the cells' ``label`` on their levels and numbers; return the linear predictor.
-
-    The predictor is an ordinary expression over a row, so scoring stays in generated code.
-    """
-    encoder = CountVectorizer(inputCol="levels", outputCol="flags", vocabSize=MAX_LEVELS).fit(cells)
-    assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    training = assembler.transform(encoder.transform(cells)).select("features", "label", "count")
-    learner = GeneralizedLinearRegression(
-        family=family, weightCol="count", regParam=max(shrinkage, 1e-6), tol=1e-2
-    )
-    try:
-        model = learner.fit(training.persist())
-    finally:
-        training.unpersist()
-
-    weights = model.coefficients.toArray().tolist()
-    terms = [value * weight for value, weight in zip(numbers.values(), weights)]
-    effects = [{} for _ in categories]
-    for level, weight in zip(encoder.vocabulary, weights[len(numbers) :]):
-        effects[int(level.partition("=")[0])][level] = weight
-    for category, value in enumerate(categories):
-        known = constant(effects[category], "map<string, double>")
-        terms.append(F.coalesce(F.try_element_at(known, _level(category, value)), F.lit(0.0)))
-    return sum(terms, F.lit(model.intercept))
-
-
 def missing_probability(
     table: DataFrame, column: str, categories: Sequence[Column], held_out: Column
 ) -> DataFrame:
     """Add held_out, is_missing and the ``probability`` that ``column`` is null in such a row.
 
-    The model is a logistic regression on the categories' levels, with rare levels shrunk towards
-    the average. If its probabilities spread far from the overall share, the gaps are systematic.
+    The model adds up an effect for each of the row's levels, with rare levels shrunk towards the
+    average. If its probabilities spread far from the overall share, the gaps are systematic.
     """
     is_missing = top_level(column).isNull()
-    cells = _cells(table.where(~held_out), categories, [], F.count_if(is_missing).alias("missing"))
-    total, missing = cells.agg(F.sum("count"), F.sum("missing")).first()
-    if not total or missing in (0, total):
-        probability = F.lit(missing / total if total else 0.5)
-    else:
-        # A trace of the overall share keeps the odds finite for a level that is always missing.
-        label = 0.99 * F.col("missing") / F.col("count") + 0.01 * missing / total
-        cells = cells.withColumn("label", label)
-        probability = 1 / (1 + F.exp(-_fit_linear(cells, "binomial", 10 / total, categories, {})))
-    return table.withColumns(
-        {"held_out": held_out, "is_missing": is_missing, "probability": probability}
-    )
+    table = table.withColumns({"held_out": held_out, "is_missing": is_missing})
+    cells = _cells(table.where("NOT held_out"), categories, [is_missing.cast("int").alias("label")])
+    with Scratch(table.sparkSession, "effects") as scratch:
+        cells = scratch.store(cells)
+        total, missing = cells.selectExpr("sum(count)", "sum(count * label)").first()
+        if not total or missing in (0, total):
+            return table.withColumn("probability", F.lit(missing / total if total else 0.5))
+        scored = _regress(cells, table, categories, {}, "probability")
+    clipped = _clip(F.col("probability"), LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
+    return scored.withColumn("probability", clipped)
 
 
 def impute(
@@ -125,14 +66,14 @@ def impute(
     power of each of the ``amounts``. Predictions stay within the range seen in training.
     """
     target = F.asinh(finite(top_level(column)))
-    numbers = {
-        f"amount_{index}": F.coalesce(F.asinh(finite(value)), F.lit(0.0))
-        for index, value in enumerate(amounts)
-    }
-    # An unknown, zero or negative amount is usually a stand-in, and must not bend the power.
-    categories = [*categories, *[F.signum(finite(value)).cast("int") for value in amounts]]
+    numbers = {}
+    for index, amount in enumerate(map(finite, amounts)):
+        # An unknown, zero or negative amount is usually a stand-in, and must not bend the power.
+        numbers[f"amount_{index}"] = F.when(amount > 0, F.asinh(amount)).otherwise(0.0)
+        numbers[f"known_{index}"] = F.when(amount > 0, 1.0).otherwise(0.0)
+    table = table.withColumn("held_out", held_out)
     cells = _cells(
-        table.where(~held_out & target.isNotNull()),
+        table.where(~F.col("held_out") & target.isNotNull()),
         categories,
         [band(value, 1).alias(f"{name}_band") for name, value in numbers.items()],
         F.min(target).alias("low"),
@@ -140,13 +81,14 @@ def impute(
         F.avg(target).alias("label"),
         *[F.avg(value).alias(name) for name, value in numbers.items()],
     )
-    total, low, high = cells.agg(F.sum("count"), F.min("low"), F.max("high")).first()
-    if not total or low == high:
-        estimate = F.lit(low or 0.0)
-    else:
-        estimate = _fit_linear(cells, "gaussian", 1 / total, categories, numbers)
-        estimate = F.least(F.greatest(estimate, F.lit(low)), F.lit(high))
-    scored = table.withColumns({"held_out": held_out, "predicted": F.sinh(estimate)})
+    with Scratch(table.sparkSession, "effects") as scratch:
+        cells = scratch.store(cells)
+        low, high = cells.agg(F.min("low"), F.max("high")).first()
+        if low == high:
+            scored = table.withColumn("predicted", F.sinh(F.lit(low or 0.0)))
+        else:
+            scored = _regress(cells, table, categories, numbers, "predicted")
+            scored = scored.withColumn("predicted", F.sinh(_clip(F.col("predicted"), low, high)))
     return scored.withColumn("filled", F.coalesce(top_level(column).cast("double"), "predicted"))
 
 
@@ -154,35 +96,108 @@ def suspect_types(columns: DataFrame, held_out: Column) -> DataFrame:
     """Predict each catalogued column's type from its name and comment, and flag other types.
 
     Returns cd_id, column_name, held_out, declared_type (lower case, without its parameters),
-    predicted_type and suspect. The model is naive Bayes on the clues that naming conventions
-    leave: the whole name and the whole comment, and how each of them ends.
+    predicted_type and suspect. Naming conventions leave clues: the whole name and comment, and how
+    each ends. The training rows that share a clue vote, and the clue with the clearest vote
+    decides. A column without a known clue gets the most common type.
     """
-    name, comment = F.lower("column_name"), F.nullif(F.trim(F.lower("comment")), F.lit(""))
+    name = lower_case("column_name")
+    comment = F.nullif(F.trim(lower_case("comment")), F.lit(""))
+    declared = F.substring_index(F.substring_index(lower_case("type_name"), "(", 1), "<", 1)
+    rows = columns.where(F.col("type_name").isNotNull()).withColumns(
+        {"held_out": held_out, "declared_type": declared, "name": name, "comment": comment}
+    )
     clues = [
-        name,
-        F.substring_index(name, "_", -1),
-        F.right(name, F.lit(3)),
-        comment,
-        F.right(comment, F.lit(2)),
+        F.col("name"),
+        F.substring_index("name", "_", -1),
+        F.right("name", F.lit(3)),
+        F.col("comment"),
+        F.right("comment", F.lit(2)),
     ]
-    declared = F.substring_index(F.substring_index(F.lower("type_name"), "(", 1), "<", 1)
-    rows = spread(columns, "cd_id", "column_name").where(F.col("type_name").isNotNull())
-    rows = rows.withColumns({"held_out": held_out, "declared_type": declared})
-    cells = _cells(rows.where("NOT held_out"), clues, [F.col("declared_type")])
-    ranked = cells.groupBy("declared_type").agg(F.sum("count").alias("uses"))
-    types = [row[0] for row in ranked.orderBy(F.desc("uses"), "declared_type").take(MAX_TYPES)]
-    if len(types) < 2:
-        scored = rows.withColumn("prediction", F.lit(0))
-    else:
-        encoder = HashingTF(inputCol="levels", outputCol="features", numFeatures=HASHED_CLUES)
-        label = F.array_position(name_array(types), F.col("declared_type")) - 1
-        training = encoder.transform(cells.withColumn("label", label).where("label >= 0"))
-        learner = NaiveBayes(
-            weightCol="count", smoothing=0.1, rawPredictionCol="", probabilityCol=""
-        )
-        encoded = encoder.transform(rows.withColumn("levels", _levels(clues)))
-        scored = learner.fit(training).transform(encoded)
-    predicted = F.get(name_array(types), F.col("prediction").cast("int")).alias("predicted_type")
-    return scored.select("cd_id", "column_name", "held_out", "declared_type", predicted).withColumn(
+    levels = F.array(*_levels(clues), F.lit("any"))
+    ballots = rows.where("NOT held_out").select("declared_type", F.explode(levels).alias("level"))
+    winner = F.max(F.struct("count", "declared_type"))
+    vote = F.struct((winner["count"] / (F.sum("count") + 1)).alias("share"), winner.declared_type)
+    tallies = ballots.groupBy("level", "declared_type").count().groupBy("level")
+    votes = tallies.agg(vote.cast("struct<share:double, type:string>").alias("vote"))
+    votes = materialize(votes, "votes")
+    rows, found = _look_up(rows, _levels(clues), votes)
+    most_common = votes.where("level = 'any'").select("vote").scalar()
+    predicted = F.coalesce(F.greatest(*found), most_common).type.alias("predicted_type")
+    return rows.select("cd_id", "column_name", "held_out", "declared_type", predicted).withColumn(
         "suspect", ~F.col("declared_type").eqNullSafe(F.col("predicted_type"))
     )
+
+
+def _levels(categories: Sequence[Column]) -> list[Column]:
+    """Name the level that a row has in each category; null is a level too."""
+    numbered = enumerate(categories)
+    return [F.concat_ws("=", F.lit(str(at)), value.cast("string")) for at, value in numbered]
+
+
+def _cells(
+    rows: DataFrame, categories: Sequence[Column], keys: Sequence[Column], *aggregates: Column
+) -> DataFrame:
+    """Group rows by their categories and further keys into ``levels``, ``count`` and the rest."""
+    names = [f"category_{index}" for index in range(len(categories))]
+    groups = rows.groupBy(*[value.alias(name) for value, name in zip(categories, names)], *keys)
+    cells = groups.agg(F.count("*").alias("count"), *aggregates)
+    return cells.withColumn("levels", F.array(_levels([*map(F.col, names)]))).drop(*names)
+
+
+def _look_up(
+    rows: DataFrame, levels: Sequence[Column], learnt: DataFrame
+) -> tuple[DataFrame, list[str]]:
+    """Add, for each of a row's levels, its value in a table of (level, value); name the columns."""
+    names = [f"_learnt_{index}" for index in range(len(levels))]
+    for level, name in zip(levels, names):
+        rows = rows.join(learnt.toDF("_level", name), level == F.col("_level"), "left")
+        rows = rows.drop("_level")
+    return rows, names
+
+
+def _regress(
+    cells: DataFrame,
+    table: DataFrame,
+    categories: Sequence[Column],
+    numbers: Mapping[str, Column],
+    result: str,
+) -> DataFrame:
+    """Learn the cells' ``label`` from their numbers and levels, and add the estimate to ``table``.
+
+    Each category becomes one number: the mean of what the numbers leave unexplained in the row's
+    level. A regression then weighs these few numbers. It sees each level's mean without the row
+    itself, so that a category of many tiny levels earns no weight by knowing rows by heart.
+    """
+    plain = ["1", *numbers]
+    explained = _weighted_sum(_least_squares(cells, plain), map(F.expr, plain))
+    cells = cells.withColumn("rest", F.col("label") - explained)
+    by_level = cells.withColumn("level", F.explode("levels")).groupBy("level")
+    sums = by_level.agg(F.expr("struct(sum(count * rest) AS rest, sum(count) AS n) AS sums"))
+    sums = materialize(sums, "effects")
+
+    cells, names = _look_up(cells, [F.col("levels")[at] for at in range(len(categories))], sums)
+    others = [f"({name}.rest - rest) / ({name}.n - 1 + {PRIOR_ROWS})" for name in names]
+    weights = _least_squares(cells, [*plain, *others])
+
+    table, names = _look_up(table, _levels(categories), sums)
+    effects = [F.expr(f"coalesce({name}.rest / ({name}.n + {PRIOR_ROWS}), 0)") for name in names]
+    estimate = _weighted_sum(weights, [F.lit(1), *numbers.values(), *effects])
+    return table.withColumn(result, estimate).drop(*names)
+
+
+def _least_squares(cells: DataFrame, terms: Sequence[str]) -> list[float]:
+    """Fit ``label`` to SQL terms, with a light ridge on all but the first, which is constant."""
+    sums = [f"sum(double(count) * ({a}) * ({b}))" for a in terms for b in (*terms, "label")]
+    *products, square = cells.selectExpr(*sums, "sum(count * label * label) / sum(count)").first()
+    equations = np.reshape(products, (len(terms), -1))
+    variance = square - (equations[0, -1] / equations[0, 0]) ** 2
+    ridge = np.diag([0] + [variance] * (len(terms) - 1))
+    return np.linalg.lstsq(equations[:, :-1] + ridge, equations[:, -1], rcond=None)[0].tolist()
+
+
+def _weighted_sum(weights: Sequence[float], terms: Sequence[Column]) -> Column:
+    return sum((term * weight for term, weight in zip(terms, weights)), F.lit(0.0))
+
+
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

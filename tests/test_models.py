@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,8 +70,40 @@ def test_suspect_types(frame):
     assert rows_of(untrained.select("predicted_type").distinct()) == [(None,)]
 
 
-def test_clusters_are_found_from_a_partial_sample(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "START_SAMPLE_SIZE", 20)
+def test_no_type_is_too_rare_to_be_predicted(spark):
+    columns = spark.range(6000).selectExpr(
+        "id DIV 300 AS cd_id",
+        "concat('name', id % 300, '_id') AS column_name",
+        "string(NULL) AS comment",
+        "concat('type', id % 300) AS type_name",
+    )
+    assert models.suspect_types(columns, F.expr("cd_id % 5 = 0")).where("suspect").isEmpty()
+
+
+def test_twenty_thousand_levels_all_count_and_noise_does_not(spark):
+    table = spark.range(100_000).selectExpr(
+        "id", "id DIV 5 AS branch", "hash(id) % 10000 AS noise", "nullif(hash(branch) & 1, 0) AS x"
+    )
+    categories = [F.col("branch"), F.col("noise"), F.lit("constant")]
+    scored = models.missing_probability(table, "x", categories, F.expr(HELD_OUT)).where("held_out")
+    (error,) = scored.selectExpr("avg(pow(probability - int(is_missing), 2))").first()
+    assert error < 0.05 * 0.25
+
+
+def test_thousands_of_distinct_vectors_are_grouped_as_well_as_they_were_made(spark):
+    kind = "least(id % 2500, 3)"
+    cells = [
+        f"if({kind} = {n % 4} OR pmod(hash(id, {n}), 10) = 0, NULL, 1) AS c{n}" for n in range(8)
+    ]
+    table = spark.range(2500 * 400).selectExpr("id % 2500 AS branch", *cells)
+    vectors = table.groupBy("branch").agg(*[F.count(f"c{n}") / 400 for n in range(8)])
+    crowd = np.array(rows_of(vectors))[3:, 1:]
+    assert len(np.unique(crowd, axis=0)) > 2000
+    found = clustering.cluster_by_fill(table, "branch", table.columns[1:]).collect()
+    assert sum(row.distance**2 for row in found) <= 1.25 * crowd.var(axis=0).sum() * len(crowd)
+
+
+def test_clusters_are_found(spark):
     cells = [
         f"if(id % 4 = {kind} OR pmod(hash(id, {kind}), 10) = 0, NULL, 1) AS c{kind}"
         for kind in range(4)
