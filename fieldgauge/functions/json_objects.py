@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from fieldgauge.frames import evaluated_once
-
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
@@ -23,18 +21,26 @@ def with_object(lines: DataFrame, name: str, line: Column, shape: DataType) -> D
 
     The line is parsed inside braces and, if anything could follow its object, inside brackets.
     Text after the object can close at most one of the two, which is how such text is noticed.
+    Only syntax makes a line malformed: a value that does not fit its field's type is passed over.
     """
-    envelope = StructType().add("object", shape).add("error", StringType())
-    parsed = F.from_json(
-        F.concat(F.lit('{"object":'), line, F.lit("}")),
-        envelope,
-        {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"},
-    )
+
+    def parsed(wanted: DataType) -> Column:
+        return F.from_json(
+            F.concat(F.lit('{"object":'), line, F.lit("}")),
+            StructType().add("object", wanted).add("error", StringType()),
+            {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"},
+        )
+
+    def unless_malformed(envelope: Column) -> Column:
+        # Parsed into no fields at all, a line has an error only if its syntax is wrong.
+        well_formed = envelope.error.isNull() | parsed(StructType()).error.isNull()
+        return F.when(well_formed, envelope.object)
+
     is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
     in_brackets = F.concat(F.lit("["), line, F.lit("]"))
     single_value = is_flat | (F.json_array_length(in_brackets) == 1)
-    enveloped = lines.withColumn(name, evaluated_once(F.when(single_value, parsed)))
-    return enveloped.withColumn(name, F.when(F.col(name).error.isNull(), F.col(name).object))
+    envelopes = F.array(F.when(single_value, parsed(shape)))
+    return lines.withColumn(name, F.explode(F.transform(envelopes, unless_malformed)))
 
 
 def with_members(lines: DataFrame, name: str, line: Column) -> DataFrame:

@@ -20,6 +20,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session with the settings of ``spark`` and some more, which do not affect it."""
+    side = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

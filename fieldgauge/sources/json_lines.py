@@ -20,23 +20,27 @@ from pyspark.sql.types import (
 )
 
 from fieldgauge.functions.json_objects import with_object
+from fieldgauge.session import side_session
 
 MALFORMED_COLUMN = "malformed_line"
 
+_ANY_KEYS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """Find every field of the files and its type, in one distributed pass over all lines.
+
+def infer_schema(spark: SparkSession, path: str, only: Collection[str] | None = None) -> StructType:
+    """Find the files' fields, or ``only`` some, and their types in one pass over all lines.
 
     Fractions are doubles; a field whose values are of mixed kinds, or all null, is text. Spark's
     JSON reader fails on a key that is repeated or differs from another only in case, so the shapes
     of parsed variants are merged instead, in a session of their own that allows both.
     """
-    scanner = spark.newSession()
-    scanner.conf.set("spark.sql.caseSensitive", "true")
-    scanner.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    lines = scanner.read.text(path, recursiveFileLookup=True)
+    lines = side_session(spark, _ANY_KEYS).read.text(path, recursiveFileLookup=True)
     objects = lines.where(F.ltrim("value", F.lit(" \t")).startswith("{"))
-    (shape,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()
+    parsed = F.try_parse_json("value")
+    if only is not None:
+        members = parsed.cast("map<string, variant>")
+        parsed = F.to_variant_object(F.map_filter(members, lambda key, _: key.isin(*only)))
+    (shape,) = objects.agg(F.schema_of_variant_agg(parsed)).first()
     if shape == "VOID":
         return StructType()
     ddl = re.sub("(`[^`]*`)|OBJECT<", lambda token: token[1] or "STRUCT< ", shape)
@@ -58,15 +62,17 @@ def read_json_lines(
     path: str,
     schema: StructType | None = None,
     text_fields: Collection[str] = (),
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Return one row per line, with a typed column per field and ``malformed_line``.
 
     A line that is not exactly one JSON object has only ``malformed_line`` set, to its text.
-    Without a ``schema`` the files are read once more to infer it. ``text_fields`` are always
-    present and read as text, other values as compact JSON. Of keys that differ only in case,
-    all but one get a numbered suffix, since column names have to differ in more than case.
+    Without a ``schema`` the files are read once more to infer it, for all fields or ``only``
+    some; other fields are never converted. ``text_fields`` are always present and read as text,
+    other values as compact JSON. Of a repeated key the last counts. Of keys that differ only in
+    case, all but one get a numbered suffix, since column names have to differ in more than case.
     """
-    found = infer_schema(spark, path) if schema is None else schema
+    found = infer_schema(spark, path, only) if schema is None else schema
     shape = StructType(
         [StructField(name, StringType()) for name in text_fields]
         + [field for field in found if field.name not in text_fields]

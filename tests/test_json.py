@@ -44,6 +44,8 @@ NAMES = {
     '{"name":"\\u00df \\"q\\" \\\\ }"}': 'ß "q" \\ }',
     '{"name":"first","name":"last"}': "last",
     '{"name":"gone","name":null}': None,
+    '{"name":"retyped","x":"s","x":1}': "retyped",
+    '{"name":"nested","y":1,"y":{"k":1}}': "nested",
     '{"na\\u006de":"escaped key"}': "escaped key",
     '{"name":12}': "12",
     '{"name":{ "b" : 1, "a" : [true, null] }}': '{"b":1,"a":[true,null]}',
@@ -60,10 +62,12 @@ def write_lines(folder, lines):
     return str(folder)
 
 
-def test_reading_keeps_malformed_lines_apart(spark, tmp_path):
+@pytest.mark.parametrize("only", [None, ["name"]])
+def test_reading_keeps_malformed_lines_apart(spark, tmp_path, only):
     records = read_json_lines(
-        spark, write_lines(tmp_path, [*NAMES, *MALFORMED]), text_fields=["name"]
+        spark, write_lines(tmp_path, [*NAMES, *MALFORMED]), text_fields=["name"], only=only
     )
+    assert (records.columns == ["name", MALFORMED_COLUMN]) == bool(only)
     assert tally(records.select("name", MALFORMED_COLUMN)) == Counter(
         [*[(name, None) for name in NAMES.values()], *[(None, line) for line in MALFORMED]]
     )
@@ -88,6 +92,16 @@ def test_reading_a_repeated_key_gives_one_column(spark, tmp_path):
     assert rows_of(records) == [("x", (2,), None)]
 
 
+@pytest.mark.parametrize(
+    "first, last, expected",
+    [('"s"', "1", 1), ("1", '{"k":1}', (1,)), ('{"k":1}', "1", 1), ('["s"]', "[1]", [1])],
+)
+def test_the_last_value_of_a_key_counts_whatever_came_first(spark, tmp_path, first, last, expected):
+    line = f'{{"name":"a","x":{first},"x":{last},"z":true}}'
+    records = read_json_lines(spark, write_lines(tmp_path, [line]))
+    assert rows_of(records) == [("a", expected, True, None)]
+
+
 @pytest.mark.parametrize("lines", [[], ["oops"]])
 def test_reading_files_without_any_object(spark, tmp_path, lines):
     assert rows_of(read_json_lines(spark, write_lines(tmp_path, lines))) == [(x,) for x in lines]
