@@ -1,8 +1,8 @@
 """Stored results that absorb deliveries, without reading earlier deliveries again.
 
-A merge writes the next version of the table beside the current one and records it under the
-delivery's name. So a failed merge leaves the stored table intact, and a delivery that is submitted
-twice is merged once. Each function returns the stored table.
+A merge stores what the delivery changes and records it under the delivery's name. So its cost
+follows the delivery and not the table, a failed merge leaves the stored table intact, and a
+delivery that is submitted twice is merged once. Each function returns the stored table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.names import quote
 from fieldgauge.operators.fill import fill_counts
 from fieldgauge.operators.people import latest_records, parse_json_people
-from fieldgauge.operators.words import words_of
-from fieldgauge.sources.parts import PartFolder
-from fieldgauge.workspace import materialize
+from fieldgauge.operators.words import word_counts
+from fieldgauge.sources.parts import PARTS_PER_REWRITE, IncrementalTable, PartFolder
+from fieldgauge.workspace import Scratch
 
 _QUARANTINE_SCHEMA = "line_id bigint, line string"
 
@@ -26,36 +26,37 @@ def merge_fill_counts(
     rows: DataFrame, load_no: int, folder: str, partition: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add a load's fill counts to those stored per partition; late rows reach old partitions."""
-    counts = fill_counts(rows, columns, [partition]).withColumn("last_load", F.lit(load_no))
-    stored = PartFolder(rows.sparkSession, folder, counts.schema.toNullable().toDDL())
-    merged = (
-        stored.read_latest()
-        .unionByName(counts)
-        .groupBy(quote(partition), "column_name")
-        .agg(
+
+    def add_up(parts: DataFrame, _: int) -> DataFrame:
+        return parts.groupBy(quote(partition), "column_name").agg(
             F.sum("total_num").alias("total_num"),
             F.sum("unempty_num").alias("unempty_num"),
             F.max("last_load").alias("last_load"),
         )
-    )
-    stored.add(f"load {load_no}", merged)
-    return stored.read_latest()
+
+    counts = fill_counts(rows, columns, [partition]).withColumn("last_load", F.lit(load_no))
+    stored = IncrementalTable(rows.sparkSession, folder, counts.schema.toNullable().toDDL(), add_up)
+    stored.add(f"load {load_no}", counts)
+    return stored.read()
 
 
 def merge_word_counts(
-    lines: DataFrame, delivery: str, folder: str, column: str = "line"
+    lines: DataFrame,
+    delivery: str,
+    folder: str,
+    column: str = "line",
+    parts_per_rewrite: int = PARTS_PER_REWRITE,
 ) -> DataFrame:
     """Add a delivery's words to the stored counts; ``added_num`` is what the last one brought."""
-    stored = PartFolder(lines.sparkSession, folder, "word string, count bigint, added_num bigint")
-    merged = (
-        stored.read_latest()
-        .withColumn("added_num", F.lit(0))
-        .unionByName(words_of(lines, column).selectExpr("word", "1 AS count", "1 AS added_num"))
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"), F.sum("added_num").alias("added_num"))
-    )
-    stored.add(delivery, merged)
-    return stored.read_latest()
+
+    def add_up(parts: DataFrame, newest: int) -> DataFrame:
+        added = F.sum(F.when(F.col("_part") == newest, F.col("added_num")).otherwise(0))
+        return parts.groupBy("word").agg(F.sum("count").alias("count"), added.alias("added_num"))
+
+    schema = "word string, count bigint, added_num bigint"
+    stored = IncrementalTable(lines.sparkSession, folder, schema, add_up, parts_per_rewrite)
+    stored.add(delivery, word_counts(lines, column).withColumn("added_num", F.col("count")))
+    return stored.read()
 
 
 def merge_people(lines: DataFrame, delivery: str, folder: str, quarantine: str) -> DataFrame:
@@ -66,19 +67,18 @@ def merge_people(lines: DataFrame, delivery: str, folder: str, quarantine: str)
     """
     spark = lines.sparkSession
     schema = "name string, age int, updated_at timestamp_ntz, line_id bigint"
-    stored = PartFolder(spark, folder, schema)
-    current = stored.read_latest()
-    if delivery in stored.names():
-        return current
-    # Parsing is the costly step, so it is done once for both outputs.
+    stored = IncrementalTable(spark, folder, schema, lambda parts, _: latest_records(parts))
+    if stored.has(delivery):
+        return stored.read()
     rejected_line = F.when(~F.col("is_record"), F.col("line")).alias("line")
-    parsed = parse_json_people(lines).select(*current.columns, "is_record", rejected_line)
-    parsed = materialize(parsed, "parsed_people")
-    rejected = parsed.where("NOT is_record").select("line_id", "line")
-    PartFolder(spark, quarantine, _QUARANTINE_SCHEMA).add(delivery, rejected)
-    records = parsed.where("is_record").select(*current.columns)
-    stored.add(delivery, latest_records(current.union(records)))
-    return stored.read_latest()
+    record = ("name", "age", "updated_at", "line_id")
+    with Scratch(spark, "people") as scratch:
+        # Parsing is the costly step, so it is done once for both outputs.
+        parsed = scratch.store(parse_json_people(lines).select(*record, "is_record", rejected_line))
+        rejected = parsed.where("NOT is_record").select("line_id", "line")
+        PartFolder(spark, quarantine, _QUARANTINE_SCHEMA).add(delivery, rejected)
+        stored.add(delivery, latest_records(parsed.where("is_record")))
+    return stored.read()
 
 
 def people_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

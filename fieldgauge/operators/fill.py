@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from fieldgauge.frames import local_rows, union_all
+from fieldgauge.frames import chunks, local_rows, union_all
 from fieldgauge.functions.measures import fill_rate, sum_or_zero
 from fieldgauge.functions.names import (
     columns_of_type,
@@ -23,23 +23,29 @@ from fieldgauge.functions.names import (
     top_level,
     without,
 )
-from fieldgauge.parallelism import LIGHT_WORK, column_blocks
+from fieldgauge.functions.text import has_text
 
-# Spark generates no fused code for more than 100 fields, so wider tables are counted in blocks.
-FIELDS_PER_PASS = 96
+# Spark generates no fused code for more than 100 fields, so a wider table in a columnar format is
+# best counted in blocks of this many columns, each of which reads only its own.
+COLUMNS_PER_SCAN = 96
 
 # What source systems write when they mean "no value".
 PLACEHOLDERS = ("null", "none", "n/a", "unknown", "-", "\\N")
 
 
 def per_column(
-    table: DataFrame, columns: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str],
+    measures: Mapping[str, str],
+    by: Sequence[str] = (),
+    columns_per_scan: int | None = None,
 ) -> DataFrame:
     """Compute SQL aggregates, with ``{0}`` for the column, over all columns side by side.
 
     Returns one row per group of ``by`` and ``column_name``, with the group's ``total_num`` and a
     column per measure. Rows are combined before the shuffle and only the finished aggregate is
-    turned into one row per column, so neither a hot group nor a wide table moves much data.
+    turned into one row per column, so neither a hot group nor a wide table moves much data. The
+    table is scanned once, however wide, unless ``columns_per_scan`` asks for blocks.
     """
     if not columns:
         return per_column(table.withColumn("_none", F.lit("")), ["_none"], measures, by).limit(0)
@@ -55,17 +61,19 @@ def per_column(
         wide = rows.groupBy(*keys).agg(F.count("*").alias("total_num"), *arrays)
         return wide.select(*keys, "total_num", F.inline(zipped))
 
-    widest = max(1, (FIELDS_PER_PASS - len(by)) // len(measures))
-    blocks = union_all(map(count_block, column_blocks(table, columns, LIGHT_WORK, widest)))
+    blocks = union_all(map(count_block, chunks(columns, columns_per_scan or len(columns))))
     return blocks.select(*keys, "column_name", "total_num", *measures)
 
 
 def fill_counts(
-    table: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    columns_per_scan: int | None = None,
 ) -> DataFrame:
     """Return ``by``, column_name, total_num and unempty_num; by default for all other columns."""
     names = without(table.columns, by) if columns is None else columns
-    return per_column(table, names, {"unempty_num": "count({0})"}, by)
+    return per_column(table, names, {"unempty_num": "count({0})"}, by, columns_per_scan)
 
 
 def row_count(table: DataFrame) -> DataFrame:
@@ -117,6 +125,12 @@ def effective_fill(table: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS)
     return with_fill_rate(counts.withColumn("real_num", real), filled="real_num")
 
 
+def real_text(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """Return a text column with its blanks and placeholders as null."""
+    is_placeholder = F.expr(_placeholder_test(placeholders).format(quote(name)))
+    return F.when(has_text(top_level(name)) & ~is_placeholder, top_level(name))
+
+
 def _placeholder_test(placeholders: Sequence[str]) -> str:
     """Match in any ASCII case, which ``lower`` would not do; long values skip the regex."""
     longest = max((len(text.encode()) for text in placeholders), default=0)

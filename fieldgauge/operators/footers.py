@@ -1,81 +1,84 @@
 """Fill counts from Parquet footers, which already record the nulls of every flat column.
 
-Reading a few kilobytes per file instead of the file turns hours into minutes on a large table. It
-is an option and not the default, because it trusts whatever wrote the files, and because the tasks
-open them with Arrow, which must be able to reach the file system.
+Reading a few kilobytes per file instead of the file turns hours into minutes on a large table.
+Spark's aggregate pushdown does the work. It is an option and not the default, because it trusts
+whatever wrote the files, and because Spark finds a column in a footer by its position: all files
+must store the same columns in the same order.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import quote
+import logging
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from fieldgauge.frames import local_rows
-from fieldgauge.operators.fill import fill_counts
+from fieldgauge.functions.names import without
+from fieldgauge.operators.fill import COLUMNS_PER_SCAN, fill_counts
+from fieldgauge.session import side_session
 
-FILES_PER_TASK = 64
+_PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+_NESTED = (StructType, ArrayType, MapType, VariantType)
 
+_log = logging.getLogger(__name__)
 
-def footer_fill_counts(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Return what :func:`fill_counts` would, for an unfiltered read of Parquet files.
 
-    Only the columns that some footer cannot answer for are scanned: nested ones, partition
-    columns, and those that a file lacks or stores without statistics.
+def footer_fill_counts(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Return what :func:`fill_counts` would for Parquet files, scanning as little as possible.
+
+    Nested and partition columns are scanned. So is everything if there is a ``where`` condition, or
+    if a first look at the footers finds one without statistics. The result belongs to a session of
+    its own; as part of another session's plan it stays right, but is scanned.
     """
-    spark = table.sparkSession
+    table = spark.read.load(path, "parquet", schema)
     names = table.columns if columns is None else list(columns)
-    files = table.inputFiles()
-    listed = local_rows(spark, ([uri] for uri in files), "uri string")
-    tasks = listed.repartition(max(1, math.ceil(len(files) / FILES_PER_TASK)))
-    schema = "column_name string, total_num bigint, unempty_num bigint"
-    answered = (
-        tasks.mapInArrow(_footer_reader(names), schema)
-        .groupBy("column_name")
-        .agg(F.sum("total_num"), F.sum("unempty_num"), F.count("*").alias("file_num"))
-        .where(F.col("file_num") == len(files))
-        .drop("file_num")
-        .collect()
-    )
-    known = {row.column_name for row in answered}
-    remaining = [name for name in names if name not in known]
-    counts = local_rows(spark, answered, schema)
-    return counts.unionByName(fill_counts(table, remaining)) if remaining else counts
-
-
-def _footer_reader(columns: Sequence[str]) -> Callable:
-    """Return a task that gives, per file, a row for each column whose nulls its footer states."""
-    wanted = set(columns)
-    layout = pa.schema(
-        {"column_name": pa.string(), "total_num": pa.int64(), "unempty_num": pa.int64()}
-    )
-
-    def stated_counts(uri: str) -> Iterator[tuple[str, int, int]]:
-        system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:=@")))
-        footer = pq.read_metadata(path, filesystem=system)
-        groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
-        for index in range(footer.num_columns):
-            leaf = footer.schema.column(index)
-            is_flat = leaf.path == leaf.name and not leaf.max_repetition_level
-            is_partition = f"/{leaf.name}=".lower() in path.lower()
-            if leaf.name not in wanted or is_partition or not is_flat:
-                continue
-            stated = [group.column(index).statistics for group in groups if group.num_rows]
-            if all(item is not None and item.has_null_count for item in stated):
-                nulls = sum(item.null_count for item in stated)
-                yield leaf.name, footer.num_rows, footer.num_rows - nulls
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["uri"].to_pylist():
-                rows = [dict(zip(layout.names, counts)) for counts in stated_counts(uri)]
-                yield pa.RecordBatch.from_pylist(rows, layout)
-
-    return read
+
+    def count(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        return fill_counts(rows, wanted, columns_per_scan=COLUMNS_PER_SCAN)
+
+    if where is not None:
+        return count(table.where(where), names)
+    partitions = spark.read.schema("_nothing int").parquet(path).columns[1:]
+    try:
+        layout = spark.read.parquet(path, recursiveFileLookup=True).schema
+        plain = {field.name for field in layout if not isinstance(field.dataType, _NESTED)}
+        flat = without([name for name in names if name in plain], partitions)
+        reader = side_session(spark, _PUSHDOWN).read.schema(_one_field_per_leaf(layout, flat))
+        stated = count(reader.parquet(path), flat)
+        stated.write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException):
+        _log.warning("scanning %s: it has no footers, or not all state their nulls", path)
+        return count(table, names)
+    rest = without(names, flat)
+    return stated.unionByName(count(table, rest)) if rest else stated
+
+
+def _one_field_per_leaf(layout: StructType, wanted: Sequence[str]) -> StructType:
+    """Put the wanted columns at their positions in a footer, with unread fields in between."""
+    padded = StructType()
+    for field in layout:
+        if field.name in wanted:
+            padded.add(field)
+            continue
+        for _ in range(_leaves(field.dataType)):
+            padded.add(f"_leaf_{len(padded)}", "integer")
+    return padded
+
+
+def _leaves(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return sum(_leaves(field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        return _leaves(data_type.keyType) + _leaves(data_type.valueType)
+    if isinstance(data_type, ArrayType):
+        return _leaves(data_type.elementType)
+    return 2 if isinstance(data_type, VariantType) else 1

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary, local_rows
 from fieldgauge.functions.masks import NullMask
-from fieldgauge.parallelism import spread
 from fieldgauge.workspace import materialize
 
 # Frequent sets grow by this many columns per step; a mask has up to 2**8 subsets in one step.
@@ -99,7 +98,7 @@ def frequent_null_sets(
 
     mask = NullMask(candidates, COLUMNS_PER_STEP)
     is_frequent = F.col("count") >= min_count
-    rows = everything.decode(spread(masks), candidates, "count AS _rows")
+    rows = everything.decode(masks, candidates, "count AS _rows")
     sets = rows.groupBy(*mask.encode()).agg(F.sum("_rows").alias("count"))
     for step, word in enumerate(mask.words[:-1], start=1):
         grown = materialize(_with_subsets_of(sets, word, mask), "null_sets")

@@ -15,7 +15,6 @@ from fieldgauge.functions.json_objects import (
     with_members,
 )
 from fieldgauge.functions.names import top_level
-from fieldgauge.parallelism import spread
 
 JSON_KINDS = ("array", "boolean", "null", "number", "object", "string")
 
@@ -26,7 +25,7 @@ def json_field_fill(lines: DataFrame, column: str) -> DataFrame:
     ``total_num`` counts the objects, ``present_num`` those with the key, ``unempty_num`` those in
     which it is not JSON null.
     """
-    objects = with_members(spread(lines), "_members", top_level(column))
+    objects = with_members(lines, "_members", top_level(column))
     # Each object also emits a null member, whose group counts the objects without a second parse.
     emitted = F.concat(distinct_members(F.col("_members")), F.array(F.lit(None)))
     members = objects.select(F.explode(emitted).alias("member"))
@@ -61,7 +60,7 @@ def attribute_fill(table: DataFrame, column: str) -> DataFrame:
         value = F.split_part(piece, F.lit(":"), F.lit(2))
         return F.struct(F.substring_index(piece, ":", 1).alias("key"), value.alias("value"))
 
-    rows = spread(table).select(F.transform(F.split(top_level(column), ";"), pair).alias("pairs"))
+    rows = table.select(F.transform(F.split(top_level(column), ";"), pair).alias("pairs"))
     rows = rows.withColumn("filled", F.filter("pairs", lambda item: item.value != ""))
     # Three runs of keys: one per value, one per filled key, and one per present key.
     rows = rows.select(

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import evaluated_once, join_summary
+from fieldgauge.functions.text import lower_case
 from fieldgauge.operators.graphs import connected_components
 from fieldgauge.parallelism import shuffle_width
-from fieldgauge.workspace import materialize, materialize_counting
+from fieldgauge.workspace import Scratch, materialize, materialize_counting
 
 MIN_NAMES = 5
 MIN_SIMILARITY = Fraction(4, 5)
@@ -107,11 +108,15 @@ def list_families(
 
 def _shapes(columns: DataFrame, min_names: int) -> tuple[DataFrame, DataFrame]:
     """Return the distinct name sets, each under its smallest cd_id, and the lists having them."""
-    names = F.sort_array(F.collect_set(F.lower("column_name"))).alias("names")
+    names = F.sort_array(F.collect_set(lower_case("column_name"))).alias("names")
     lists = columns.groupBy("cd_id").agg(names).where(F.size("names") >= min_names)
-    shapes = lists.groupBy("names").agg(F.min("cd_id").alias("shape"), F.count("*").alias("copies"))
-    shapes = materialize(shapes, "shapes")
-    return shapes, lists.join(shapes, "names").drop("names")
+    with Scratch(columns.sparkSession, "shapes") as scratch:
+        lists = scratch.store(lists.withColumn("digest", F.unhex(F.sha2(F.to_json("names"), 256))))
+        equal = lists.groupBy("digest", "names")
+        shapes = equal.agg(F.min("cd_id").alias("shape"), F.count("*").alias("copies"))
+        shapes = scratch.keep(shapes)
+        members = lists.join(shapes, "digest").select("cd_id", "shape", "copies")
+        return shapes.drop("digest"), scratch.keep(members)
 
 
 def _postings(shapes: DataFrame, threshold: Fraction, min_names: int) -> DataFrame:

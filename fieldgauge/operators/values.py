@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from fieldgauge.frames import local_rows, union_all
+from fieldgauge.frames import local_rows
 from fieldgauge.functions.measures import sum_or_zero
 from fieldgauge.functions.names import columns_of_type, name_array, quote, top_level
 from fieldgauge.functions.text import text_shape
-from fieldgauge.parallelism import HEAVY_WORK, column_blocks, spread
 
-# Spark generates code for a stack of at most this many cells per row.
-CELLS_PER_STACK = 50
 
-
-def _stacked(table: DataFrame, columns: Sequence[str], slots: Mapping[str, type]) -> DataFrame:
+def stacked_cells(table: DataFrame, columns: Sequence[str], slots: Mapping[str, type]) -> DataFrame:
     """Return a row per non-null cell: its column's ``position``, and it in the slot of its type."""
 
     def cell(position: int) -> str:
@@ -30,20 +26,17 @@ def _stacked(table: DataFrame, columns: Sequence[str], slots: Mapping[str, type]
         fits = [isinstance(table.schema[name].dataType, kind) for kind in slots.values()]
         values = [quote(name) if fit else "NULL" for fit in fits]
         casts = [f"CAST({value} AS {slot})" for value, slot in zip(values, slots)]
-        return ", ".join([str(position), *casts])
-
-    def stack(block: Sequence[int]) -> DataFrame:
-        return table.selectExpr(f"stack({len(block)}, {', '.join(map(cell, block))})")
+        return f"struct({position}, {', '.join(casts)})"
 
     if not columns:
         schema = ", ".join(["position int", *[f"{slot} {slot}" for slot in slots]])
         return local_rows(table.sparkSession, [], schema)
-    blocks = column_blocks(table, range(len(columns)), HEAVY_WORK, CELLS_PER_STACK)
-    return union_all(map(stack, blocks)).toDF("position", *slots).dropna("all", subset=list(slots))
+    cells = table.selectExpr(f"inline(array({', '.join(map(cell, range(len(columns))))}))")
+    return cells.toDF("position", *slots).dropna("all", subset=list(slots))
 
 
 def _text_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _stacked(table, columns, {"string": StringType}).toDF("position", "value")
+    return stacked_cells(table, columns, {"string": StringType}).toDF("position", "value")
 
 
 def _column_name(names: Sequence[str]) -> Column:
@@ -99,7 +92,7 @@ def value_profile(table: DataFrame) -> DataFrame:
     """
     slots = {"string": StringType, "bigint": IntegralType, "date": DateType}
     names = columns_of_type(table, *slots.values())
-    distinct = _stacked(table, names, slots).groupBy("position", *slots).count()
+    distinct = stacked_cells(table, names, slots).groupBy("position", *slots).count()
     positions = local_rows(table.sparkSession, [[at] for at in range(len(names))], "position int")
 
     def printed(pick: Callable[[str], Column]) -> Column:
@@ -123,7 +116,7 @@ def value_profile(table: DataFrame) -> DataFrame:
 def shape_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the formats in which text columns are written, each with its smallest example."""
     return (
-        spread(_text_cells(table, columns))
+        _text_cells(table, columns)
         .groupBy("position", text_shape(F.col("value")).alias("shape"))
         .agg(F.count("*").alias("count"), F.min("value").alias("example"))
         .select(_column_name(columns), "shape", "count", "example")

@@ -1,34 +1,19 @@
-"""Keeping a cluster busy when the work comes in small pieces.
-
-A large table needs none of this: it has more splits than the cluster has cores. But a database is
-mostly small tables, and a table exported as one file may be one row group, which one task reads.
-"""
+"""Keeping a cluster busy when the work comes in small pieces, such as a database's many tables."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from fieldgauge.frames import chunks
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# Only an input below this size is ever cut finer than its files.
-SMALL_INPUT_BYTES = 2**30
-
-# The fewest input bytes that pay for a task of their own: when values are only counted, and when
-# each is parsed, split or grouped.
-LIGHT_WORK = 2**23
-HEAVY_WORK = 2**17
-
 
 def as_finished(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
@@ -51,27 +36,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [results[index] for index in range(len(steps))]
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input in few files over the idle cores, ahead of costly work per row.
-
-    Any other input is returned as it is, so this never shuffles much.
-    """
-    files, tasks = _files_and_tasks(table, HEAVY_WORK)
-    return table.repartition(tasks, *keys) if tasks >= 2 * files else table
-
-
-def column_blocks(
-    table: DataFrame, columns: Sequence[Item], work: int, widest: int | None = None
-) -> list[Sequence[Item]]:
-    """Divide columns into blocks, each of which is to be scanned by tasks of its own.
-
-    A columnar table is still read once, so this splits a small input without any shuffle.
-    """
-    files, tasks = _files_and_tasks(table, work)
-    block_num = max(tasks // files, math.ceil(len(columns) / widest) if widest else 1, 1)
-    return chunks(columns, math.ceil(len(columns) / block_num))
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions.
 
@@ -79,13 +43,3 @@ def shuffle_width(spark: SparkSession) -> int:
     are small in bytes but large in the work they cause.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _files_and_tasks(table: DataFrame, bytes_per_task: int) -> tuple[int, int]:
-    if table.isStreaming:
-        return 1, 1
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    files = len(table.inputFiles()) if 2 * bytes_per_task <= size <= SMALL_INPUT_BYTES else 0
-    if not files:
-        return 1, 1
-    return files, min(size // bytes_per_task, table.sparkSession.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from fieldgauge.jobs.summaries import store_and_roll_up_shards
 from fieldgauge.operators import by_sql, entities, fill, fill_trends
 from fieldgauge.operators import null_patterns as patterns
 from fieldgauge.operators.footers import footer_fill_counts
-from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, SLOT, deliveries, read_table
+from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, SLOT, deliveries, read_table, table_path
 from fieldgauge.workspace import materialize, new_folder
 
 PERSONAL_COLUMNS = (
@@ -43,7 +43,7 @@ def fill_counts_from_footers(
     spark: SparkSession, folder: str, table: str = "policies"
 ) -> DataFrame:
     """A table's fill counts from its files' statistics, scanning only the nested columns."""
-    return fill.with_fill_rate(footer_fill_counts(read_table(spark, folder, table)))
+    return fill.with_fill_rate(footer_fill_counts(spark, table_path(folder, table)))
 
 
 def sampled_fill_estimate(

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fieldgauge.frames import evaluated_once
+from fieldgauge.functions.names import quote, without
 from fieldgauge.sources import filesystem
 
+# The CSV options that declare a table to be in the warehouse's default text format.
+WAREHOUSE_TEXT = {"sep": "\x01", "nullValue": "\\N", "quote": ""}
+
 
 def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Read a file or folder; text gives one ``value`` per line."""
@@ -25,6 +32,25 @@ def read_if_exists(spark: SparkSession, path: str, file_format: str) -> DataFram
         raise
 
 
+def read_warehouse_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    r"""Read lines of fields between U+0001, without header or quoting, in which ``\N`` is null.
+
+    Spark's CSV reader would also take empty text for null. A field that is missing, or does not
+    fit its type, is null. Partition columns come from the names of the folders.
+    """
+    lines = spark.read.schema("_line string").text(path)
+    places = {name: at for at, name in enumerate(without(schema.names, lines.columns))}
+    null = WAREHOUSE_TEXT["nullValue"]
+    fields = F.transform(F.split("_line", WAREHOUSE_TEXT["sep"]), lambda x: F.when(x != null, x))
+
+    def typed(name: str, sql_type: str) -> str:
+        text = f"get(_fields, {places[name]})" if name in places else quote(name)
+        return f"try_cast({text} AS {sql_type}) AS {quote(name)}"
+
+    columns = [typed(field.name, field.dataType.simpleString()) for field in schema]
+    return lines.withColumn("_fields", evaluated_once(fields)).selectExpr(*columns)
+
+
 def append_files(rows: DataFrame, folder: str, file_format: str) -> None:
     """Add rows to a folder, keeping those already there."""
     rows.write.format(file_format).mode("append").save(folder)

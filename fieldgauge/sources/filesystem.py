@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -38,17 +39,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
-    system, location = locate(spark, path)
-    system.create(location, False).close()
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, which appears only once it is complete; fail if it exists."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    move(spark, draft, path)
 
 
-def history_path(spark: SparkSession, folder: str) -> str:
-    """Return an unused path in ``_<name>.history``, the hidden sibling that keeps old content."""
+def escape_glob(path: str) -> str:
+    """Return the pattern that matches this path alone."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def history_folder(spark: SparkSession, folder: str) -> str:
+    """Return ``_<name>.history``, the hidden sibling that keeps a folder's old content."""
     parent, _, name = absolute(spark, folder).rpartition("/")
+    return f"{parent}/_{name}.history"
+
+
+def history_path(spark: SparkSession, folder: str) -> str:
+    """Return an unused path in a folder's history."""
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return f"{parent}/_{name}.history/{stamp}"
+    return f"{history_folder(spark, folder)}/{stamp}"
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,12 @@ LAYOUT = {
     ),
 }
 
-# The longest list of ids that is pushed into a read; some databases accept no more.
-MAX_PUSHED_IDS = 1_000
+# The id by which each table is reached from a database, and the table that holds that id.
+_REACHED_BY = {
+    "table_params": ("tbl_id", "tbls"),
+    "sds": ("sd_id", "tbls"),
+    "columns_v2": ("cd_id", "sds"),
+}
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,9 @@ class Metastore:
     sds: DataFrame
     columns_v2: DataFrame
 
+    # Set if the source can itself find the rows of a table that belong to some database ids.
+    _read_part: Callable[[Sequence[int], str], DataFrame] | None = None
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, file_format: str = "parquet"
@@ -65,27 +74,29 @@ class Metastore:
             schema = StructType.fromDDL(LAYOUT[name])
             return database.read(spark, identifier(name), identifier(schema.names[0])).to(schema)
 
-        return cls(**dict(as_finished(spark, read, LAYOUT)))
+        def reached_rows(db_ids: Sequence[int], name: str) -> str:
+            if name == "tbls":
+                key, ids = "db_id", ", ".join(map(str, db_ids))
+            else:
+                key, holder = _REACHED_BY[name]
+                ids = f"SELECT {identifier(key)} FROM {reached_rows(db_ids, holder)}"
+            return f"{identifier(name)} WHERE {identifier(key)} IN ({ids})"
+
+        def read_part(db_ids: Sequence[int], name: str) -> DataFrame:
+            statement = f"SELECT * FROM {reached_rows(db_ids, name)}"
+            return database.query(spark, statement).to(StructType.fromDDL(LAYOUT[name]))
+
+        return cls(**dict(as_finished(spark, read, LAYOUT)), _read_part=read_part)
 
     def narrowed_to(self, *databases: str) -> Metastore:
-        """Return a metastore that answers for these databases alone, and reads less to do so.
+        """Return a metastore that answers for these databases alone.
 
-        A join cannot be pushed into a source, so a report on a few tables would read every column
-        list there is. Where the ids that lead from one table to the next are few, they are fetched
-        and become a filter instead. Where they are many, that table is left whole for the join.
+        Spark does not push joins into a JDBC source, so a report on a few tables would fetch every
+        column list there is. Instead, the database follows the ids and sends only what they reach.
         """
         dbs = self.dbs.where(is_one_of(F.col("name"), databases))
-        (tbls,) = _pointed_at(dbs, db_id=self.tbls)
-        table_params, sds = _pointed_at(tbls, tbl_id=self.table_params, sd_id=self.sds)
-        (columns_v2,) = _pointed_at(sds, cd_id=self.columns_v2)
-        return Metastore(dbs, tbls, table_params, sds, columns_v2)
-
-
-def _pointed_at(pointing: DataFrame, **tables_by_key: DataFrame) -> list[DataFrame]:
-    rows = pointing.select(*tables_by_key).take(MAX_PUSHED_IDS + 1)
-    if len(rows) > MAX_PUSHED_IDS:
-        return list(tables_by_key.values())
-    return [
-        table.where(F.col(key).isin(sorted({row[key] for row in rows} - {None})))
-        for key, table in tables_by_key.items()
-    ]
+        db_ids = [row.db_id for row in dbs.collect()] if self._read_part else []
+        if not db_ids:
+            return replace(self, dbs=dbs)
+        read = partial(self._read_part, db_ids)
+        return Metastore(dbs, **dict(as_finished(dbs.sparkSession, read, ["tbls", *_REACHED_BY])))

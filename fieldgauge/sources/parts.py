@@ -1,59 +1,120 @@
 """A folder of Parquet parts, each of which is stored completely and once, or not at all.
 
 Incremental jobs keep their results here. A part is written under a fresh name, and counts only
-when an empty marker file names it. The markers are thus the durable record of the work that is
-done; what a failed attempt left behind is never read. A folder has one writer at a time.
+when a marker file names it. The markers are thus the durable record of the work that is done; what
+a failed attempt left behind is never read. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import threading
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldgauge.frames import local_rows
 from fieldgauge.sources import filesystem
 
+PARTS_PER_REWRITE = 50
+
+_MARKER_SCHEMA = "name string, attempt string"
+
 
-@dataclass(frozen=True)
 class PartFolder:
     """Named parts with a common ``schema``, in the order in which they were added."""
 
-    spark: SparkSession
-    folder: str
-    schema: str
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._attempts: dict[str, str] | None = None
+        self._lock = threading.RLock()
 
     def names(self) -> list[str]:
-        """Return the names of the finished parts, oldest first."""
-        return list(self._locations())
+        """Look up the finished parts in storage, and return their names, oldest first."""
+        with self._lock:
+            markers = f"{self.folder}/finished"
+            files = filesystem.list_names(self.spark, markers)
+            stored = sum(not file.startswith(".") for file in files)
+            if not stored:
+                self._attempts = {}
+            elif stored != len(self._attempts or {}):
+                self._attempts = dict(self.spark.read.json(markers, _MARKER_SCHEMA).collect())
+            return sorted(self._attempts, key=self._attempts.get)
 
     def add(self, name: str, rows: DataFrame) -> bool:
         """Store a part unless one of that name is finished; tell whether it was stored."""
-        finished = self._locations()
-        if name in finished:
+        marker = f"{self.folder}/finished/{hashlib.sha256(name.encode()).hexdigest()}"
+        if filesystem.exists(self.spark, marker):
             return False
-        attempt = f"{len(finished):010d}-{uuid.uuid4().hex[:12]}"
+        attempt = f"{len(self._known_attempts()):010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.folder}/parts/{attempt}")
-        marker = f"{attempt}+{quote(name, safe='')}"
-        filesystem.create_marker(self.spark, f"{self.folder}/finished/{marker}")
+        with self._lock:
+            content = json.dumps({"name": name, "attempt": attempt})
+            filesystem.create_file(self.spark, marker, content.encode())
+            self._attempts[name] = attempt
         return True
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """Return the rows of the named parts, or of all."""
-        locations = self._locations()
-        paths = [locations[name] for name in (locations if names is None else names)]
+        wanted = self.names() if names is None else names
+        paths = [f"{self.folder}/parts/{self._known_attempts()[name]}" for name in wanted]
         if not paths:
             return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_latest(self) -> DataFrame:
-        """Return the newest part, for folders in which each part is a whole version of a table."""
-        return self.read(self.names()[-1:])
+    def _known_attempts(self) -> dict[str, str]:
+        """The markers are listed once; after that, the one writer knows what it has added."""
+        with self._lock:
+            if self._attempts is None:
+                self.names()
+            return self._attempts
+
+
+class IncrementalTable:
+    """A table kept as the changes that each delivery made, so that a write costs only what is new.
+
+    ``combine`` turns the rows of several parts into the table. It gets them with ``_part``, the
+    number of their part, and the number of the newest. Every ``parts_per_rewrite`` parts the whole
+    table is stored instead, which bounds what a reader has to combine.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Callable[[DataFrame, int], DataFrame],
+        parts_per_rewrite: int = PARTS_PER_REWRITE,
+    ) -> None:
+        self._parts = PartFolder(spark, folder, f"{schema}, _part bigint")
+        self._combine, self._parts_per_rewrite = combine, parts_per_rewrite
+
+    def has(self, delivery: str) -> bool:
+        """Tell whether a delivery's changes are stored."""
+        return any(name.partition(" ")[2] == delivery for name in self._parts.names())
+
+    def add(self, delivery: str, changes: DataFrame) -> bool:
+        """Store a delivery's changes unless they are stored already; tell whether it did."""
+        if self.has(delivery):
+            return False
+        current, newest = self._current()
+        number = F.lit(newest + 1).cast("bigint")
+        changes = changes.withColumn("_part", number)
+        if (newest + 2) % self._parts_per_rewrite:
+            return self._parts.add(f"changes {delivery}", changes)
+        whole = self._combine(self._parts.read(current).unionByName(changes), newest + 1)
+        return self._parts.add(f"whole {delivery}", whole.withColumn("_part", number))
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Return the table; ``narrow`` may drop unwanted keys before the parts are combined."""
+        current, newest = self._current()
+        rows = self._parts.read(current)
+        return self._combine(narrow(rows) if narrow else rows, newest)
 
-    def _locations(self) -> dict[str, str]:
-        markers = filesystem.list_names(self.spark, f"{self.folder}/finished")
-        pairs = (marker.split("+", 1) for marker in markers if not marker.startswith("."))
-        return {unquote(name): f"{self.folder}/parts/{attempt}" for attempt, name in pairs}
+    def _current(self) -> tuple[list[str], int]:
+        names = self._parts.names()
+        rewrites = [at for at, name in enumerate(names) if name.startswith("whole ")]
+        return names[max(rewrites, default=0) :], len(names) - 1

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,22 @@ from pyspark.sql.types import StructType
 from fieldgauge.functions.names import quote
 from fieldgauge.sources import filesystem
 
+_HIVE_FORMATS = {"ParquetHiveSerDe": "parquet", "OrcSerde": "orc"}
+
+
+@dataclass(frozen=True)
+class Storage:
+    """A table's format, where its files are, and the options that they are read with."""
+
+    file_format: str
+    location: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def is_columnar(self) -> bool:
+        """Whether a scan reads only the columns that it is asked for."""
+        return self.file_format in ("parquet", "orc")
+
 
 class UnknownTableError(LookupError):
     """A table that a job was asked for by name does not exist."""
@@ -63,13 +79,16 @@ class ManagedTable:
         self._require()
         return self.spark.catalog.listColumns(self.identifier)
 
-    def is_parquet(self) -> bool:
-        """Tell whether the catalog says that the table's rows are simply its Parquet files."""
+    def storage(self) -> Storage:
+        """Return how the catalog says that the table is stored."""
         (text,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
         details = json.loads(text)
+        if details.get("type") == "VIEW":
+            return Storage("view")
         provider, serde = details.get("provider", "").lower(), details.get("serde_library", "")
-        is_hive_parquet = provider == "hive" and "ParquetHiveSerDe" in serde
-        return details.get("type") != "VIEW" and (provider == "parquet" or is_hive_parquet)
+        if provider == "hive":
+            provider = _HIVE_FORMATS.get(serde.rpartition(".")[2], provider)
+        return Storage(provider, details.get("location"), details.get("storage_properties", {}))
 
     def refresh(self) -> None:
         """Forget cached file listings, so that the next read sees other writers' rows."""

@@ -108,20 +108,16 @@ class PartitionReadiness(RunningTable):
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time")))
         firsts = batch.withColumn("place", place).where(F.col("place") <= self.min_rows)
-        new_times = firsts.selectExpr("key", "0L", "array(time)", "true")
-        new_counts = batch.groupBy("key").count().selectExpr("key", "count", "NULL", "true")
-        stored = self.stored_rows().select(
-            F.struct(*map(quote, self.keys)), "row_count", "earliest", F.lit(False)
-        )
-        pieces = new_times.union(new_counts).union(stored)
-        pieces = pieces.toDF("key", "row_count", "earliest", "new")
+        new_times = firsts.selectExpr("key", "0L", "array(time)")
+        new_counts = batch.groupBy("key").count().selectExpr("key", "count", "NULL")
+        stored = self.stored_rows(only=new_counts.select("key"))
+        stored = stored.select(F.struct(*map(quote, self.keys)), "row_count", "earliest")
+        pieces = new_times.union(new_counts).union(stored).toDF("key", "row_count", "earliest")
         earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_rows)
         merged = pieces.groupBy("key").agg(
-            F.sum("row_count").alias("row_count"),
-            earliest.alias("earliest"),
-            F.bool_or("new").alias("touched"),
+            F.sum("row_count").alias("row_count"), earliest.alias("earliest")
         )
-        return merged.where("touched").select("key.*", "row_count", "earliest")
+        return merged.select("key.*", "row_count", "earliest")
 
     def result(self) -> DataFrame:
         return self.stored_rows().select(

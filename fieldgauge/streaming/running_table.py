@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgauge.functions.names import quote, without
 from fieldgauge.session import temporary_settings
-from fieldgauge.sources.parts import PartFolder
+from fieldgauge.sources.parts import PARTS_PER_REWRITE, IncrementalTable
 from fieldgauge.streaming.feeds import UNTIL_CAUGHT_UP, Trigger
 
 # Unless the session says otherwise, state is kept in RocksDB and only its changes are saved: it
@@ -23,8 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_WHOLE = "whole"
-
 
 class RunningTable(ABC):
     """Base of the stream jobs whose result has one row per key.
@@ -34,12 +32,14 @@ class RunningTable(ABC):
     has to merge. A batch that is replayed after a failure is stored once.
     """
 
-    batches_per_rewrite = 50
+    batches_per_rewrite = PARTS_PER_REWRITE
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> None:
         self.keys = list(keys)
         self._progress = f"{folder}/progress"
-        self._batches = PartFolder(spark, f"{folder}/table", f"{schema}, _batch bigint")
+        self._table = IncrementalTable(
+            spark, f"{folder}/table", schema, self._newest, self.batches_per_rewrite
+        )
 
     @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -61,28 +61,21 @@ class RunningTable(ABC):
         """Return the table as of the last finished batch."""
         return self.stored_rows()
 
-    def stored_rows(self) -> DataFrame:
-        """Return each key's newest stored row."""
-        return self._newest(self._history()).drop("_batch")
+    def stored_rows(self, only: DataFrame | None = None) -> DataFrame:
+        """Return each key's newest stored row; ``only`` has one struct column of wanted keys."""
+        if only is None:
+            return self._table.read()
+        is_wanted = F.struct(*map(quote, self.keys)) == F.col("_wanted")
+        return self._table.read(lambda rows: rows.join(only.toDF("_wanted"), is_wanted, "semi"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the query's output, unless it is stored already."""
-        changed = self.changed_rows(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        name = f"batch {batch_id}"
-        if (batch_id + 1) % self.batches_per_rewrite == 0:
-            name, changed = f"{name} {_WHOLE}", self._newest(changed.unionByName(self._history()))
-        if not self._batches.add(name, changed):
+        if not self._table.add(f"batch {batch_id}", self.changed_rows(batch)):
             # The query's own state advances only if every row of the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    def _history(self) -> DataFrame:
-        names = self._batches.names()
-        rewrites = [at for at, name in enumerate(names) if name.endswith(_WHOLE)]
-        return self._batches.read(names[max(rewrites, default=0) :])
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        others = F.struct(*map(quote, without(history.columns, self.keys)))
-        newest = history.groupBy(*map(quote, self.keys)).agg(
-            F.max_by(others, "_batch").alias("_row")
-        )
-        return newest.select(*map(quote, self.keys), "_row.*")
+    def _newest(self, history: DataFrame, _: int) -> DataFrame:
+        keys = list(map(quote, self.keys))
+        others = F.struct(*map(quote, without(history.columns, [*self.keys, "_part"])))
+        newest = history.groupBy(*keys).agg(F.max_by(others, "_part").alias("_row"))
+        return newest.select(*keys, "_row.*")

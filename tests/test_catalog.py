@@ -75,9 +75,7 @@ def test_ranked_metadata_puts_null_parameters_first(metastore):
     assert rows_of(ranked) == [("shop", "mass", None, "id", None), ("shop", "maß", "12", "id", "b")]
 
 
-@pytest.mark.parametrize("max_ids", [0, 3, 1000])
-def test_narrowing_changes_no_answer(metastore, monkeypatch, max_ids):
-    monkeypatch.setattr("fieldgauge.sources.metastore.MAX_PUSHED_IDS", max_ids)
+def test_narrowing_changes_no_answer(metastore):
     for database in ("shop", "Shop"):
         narrowed = metadata.column_metadata(metastore.narrowed_to(database))
         assert rows_of(narrowed) == rows_of(metadata.column_metadata(metastore, database))

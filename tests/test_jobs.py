@@ -154,6 +154,15 @@ def test_a_failed_word_merge_leaves_the_counts(frame, tmp_path):
     assert rows_of(merged) == [("a", 2, 0), ("b", 2, 1), ("c", 1, 1)]
 
 
+def test_a_merge_writes_only_its_delivery_until_a_rewrite_is_due(frame, tmp_path):
+    for number, line in enumerate(["a,b,c,d", "a", "e", "a,a"]):
+        lines = frame("line string", [line])
+        merged = merging.merge_word_counts(lines, str(number), str(tmp_path), parts_per_rewrite=3)
+    parts = sorted((tmp_path / "parts").iterdir())
+    assert [pq.read_table(part).num_rows for part in parts] == [4, 1, 5, 1]
+    assert rows_of(merged) == [("a", 4, 2), *[(word, 1, 0) for word in "bcde"]]
+
+
 def test_people_upsert(spark, frame, tmp_path):
     def record(name, age, day):
         return json.dumps({"name": name, "age": age, "timestamp": f"2025-01-{day:02d} 00:00:00"})

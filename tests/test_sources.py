@@ -5,20 +5,29 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from fieldgauge.jobs.catalog import list_columns
 from fieldgauge.jobs.gates import check_readiness
+from fieldgauge.jobs.reports import publish_fill_report_when_ready
 from fieldgauge.operators.catalog_audit import table_summaries
 from fieldgauge.operators.metadata import table_names
 from fieldgauge.sources import filesystem
-from fieldgauge.sources.files import append_files, read_files, read_if_exists, replace_files
+from fieldgauge.sources.files import (
+    WAREHOUSE_TEXT,
+    append_files,
+    read_files,
+    read_if_exists,
+    read_warehouse_text,
+    replace_files,
+)
 from fieldgauge.sources.jdbc import JdbcDatabase
 from fieldgauge.sources.metastore import Metastore
 from fieldgauge.sources.parts import PartFolder
 from fieldgauge.sources.sql import run_sql
-from fieldgauge.sources.stores import FolderStore
+from fieldgauge.sources.stores import CatalogStore, FolderStore
 from fieldgauge.sources.tables import ManagedTable, UnknownTableError, create_database
-from fieldgauge.workspace import new_database, new_folder, shared_folder, unique_name
+from fieldgauge.workspace import Scratch, new_database, new_folder, shared_folder, unique_name
 from tests.support import physical_plan, rows_of
 
 
@@ -64,12 +73,21 @@ def test_a_part_counts_only_once_it_is_marked(spark, frame, tmp_path, monkeypatc
         raise OSError("stopped before the marker")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(filesystem, "create_marker", lose_power)
+        patch.setattr(filesystem, "create_file", lose_power)
         parts.add("a", frame("n int", [99]))
     assert parts.add("a", frame("n int", [2]))
     assert not parts.add("a", frame("n int", [3]))
     assert parts.names() == ["z/1+é", "a"]
-    assert (rows_of(parts.read()), rows_of(parts.read_latest())) == ([(1,), (2,)], [(2,)])
+    assert (rows_of(parts.read()), rows_of(parts.read(["a"]))) == ([(1,), (2,)], [(2,)])
+
+
+def test_adding_parts_lists_the_markers_only_once(spark, frame, tmp_path, monkeypatch):
+    parts = PartFolder(spark, str(tmp_path), "n int")
+    parts.add("first", frame("n int", [1]))
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "list_names")
+        parts.add("second", frame("n int", [2]))
+    assert PartFolder(spark, str(tmp_path), "n int").names() == ["first", "second"]
 
 
 def test_managed_table_appends_by_name_and_truncates(spark, frame):
@@ -88,6 +106,18 @@ def test_a_table_that_the_catalog_forgot_can_be_published_again(spark, tmp_path)
         assert ManagedTable(spark, database, "report").replace(spark.range(rows)).count() == rows
 
 
+def test_in_warehouse_text_only_the_null_marker_is_null(spark, tmp_path):
+    (tmp_path / "pt=1").mkdir()
+    lines = ["\x017", "\\N\x01\\N", '"a, \x01x', "short"]
+    (tmp_path / "pt=1" / "rows").write_text("\n".join(lines))
+    expected = [(None, None), ("", 7), ('"a, ', None), ("short", None)]
+    database, schema = new_database(spark, "text"), StructType.fromDDL("name string, age int")
+    spark.catalog.createTable(f"{database}.t", f"{tmp_path}/pt=1", "csv", schema, **WAREHOUSE_TEXT)
+    assert rows_of(CatalogStore(spark).open(database, "t")) == expected
+    by_day = read_warehouse_text(spark, str(tmp_path), schema.add("pt", "string"))
+    assert rows_of(by_day) == [(*row, "1") for row in expected]
+
+
 def test_list_columns(spark, frame):
     database = new_database(spark, "tables")
     rows = frame("day string, HF string, id int", [("d", "am", 1)])
@@ -149,10 +179,39 @@ def test_metastore_over_jdbc(spark, database, identifier_quote):
     assert rows_of(summaries) == [(1, "表 A", "é" * 5000, 2, 2, 1), (50, "temp_v", None, 0, 0, 0)]
     assert metastore.tbls.rdd.getNumPartitions() == 3
     assert "EqualTo(NAME,ods)" in physical_plan(summaries)
-    assert "EqualTo(CD_ID,1)" in physical_plan(metastore.narrowed_to("ods").columns_v2)
+    narrowed = metastore.narrowed_to("ods")
+    assert "Join" not in physical_plan(narrowed.columns_v2)
+    assert rows_of(narrowed.tbls.select("tbl_id")) == [(1,), (50,)]
+    assert rows_of(table_summaries(narrowed, "ods")) == rows_of(summaries)
     assert table_names(metastore, "ods") == ["表 a"]
 
 
+def test_a_report_over_jdbc_waits_behind_its_gate(spark, frame, database, tmp_path):
+    frame("a int, b int", [(1, None)]).write.parquet(str(tmp_path / "t.parquet"))
+    files, target = FolderStore(spark, str(tmp_path)), new_database(spark, "reports")
+    store = SimpleNamespace(
+        spark=spark, trust_footers=False, open=lambda *_: files.open("", "t"), storage=files.storage
+    )
+
+    def run(gate):
+        return publish_fill_report_when_ready(database, gate, database, store, "ods", target).rows
+
+    report, held_back = run("TBLS"), run("VACANT")
+    assert held_back.isEmpty() and held_back.dtypes == report.dtypes
+    assert rows_of(report.select("table_name", "column_name", "saturation", "gate_num")) == [
+        ("表 a", "a", "100.00%", 3),
+        ("表 a", "b", "0.0%", 3),
+    ]
+
+
+def test_scratch_tables_go_and_results_stay(spark):
+    with Scratch(spark, "test") as scratch:
+        step = scratch.store(spark.range(3))
+        result = scratch.keep(step.where("id > 0"))
+    assert rows_of(result) == [(1,), (2,)]
+    assert not any(filesystem.exists(spark, file) for file in step.inputFiles())
+
+
 def test_jdbc_counts_in_the_database_and_hides_the_password(spark, database):
     tables = {name: partial(database.row_count, spark, name) for name in ("TBLS", "VACANT")}
     assert rows_of(check_readiness(tables)) == [("TBLS", 3, 3, True), ("VACANT", 0, 3, False)]
