@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fieldgauge.functions.masks import NullMask
-from fieldgauge.functions.names import for_each_column, quote, top_level
+from fieldgauge.functions.names import columns_of_type, for_each_column, quote, top_level
+from fieldgauge.operators.fill import PLACEHOLDERS, real_text
 
 
 def fill_by_owner(table: DataFrame, owner: str, item: str, columns: Sequence[str]) -> DataFrame:
@@ -65,17 +67,23 @@ def current_version_fill(
 
 
 def latest_known_values(
-    table: DataFrame, key: str, version_order: Sequence[str], columns: Sequence[str]
+    table: DataFrame,
+    key: str,
+    version_order: Sequence[str],
+    columns: Sequence[str],
+    placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """Return one row per entity, each column taken from the newest version that fills it.
 
-    This closes the gaps that :func:`current_version_fill` calls recoverable. Among tied versions
-    the greatest value wins, so the result does not depend on the order of the rows.
+    This closes the gaps that :func:`current_version_fill` calls recoverable. Blank text and
+    ``placeholders`` fill nothing, so they never hide an older real value. Among tied versions the
+    greatest value wins, so the result does not depend on the order of the rows.
     """
+    texts = columns_of_type(table, StringType)
     order = [top_level(name).alias(f"order_{at}") for at, name in enumerate(version_order)]
 
     def newest(name: str) -> Column:
-        value = top_level(name)
+        value = real_text(name, placeholders) if name in texts else top_level(name)
         candidate = F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
         return F.max(candidate).value.alias(name)
 

@@ -88,17 +88,19 @@ def drop_causes(
     lookback: int = LOOKBACK,
     min_drop: Fraction = MIN_DROP,
 ) -> DataFrame:
-    """For each drop that :func:`fill_drops` finds, name the source that lost the most values.
+    """For each drop that :func:`fill_drops` finds, name the source that added the most to it.
 
     ``counts`` are fill counts per partition and source. ``lost_num`` is how many more values the
-    source would have sent at its own recent rate, or, if it is new, at the table's recent rate.
+    source would have sent at the table's recent rate; over all sources that adds up to the drop.
+    ``rate_change`` is the change in the source's own rate, null for a new source. If it is near 0,
+    the source did not get worse: it is poorly filled and has grown.
     """
     keys = [quote(partition), "column_name"]
     totals = counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
     drops = fill_drops(totals, partition, lookback, min_drop).drop("total_num")
     sources = _with_recent_counts(counts, partition, lookback, quote(source))
-    usual_rate = F.coalesce(F.col("base_filled") / F.col("base_total"), "base_rate")
-    lost = F.col("total_num") * usual_rate - F.col("unempty_num")
+    rate = F.col("unempty_num") / F.col("total_num")
+    lost = F.col("total_num") * F.col("base_rate") - F.col("unempty_num")
     order = Window.partitionBy(*keys).orderBy(F.desc("lost_num"), quote(source))
     return (
         sources.join(drops, [partition, "column_name"])
@@ -107,8 +109,9 @@ def drop_causes(
             "fill_rate",
             "base_rate",
             quote(source),
-            (F.col("unempty_num") / F.col("total_num")).alias("source_rate"),
+            rate.alias("source_rate"),
             lost.alias("lost_num"),
+            (rate - F.col("base_filled") / F.col("base_total")).alias("rate_change"),
         )
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") == 1)

@@ -1,4 +1,4 @@
--- For each drop in a fill rate, the source system that lost the most values.
+-- For each drop in a fill rate, the source system that added the most to it.
 WITH counts AS (
   UNPIVOT (SELECT pt, source_system AS source, count(*) AS total_num,
                   count(COLUMNS(* EXCLUDE (pt, hf)))
@@ -21,7 +21,7 @@ WITH counts AS (
 )
 SELECT pt, column_name, filled / total AS fill_rate, base_filled / base_total AS base_rate,
        source AS source_system, unempty_num / total_num AS source_rate,
-       total_num * coalesce(usual_rate, base_rate) - unempty_num AS lost_num
+       total_num * base_rate - unempty_num AS lost_num, source_rate - usual_rate AS rate_change
 FROM drops JOIN sources USING (pt, column_name)
 QUALIFY row_number() OVER (PARTITION BY pt, column_name
                            ORDER BY lost_num DESC, source NULLS FIRST) = 1

@@ -153,7 +153,7 @@ def test_current_versions_beyond_one_mask_word(spark):
     assert tally(counts) == Counter((f"c{k}", 1, k % 3 == 1, k % 3 == 0) for k in range(70))
 
 
-def test_drop_causes_blame_the_source_that_lost_most(frame):
+def test_drop_causes_blame_the_source_that_added_most_to_the_drop(frame):
     rows = [
         ("1", "big", 90, 90),
         ("1", "poor", 10, 0),
@@ -164,7 +164,15 @@ def test_drop_causes_blame_the_source_that_lost_most(frame):
     ]
     counts = frame("pt string, source string, total_num bigint, unempty_num bigint", rows)
     causes = fill_trends.drop_causes(labelled(counts, column_name="a"), "pt", "source")
-    assert rows_of(causes.select("pt", "source", "lost_num")) == [("2", "big", 30), ("3", None, 50)]
+    lost = causes.select("pt", "source", "lost_num")
+    assert rows_of(lost) == [("2", "poor", 45), ("3", None, 50)]
+
+
+def test_a_shift_in_the_mix_names_the_poorly_filled_source(frame):
+    rows = [("1", "all", 90, 90), ("1", "poor", 10, 1), ("2", "all", 10, 10), ("2", "poor", 90, 9)]
+    counts = frame("pt string, source string, total_num bigint, unempty_num bigint", rows)
+    causes = fill_trends.drop_causes(labelled(counts, column_name="a"), "pt", "source")
+    assert rows_of(causes.select("pt", "source", "rate_change")) == [("2", "poor", 0)]
 
 
 def test_fill_changes(frame):
@@ -184,9 +192,10 @@ def test_fill_changes(frame):
 
 def test_latest_known_values(frame):
     rows = [(1, None, "z", "old"), (1, 1, "b", None), (1, 1, "a", None), (1, 2, None, None)]
+    rows += [(1, 2, "N/A", "  ")]
     table = frame("id int, version int, a string, b string", [*rows, (2, 1, None, "")])
     found = entities.latest_known_values(table, "id", ["version"], ["version", "a", "b"])
-    assert rows_of(found) == [(1, 2, "b", "old"), (2, 1, None, "")]
+    assert rows_of(found) == [(1, 2, "b", "old"), (2, 1, None, None)]
 
 
 def test_settling_times(frame):
@@ -210,10 +219,18 @@ def test_footers_answer_only_what_every_file_states(spark, tmp_path):
     nested = [{"a": None}, None, {"a": 1}]
     columns = {"s": nested, "a": [1, None, 3], "bare": [None, None, ""], "list": [[], None, [1]]}
     columns["pt"] = [None, "overridden by the folder", None]
-    write("one é+%", {**columns, "added": [1, 2, None]})
-    write("two", dict(reversed(columns.items())), write_statistics=["a", "pt"])
-    table = spark.read.parquet(str(tmp_path), mergeSchema=True)
-    counts = footer_fill_counts(table)
-    assert rows_of(counts) == rows_of(fill.fill_counts(table))
-    assert "count(a#" not in physical_plan(counts)
-    assert "FileScan" not in physical_plan(footer_fill_counts(table, ["a"]))
+    columns["late"] = [None, None, None]
+    schema = pa.table(columns).schema.set(5, pa.field("late", pa.int64()))
+    write("one é+%", pa.table(columns, schema))
+    write("two", pa.table(columns, schema))
+
+    def check(where=None):
+        table = spark.read.parquet(str(tmp_path)).where(where or "true")
+        counts = footer_fill_counts(spark, str(tmp_path), where=where)
+        assert rows_of(counts) == rows_of(fill.fill_counts(table))
+        return "PushedAggregation: [COUNT(*), COUNT(a), COUNT(bare)" in physical_plan(counts)
+
+    assert check()
+    assert not check("a > 1")
+    write("three", pa.table(columns, schema).select([5, 4, 3, 2, 1, 0]), write_statistics=["a"])
+    assert not check()
