@@ -10,44 +10,26 @@
 ===================================  =============================================================
 
 The scalar and table functions are written in SQL, so Spark inlines them and runs no Python.
-
-SQL cannot define an aggregate, so each of the two comes in two forms with the same results. Those
-above are Arrow functions, handy for a quick query; but Spark hands them each whole group in one
-task, and gives no row at all if the whole input is empty. Jobs use the other form, in which
-built-ins accumulate and merge across the shuffle and a SQL function finishes::
-
-    row_count_final(count(*))
-    mean_score_final(sum(score), count(score))
+The aggregates run in the JVM too, and combine their rows before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+from fieldgauge.functions.aggregates import Aggregate
 
 # Each table function is one explode, straight over its parameters. For any other shape Spark plans
 # a lateral call as a join of the table with its own distinct arguments.
 _SQL_FUNCTIONS = {
     "upper_name": """
         (name STRING) RETURNS STRING
-        RETURN coalesce(upper(name), '')
+        RETURN coalesce(collate(upper(collate(name, 'UNICODE')), 'UTF8_BINARY'), '')
     """,
     "add_suffix": """
         (name STRING, suffix STRING) RETURNS STRING
         RETURN concat(coalesce(name, 'null'), suffix)
     """,
-    "row_count_final": """
-        (counted BIGINT) RETURNS INT
-        RETURN coalesce(try_cast(counted AS INT),
-                        raise_error('count does not fit a 32-bit integer: ' || counted))
-    """,
-    "mean_score_final": """
-        (score_sum DOUBLE, score_num BIGINT) RETURNS DOUBLE
-        RETURN coalesce(try_divide(score_sum, score_num), double('NaN'))
-    """,
     # A STRING parameter would silently print lists, maps and structs. VARIANT takes every simple
     # type and refuses maps and structs, which leaves only lists to be refused in the body.
     "split_pairs": """
@@ -75,30 +57,36 @@ _SQL_FUNCTIONS = {
     """,
 }
 
-
-def _row_count() -> Callable:
-    def count(values: pa.Array) -> int:
-        return len(values)
-
-    return F.arrow_udf(count, "int")
-
-
-def _mean_score() -> Callable:
-    def mean(scores: pa.Array) -> float:
-        known = len(scores) - scores.null_count
-        return float(scores.sum().as_py()) / known if known else float("nan")
-
-    return F.arrow_udf(mean, "double")
-
-
-# Built inside factories, the aggregates are shipped by value: executors need not import this file.
-_AGGREGATES = {"row_count": _row_count, "mean_score": _mean_score}
+AGGREGATES = {
+    "row_count": Aggregate(
+        arguments="value string",
+        state="n bigint",
+        returns="int",
+        start="n = 0;",
+        update="n += 1;",
+        merge="n += other_n;",
+        finish="""
+            if (n == (int) n) return (int) n;
+            throw new ArithmeticException("count does not fit a 32-bit integer: " + n);
+        """,
+        skips_nulls=False,
+    ),
+    "mean_score": Aggregate(
+        arguments="score double",
+        state="total double, n bigint",
+        returns="double",
+        start="total = 0; n = 0;",
+        update="total += score; n += 1;",
+        merge="total += other_total; n += other_n;",
+        finish="return n == 0 ? Double.NaN : total / n;",
+    ),
+}
 
 
 def register_functions(spark: SparkSession, *names: str) -> None:
     """Make the named functions, or all of them, callable in this session's SQL."""
-    for name in names or (*_SQL_FUNCTIONS, *_AGGREGATES):
-        if name in _AGGREGATES:
-            spark.udf.register(name, _AGGREGATES[name]())
+    for name in names or (*_SQL_FUNCTIONS, *AGGREGATES):
+        if name in AGGREGATES:
+            AGGREGATES[name].register(spark, name)
         else:
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {_SQL_FUNCTIONS[name]}")

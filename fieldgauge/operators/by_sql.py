@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from fieldgauge.functions.aggregates import Aggregate
+from fieldgauge.functions.names import quote
 from fieldgauge.functions.user_functions import register_functions
 from fieldgauge.sources.sql import run_sql
 
@@ -28,23 +30,27 @@ def suffixed_names(scores: DataFrame, suffix: str) -> DataFrame:
 
 
 def rows_per_name(rows: DataFrame) -> DataFrame:
-    """Return ``str_count`` per ``name``: ``row_count(name)``, in the form that suits hot names."""
-    statement = """
-        SELECT name, row_count_final(count(*)) AS str_count
-        FROM IDENTIFIER(:source)
-        GROUP BY name
-    """
-    return _call("row_count_final", statement, rows)
+    """Return ``str_count``, the number of rows, per ``name``."""
+    statement = "SELECT name, row_count(name) AS str_count FROM IDENTIFIER(:source) GROUP BY name"
+    return _call("row_count", statement, rows)
 
 
 def mean_score_per_name(scores: DataFrame) -> DataFrame:
-    """Return ``avg_score`` per ``name``: ``mean_score(score)``, in the form for hot names."""
-    statement = """
-        SELECT name, mean_score_final(sum(score), count(score)) AS avg_score
-        FROM IDENTIFIER(:source)
-        GROUP BY name
-    """
-    return _call("mean_score_final", statement, scores)
+    """Return ``avg_score``, the mean of the non-null scores, per ``name``."""
+    statement = "SELECT name, mean_score(score) AS avg_score FROM IDENTIFIER(:source) GROUP BY name"
+    return _call("mean_score", statement, scores)
+
+
+def aggregated(
+    table: DataFrame, aggregates: Mapping[str, Aggregate], column: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Register a caller's aggregates, and return ``by`` and each one's result for a column."""
+    for name, aggregate in aggregates.items():
+        aggregate.register(table.sparkSession, name)
+    calls = [f"{quote(name)}({quote(column)}) AS {quote(name)}" for name in aggregates]
+    selected = ", ".join([*map(quote, by), *calls])
+    statement = f"SELECT {selected} FROM IDENTIFIER(:source) GROUP BY ALL"
+    return run_sql(table.sparkSession, statement, views={"source": table})
 
 
 def pair_rows(table: DataFrame, key: str, packed: str) -> DataFrame:

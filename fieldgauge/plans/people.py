@@ -4,11 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldgauge.frames import labelled
+from fieldgauge.functions.aggregates import Aggregate
 from fieldgauge.jobs.merging import merge_people
 from fieldgauge.operators import by_sql, packed_fields, people
 from fieldgauge.plans.warehouse import deliveries, read_table
 from fieldgauge.workspace import new_folder
 
+FINITE_COUNT = Aggregate(
+    arguments="x double",
+    state="n bigint",
+    returns="bigint",
+    start="n = 0;",
+    update="if (Double.isFinite(x)) n += 1;",
+    merge="n += other_n;",
+    finish="return n;",
+)
+
+# The extremes are kept out of the sum rather than subtracted from it, where an outlier would have
+# wiped out the digits of all other values.
+TRIMMED_MEAN = Aggregate(
+    arguments="x double",
+    state="n bigint, low double, high double, middle double",
+    returns="double",
+    start="n = 0; low = 0; high = 0; middle = 0;",
+    update="""
+        if (Double.isFinite(x)) {
+          if (n > 1) middle += Math.max(low, Math.min(high, x));
+          if (n == 0 || x < low) low = x;
+          if (n == 0 || x > high) high = x;
+          n += 1;
+        }
+    """,
+    merge="""
+        for (int i = 0; i < Math.min(other_n, 2L); i++) {
+          double x = i == 0 ? other_low : other_high;
+          if (n + i > 1) middle += Math.max(low, Math.min(high, x));
+          if (n + i == 0 || x < low) low = x;
+          if (n + i == 0 || x > high) high = x;
+        }
+        n += other_n;
+        middle += other_middle;
+    """,
+    finish="return n < 3 ? Double.NaN : middle / (n - 2);",
+)
+
 
 def suffix_names(spark: SparkSession, folder: str, suffix: str = "_tag") -> DataFrame:
     """Every score row, with a suffix appended to its name."""
@@ -25,6 +65,18 @@ def mean_score_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return by_sql.mean_score_per_name(read_table(spark, folder, "user_scores"))
 
 
+def caller_defined_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and trimmed mean of the finite scores: per name, of all rows, and of none."""
+    scores = read_table(spark, folder, "user_scores")
+    aggregates = {"score_num": FINITE_COUNT, "trimmed_mean": TRIMMED_MEAN}
+
+    def level(name: str, rows: DataFrame, *by: str) -> DataFrame:
+        return labelled(by_sql.aggregated(rows, aggregates, "score", by), level=name)
+
+    totals = level("all", scores).union(level("none", scores.where("false")))
+    return level("name", scores, "name").unionByName(totals, allowMissingColumns=True)
+
+
 def pairs_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per 'key:value' pair of each score's attributes."""
     return by_sql.pair_rows(read_table(spark, folder, "user_scores"), "score_id", "attrs")

@@ -4,6 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,11 +12,14 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.measures import checked_int, exact_saturation, rounded_saturation
-from fieldgauge.functions.text import split_words, strict_timestamp
-from fieldgauge.functions.user_functions import register_functions
+from fieldgauge.functions.text import lower_case, split_words, strict_timestamp, upper_case
+from fieldgauge.functions.user_functions import AGGREGATES, register_functions
 from fieldgauge.operators import by_sql
+from fieldgauge.operators.metadata import column_metadata
+from fieldgauge.operators.people import score_summary
+from fieldgauge.plans.people import FINITE_COUNT, TRIMMED_MEAN
 from fieldgauge.session import temporary_settings
-from tests.support import rows_of, tally
+from tests.support import metastore_of, rows_of, tally
 
 
 def split_dropping_trailing(text, pattern):
@@ -119,7 +123,7 @@ def test_aggregates_called_directly(sql):
 @pytest.mark.parametrize(
     "statement",
     [
-        "SELECT row_count_final(count(*)), mean_score_final(sum(id), count(id)) FROM range(0)",
+        "SELECT row_count(id), mean_score(id) FROM range(0)",
         "SELECT row_count(id) OVER earlier, mean_score(id) OVER earlier FROM range(1) "
         "WINDOW earlier AS (ORDER BY id ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)",
     ],
@@ -147,8 +151,53 @@ def test_counts_beyond_32_bits_fail(spark, sql, ansi):
         assert rows_of(largest) == [(2**31 - 1,)]
         with pytest.raises(PySparkException, match="32-bit"):
             spark.range(2**31, 2**31 + 1).select(checked_int(F.col("id"))).collect()
-        with pytest.raises(PySparkException, match="32-bit"):
-            sql(f"SELECT row_count_final(sum({2**30}L)) FROM range(2)")
+        replace(AGGREGATES["row_count"], update=f"n += {2**30};").register(spark, "heavy_count")
+        with pytest.raises(Exception, match="32-bit"):
+            sql("SELECT heavy_count(id) FROM range(2)")
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_a_callers_aggregate_merges_partial_results(frame, parts):
+    groups = {
+        "outliers": [1e300, 1.0, 2.0, -1e300, None, math.nan, math.inf],
+        "ties": [5.0, 5.0, 5.0, 9.0, 9.0, 1.0],
+        None: [1.0, 2.0],
+    }
+    rows = [(name, score) for name, scores in groups.items() for score in scores]
+    scores = frame("name string, score double", rows).repartition(parts)
+    aggregates = {"finite_count": FINITE_COUNT, "trimmed_mean": TRIMMED_MEAN}
+    found = rows_of(by_sql.aggregated(scores, aggregates, "score", ["name"]))
+    assert found[1:] == [("outliers", 4, 1.5), ("ties", 6, 6.0)]
+    assert found[0][:2] == (None, 2) and math.isnan(found[0][2])
+
+
+def test_a_faulty_aggregate_is_refused_when_registered(spark):
+    with pytest.raises(ValueError, match="misspelt"):
+        replace(FINITE_COUNT, update="misspelt += 1;").register(spark, "faulty")
+    with pytest.raises(ValueError, match="one of the types"):
+        replace(FINITE_COUNT, state="n array<int>").register(spark, "faulty")
+
+
+def test_case_does_not_depend_on_the_locale(spark, frame):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    people = frame("name string, score_id bigint, score double", [("weiß", 1, 1.0)])
+    metastore = metastore_of(
+        spark,
+        dbs=[(1, "db")],
+        tbls=[(1, 1, 1, "weiß")],
+        table_params=[(1, "comment", None)],
+        sds=[(1, 1)],
+        columns_v2=[(1, "ÍD_I", None, "int", 0)],
+    )
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert by_sql.upper_names(people).first().name_upper == "WEISS"
+        assert score_summary(people, people).first().name_upper == "WEISS"
+        assert column_metadata(metastore, fold=upper_case).first().table_name == "WEISS"
+        assert column_metadata(metastore, fold=lower_case).first().column_name == "íd_i"
+    finally:
+        locale.setDefault(usual)
 
 
 def test_saturation_formats(frame):
