@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldgauge.functions.user_functions import register_functions
-from fieldgauge.jobs import counting, gates, loading, profiling, reports
+from fieldgauge.jobs import compaction, counting, gates, loading, profiling, reports, validity
 from fieldgauge.jobs.catalog import publish_data_dictionary
+from fieldgauge.operators import relations
 from fieldgauge.operators.delimited import LineFormat
 from fieldgauge.operators.fill import null_counts
 from fieldgauge.operators.people import PEOPLE_LINES
@@ -32,6 +33,15 @@ from fieldgauge.streaming.loading import PeopleLoader
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
+# Faults in the arguments or the data, which need a message but no traceback.
+EXPECTED_ERRORS = (
+    UnknownTableError,
+    TimeoutError,
+    compaction.CompactionError,
+    loading.BadLineError,
+    validity.InvalidRuleError,
+)
+
 NULL_REPORT_STYLES = {
     "at-once": reports.publish_null_report,
     "table-by-table": reports.publish_null_report_table_by_table,
@@ -60,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, args.hive, dict(args.conf))
     try:
         args.command(spark, args).show(args.show, truncate=False)
-    except (UnknownTableError, loading.BadLineError, TimeoutError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"fieldgauge: {error}", file=sys.stderr)
         return 1
     return 0
@@ -102,6 +112,29 @@ def _profile_database(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.profile_database(spark, args.database, **_skip(args))
 
 
+def _check_rules(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check SQL conditions on tables of a database; store the report and the offending rows."""
+    rules = [validity.Rule(*rule) for rule in args.rule]
+    tables = _open_tables(spark, args, [rule.table for rule in rules])
+    return validity.publish_validity_report(tables, rules, args.target)
+
+
+def _join_keys(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the columns of some tables that share values, and so may be keys to join on."""
+    return relations.shared_values(_open_tables(spark, args, args.tables))
+
+
+def _dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure which columns of a file or folder determine which others."""
+    return relations.dependencies(read_files(spark, args.source, args.format))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files in each partition of a folder."""
+    sizes = args.small_bytes, args.target_bytes
+    return compaction.compact_folder(spark, args.folder, args.format, *sizes)
+
+
 def _word_count(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the words in the first column of the source, replacing the target folder."""
     return counting.count_words(spark, args.source, args.target, args.format, args.delimiter)
@@ -170,6 +203,15 @@ def _store(spark: SparkSession, args: Namespace) -> TableStore:
     return CatalogStore(spark, trust_footers=args.trust_footers)
 
 
+def _open_tables(
+    spark: SparkSession, args: Namespace, names: Sequence[str]
+) -> dict[str, DataFrame]:
+    tables = {name: _store(spark, args).open(args.database, name) for name in names}
+    if missing := [name for name, rows in tables.items() if rows is None]:
+        raise UnknownTableError(f"{args.database} has no data for {', '.join(missing)}")
+    return tables
+
+
 def _skip(args: Namespace) -> dict[str, list[str]]:
     return {} if args.exclude is None else {"exclude": args.exclude}
 
@@ -256,6 +298,22 @@ def _parser() -> ArgumentParser:
     database.add_argument("database")
     _add_exclude(database)
 
+    rules, keys = command("check-rules", _check_rules), command("join-keys", _join_keys)
+    for audit in (rules, keys):
+        audit.add_argument("database")
+        _add_store(audit)
+    rules.add_argument(
+        "--rule", nargs=3, action="append", required=True, metavar=("TABLE", "NAME", "CONDITION")
+    )
+    rules.add_argument("--target", required=True, help="the database to store the results in")
+    keys.add_argument("tables", nargs="+")
+    _add_files(command("dependencies", _dependencies), ["source"])
+
+    compact = command("compact", _compact)
+    _add_files(compact, ["folder"])
+    compact.add_argument("--small-bytes", type=int, default=compaction.SMALL_BYTES)
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+
     words = command("word-count", _word_count)
     _add_files(words, ["source", "target"], "text")
     words.add_argument("--delimiter", default=",")

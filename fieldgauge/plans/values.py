@@ -9,10 +9,27 @@ from fieldgauge.frames import labelled, union_all
 from fieldgauge.functions.names import columns_of_type, without
 from fieldgauge.jobs.counting import count_values
 from fieldgauge.jobs.summaries import store_and_estimate_cardinality
-from fieldgauge.operators import integrity, sketches, values
+from fieldgauge.jobs.validity import Rule, publish_validity_report
+from fieldgauge.operators import integrity, relations, sketches, values
 from fieldgauge.parallelism import as_finished
-from fieldgauge.plans.warehouse import DAY, LOAD_COLUMNS, read_table, read_tables, table_path
-from fieldgauge.workspace import new_folder
+from fieldgauge.plans.warehouse import (
+    DAY,
+    LOAD_COLUMNS,
+    OWNERS,
+    read_table,
+    read_tables,
+    table_path,
+)
+from fieldgauge.workspace import new_database, new_folder
+
+# NaN sorts above every number, so it needs no test of its own where there is an upper limit.
+VALIDITY_RULES = (
+    Rule("policies", "age_range", "age BETWEEN 0 AND 120"),
+    Rule("policies", "income_sign", "annual_income >= 0 AND NOT isnan(annual_income)"),
+    Rule("policies", "date_order", "cancel_date >= start_date"),
+    Rule("claims", "amount_sign", "amount >= 0"),
+    Rule("claims", "paid_within_amount", "paid_amount <= double(amount)"),
+)
 
 # What should identify a row of each table, though nothing enforces it.
 INTENDED_KEYS = {
@@ -88,3 +105,19 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles and outer percentiles of the policies' measures."""
     columns = ["age", "annual_income", "sum_insured", "premium", "discount_rate"]
     return sketches.numeric_quantiles(read_table(spark, folder, "policies"), columns)
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which claims columns determine which others, and how many gaps each dependency could fill."""
+    return relations.dependencies(read_table(spark, folder, "claims"))
+
+
+def join_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of the insurance tables whose values may refer to a column of another."""
+    return relations.shared_values(read_tables(spark, folder, OWNERS["insure"]))
+
+
+def validity_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many policies and claims meet, break or leave open each rule; offenders are stored."""
+    tables = read_tables(spark, folder, {rule.table for rule in VALIDITY_RULES})
+    return publish_validity_report(tables, VALIDITY_RULES, new_database(spark, "validity"))

@@ -31,6 +31,14 @@ def test_reports(spark, run, data_dir):
     assert "insure.nowhere" in error
 
 
+def test_audits(run, data_dir):
+    rules = ["check-rules", "insure", "--data-folder", data_dir, "--target", unique_name("rules")]
+    assert "|named " in run(*rules, "--rule", "policy_type", "named", "type_name <> ''")
+    assert "nowhere" in run(*rules, "--rule", "policy_type", "broken", "nowhere > 0", status=1)
+    assert "r_regionkey" in run("join-keys", "shop", "nation", "region", "--data-folder", data_dir)
+    assert "violation_num" in run("dependencies", f"{data_dir}/region.parquet")
+
+
 def test_file_jobs(run, tmp_path):
     lines, people = tmp_path / "lines.txt", tmp_path / "people"
     lines.write_text("ann 7\nann 8\nbroken\n", encoding="utf-8")
@@ -38,6 +46,7 @@ def test_file_jobs(run, tmp_path):
     run("load-text", lines, people, "--quarantine", tmp_path / "bad")
     assert "|ann  |2    |" in run("value-count", people)
     assert "fill_rate" in run("profile-files", people)
+    assert "files_after" in run("compact", people)
     words = run("word-count", lines, tmp_path / "words", "--format", "text", "--delimiter", " ")
     assert "(ann,2)" in words
 

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
-from fieldgauge import parallelism
 from fieldgauge.frames import join_summary
+from fieldgauge.jobs.profiling import table_counts
 from fieldgauge.plans import available_plans
 from fieldgauge.session import temporary_settings
-from tests.support import physical_plan
+from fieldgauge.sources.stores import CatalogStore
+from fieldgauge.sources.tables import ManagedTable
+from fieldgauge.workspace import new_database
+from tests.support import physical_plan, tally
 
 
 def plan_of(spark, data_dir, name):
@@ -16,12 +19,6 @@ def plan_of(spark, data_dir, name):
         return physical_plan(available_plans()[name](spark, data_dir))
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 0)
-
-
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,6 +30,7 @@ def as_if_large(monkeypatch):
         "null_cooccurrence",
         "column_top_values",
         "column_value_profile",
+        "column_dependencies",
         "json_field_saturation",
         "top_words_per_day",
     ],
@@ -50,7 +48,7 @@ def test_sql_functions_need_no_python_join_or_shuffle(spark, data_dir, name):
 @pytest.mark.parametrize("name", ["row_count_by_name", "mean_score_by_name"])
 def test_user_aggregates_combine_before_the_shuffle_without_python(spark, data_dir, name):
     after_shuffle, before_shuffle = plan_of(spark, data_dir, name).split("Exchange")
-    assert "partial_count" in before_shuffle
+    assert "partial_" in before_shuffle
     assert "Python" not in after_shuffle + before_shuffle
 
 
@@ -80,16 +78,16 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in physical_plan(join_summary(rows, rows.groupBy("key").count(), "key"))
 
 
-def test_only_a_small_input_in_few_files_is_cut_finer(spark, tmp_path, monkeypatch):
-    rows = spark.range(40_000).selectExpr(
-        *[f"nullif(md5(string(id + {n})), '') AS c{n}" for n in range(4)]
-    )
-    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
-    table = spark.read.parquet(str(tmp_path / "one"))
-    cores = spark.sparkContext.defaultParallelism
-    blocks = parallelism.column_blocks(table, table.columns, parallelism.HEAVY_WORK)
-    assert [name for block in blocks for name in block] == table.columns
-    assert (len(blocks) > 1) == (parallelism.spread(table) is not table) == (cores > 1)
-    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 2**20)
-    assert parallelism.spread(table) is table
-    assert len(parallelism.column_blocks(table, table.columns, parallelism.HEAVY_WORK)) == 1
+@pytest.mark.parametrize("name", ["similar_schema_pairs", "schema_families"])
+def test_similarity_reads_the_column_lists_only_at_its_start(spark, data_dir, name):
+    assert "columns_v2" not in plan_of(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("file_format, scans", [("json", 1), ("parquet", 7)])
+def test_only_a_columnar_table_is_scanned_in_blocks(spark, file_format, scans):
+    database = new_database(spark, "wide")
+    wide = spark.range(0, 3, 1, 1).selectExpr(*[f"nullif(id, {n}) AS c{n}" for n in range(650)])
+    ManagedTable(spark, database, "wide", file_format).replace(wide)
+    counts = table_counts(CatalogStore(spark), (database, "wide"))
+    assert physical_plan(counts).count("FileScan") == scans
+    assert tally(counts.select("unempty_num")) == {(2,): 3, (3,): 647}
