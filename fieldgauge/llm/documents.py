@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from fieldgauge.frames import evaluated_once, join_summary
+from fieldgauge.frames import evaluated_once, join_summary, local_rows
 from fieldgauge.functions.names import top_level, unused_name
+from fieldgauge.workspace import Scratch
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# The most that is sent to every task to tell wanted texts from the others.
+FILTER_BYTES = 2**25
+
 Derivation = Callable[[Column], Mapping[str, Column]]
 
 
@@ -33,9 +38,22 @@ def keyed_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(document_key(id_column, text).alias("key"), text_bytes(text).alias("text"))
 
 
-def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``text`` to rows with distinct keys, once each even if a document's row is repeated."""
-    return texts.join(wanted, "key").dropDuplicates(["key"])
+def with_texts(wanted: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``text`` to rows with distinct keys, once each even if a document's row is repeated.
+
+    Usually few texts are wanted. A table of bits, set at the hashes of their keys, keeps nearly all
+    others out of the join's shuffle.
+    """
+    wanted, count = scratch.store_counting(wanted, F.lit(True))
+    bits = np.zeros(min(count // 2 + 1, FILTER_BYTES // 8), np.int64)
+    draw = F.xxhash64("key")
+    word, bit = F.pmod(F.shiftright(draw, 6), len(bits)), F.pmod(draw, 64).cast("int")
+    marks = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")).toArrow()
+    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    table = local_rows(texts.sparkSession, [[bits]], "bits array<long>").scalar()
+    likely = texts.where(F.bit_get(F.get(table, word.cast("int")), bit) == 1)
+    return likely.join(wanted, "key").dropDuplicates(["key"])
 
 
 def with_first_document(rows: DataFrame, group: str) -> DataFrame:

@@ -36,8 +36,11 @@ from fieldgauge.llm.hashing import scramble, shingle_set
 from fieldgauge.llm.linking import SUMMARY_FIELDS, exact_threshold, group_similar, summarize
 from fieldgauge.workspace import Scratch
 
-# A token is of class 2, or 3, if its count exceeds twice the median count by this much.
-CLASS_STEPS = (16, 256)
+# Tokens share counters, so a count is an upper bound. A token is rare only if that bound is at most
+# RARE_COUNT, and of class 3 if it exceeds twice the median counter by more than FREQUENT_EXCESS.
+# So a signature stays selective also when a large corpus has filled all counters.
+RARE_COUNT = 16
+FREQUENT_EXCESS = 256
 
 COUNT_BITS = 22
 
@@ -145,7 +148,7 @@ def _combinations(tokens: np.ndarray, classes: np.ndarray, subclass: np.ndarray)
 def _components(texts: DataFrame, threshold: Fraction, width: int, count_bits: int) -> DataFrame:
     """Return ``key``, ``size`` and the ``first`` key of its component for each text with words."""
     counts = _document_counts(texts, width, count_bits)
-    class_limits = 2 * int(np.median(counts)) + np.array(CLASS_STEPS)
+    class_limits = np.array([RARE_COUNT, 2 * int(np.median(counts)) + FREQUENT_EXCESS])
     shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
 
     def describe(text: bytes) -> tuple:
@@ -157,7 +160,7 @@ def _components(texts: DataFrame, threshold: Fraction, width: int, count_bits: i
 
     def add_tokens(wanted: DataFrame) -> DataFrame:
         tokens = per_row(lambda text: shingle_set(text, width).tobytes(), "binary")
-        return with_texts(wanted, texts).withColumn("tokens", tokens("text")).drop("text")
+        return with_texts(wanted, texts, scratch).withColumn("tokens", tokens("text")).drop("text")
 
     summary = per_row(describe, f"struct<{SUMMARY_FIELDS}>")("text")
     items = texts.select("key", summary.alias("summary")).select("key", "summary.*")

@@ -37,8 +37,9 @@ def repeated_passages(texts: DataFrame, width: int, scratch: Scratch) -> DataFra
     edges = join_summary(new, owners.where("several"), "anchor", "semi").groupBy("key")
     ranges = edges.agg(F.collect_list(F.array("start", "windows")).alias("ranges"))
     expand = per_row(lambda *row: _windows(*row, width), _lists("start", "content"))
-    listed = with_texts(ranges, texts).select("key", expand("text", "ranges").alias("lists"))
-    windows = scratch.store(listed).select("key", _unzipped("start", "content"))
+    found = with_texts(ranges, texts, scratch)
+    listed = scratch.store(found.select("key", expand("text", "ranges").alias("lists")))
+    windows = listed.select("key", _unzipped("start", "content"))
     singly = with_first_document(windows, "content").withColumn("windows", F.lit(1))
 
     repeated = met.drop("anchor").unionByName(singly).where("key <> first")

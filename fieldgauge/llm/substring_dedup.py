@@ -105,7 +105,7 @@ def _later_paragraphs(
     def add_tokens(wanted: DataFrame) -> DataFrame:
         listed = wanted.groupBy("key").agg(F.collect_list(F.struct("*")).alias("paragraph"))
         sets = per_row(shingle, "array<binary>")("text", "paragraph.line")
-        found = with_texts(listed, texts).withColumn("tokens", evaluated_once(sets))
+        found = with_texts(listed, texts, scratch).withColumn("tokens", evaluated_once(sets))
         zipped = found.select(F.inline(F.arrays_zip("paragraph", "tokens")))
         return zipped.select("paragraph.*", "tokens")
 
