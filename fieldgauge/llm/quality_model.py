@@ -65,10 +65,14 @@ class QualityModel(NamedTuple):
         responses = self.filters[0].take(by_position[:positions], axis=0)
         for offset in range(1, FILTER_WIDTH):
             responses += self.filters[offset].take(by_position[offset:][:positions], axis=0)
-        # Beside the maxima, the hidden layer sees how much of the chunk is padding, and a constant.
-        pooled = np.ones((len(chunks), FILTERS + 2), responses.dtype)
-        pooled[:, :FILTERS] = responses.max(axis=0)
-        pooled[:, FILTERS] = (chunks == _PADDING).sum(axis=1) / CHUNK_BYTES
+        # Pooling hides repetition and length. So beside the maxima, the hidden layer sees how often
+        # they recur, how much of the chunk is padding, and a constant.
+        maxima = responses.max(axis=0)
+        peaks = (responses == maxima).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        pooled = np.ones((len(chunks), FILTERS + 3), responses.dtype)
+        pooled[:, :FILTERS] = maxima
+        pooled[:, FILTERS] = np.log2(peaks, dtype=responses.dtype).sum(axis=1) / FILTERS
+        pooled[:, FILTERS + 1] = (chunks == _PADDING).sum(axis=1) / CHUNK_BYTES
         units = np.maximum(pooled @ self.hidden, 0)
         return responses, pooled, units, units @ self.output + self.bias
 
@@ -147,10 +151,11 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -
     random = np.random.default_rng(seed)
     model = QualityModel(
         random.normal(0, 0.1, (FILTER_WIDTH, 256, FILTERS)).astype(np.float32),
-        random.normal(0, 0.3, (FILTERS + 2, HIDDEN_UNITS)).astype(np.float32),
+        random.normal(0, 0.3, (FILTERS + 3, HIDDEN_UNITS)).astype(np.float32),
         np.zeros(HIDDEN_UNITS, np.float32),
         np.zeros(1, np.float32),
     )
+    model.filters[:, _PADDING] = -1
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
     for step in range(1, steps + 1) if texts else ():
         rows = random.integers(len(texts), size=BATCH_CHUNKS)
