@@ -1,60 +1,38 @@
-"""Byte-level BPE in Spark's higher-order functions, with the vocabulary as a literal.
+"""Byte-level BPE in Spark's higher-order functions, with the ranked merges as a literal.
 
-Texts are split into words by the tokenizer's pattern, and :func:`merge_word` folds the ranked
-merges over a word's bytes. The corpus's distinct words are counted, the most frequent are folded
-once and broadcast, and the rare rest are folded where they stand. So no text or id is shuffled.
+:func:`merge_word` folds the merges, in order of rank, over the bytes of a word. A merge can apply
+only if its token occurs in the word, so all others are left out of the fold. The corpus's distinct
+words are counted, the most frequent are folded once and broadcast, and the rare rest are folded
+where they stand. So no text or id is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise, repeat
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.names import constant
-from fieldgauge.llm.documents import text_bytes, values, with_derived
+from fieldgauge.llm.documents import text_bytes, with_derived
+from fieldgauge.llm.pretokenize import split_texts
+from fieldgauge.llm.vocabulary import TokenFinder, Vocabulary
 from fieldgauge.parallelism import shuffle_width
 from fieldgauge.workspace import Scratch
 
-# The split pattern of the 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 LONGEST_SHARED_WORD_BYTES = 32
 
-# A task passes its word counts on once it holds this many, and looks up so many texts at a time.
-_COUNTED_WORDS = 500_000
-_LOOKUP_TEXTS = 256
-
-_UNKNOWN = np.int32(-1).tobytes()
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The bytes of each token, in order of rank, and the pattern that splits a text into words."""
+# Arrow hashes the shared words anew for every lookup, so one lookup serves several chunks of words.
+_CHUNKS_PER_LOOKUP = 4
 
-    tokens: Sequence[bytes]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-        """Read a ``.tiktoken`` file: on each line a token in Base64 and its rank."""
-        lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
-        by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
-        if sorted(by_rank) != list(range(len(lines))):
-            raise ValueError("the ranks must count from 0 without gaps")
-        if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
-            raise ValueError("every single byte must be a token")
-        return cls([by_rank[rank] for rank in range(len(lines))], pattern)
+# While a word is folded, a byte is the character of its value, and a merged token the character
+# this far above its rank.
+_TOKEN_PLANE = 0x10000
 
 
 def encode(
@@ -65,138 +43,104 @@ def encode(
     There are no special tokens, and invalid UTF-8 is read as replacement characters. At most
     ``shared_words`` words of at most 32 bytes are broadcast; the result does not depend on it.
     """
-    pattern = regex.compile(vocabulary.pattern)
-    frequent = _encode_frequent_words(docs.select(text_bytes(text)), vocabulary, shared_words)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    finder = TokenFinder(vocabulary)
+    ranks_in = F.arrow_udf(lambda words: finder.ranks_in(words), "array<int>")
+    with Scratch(docs.sparkSession, "words") as scratch:
+        words = _frequent_words(docs.select(text_bytes(text)), shared_words, scratch)
+        ids = merge_word(F.col("word"), F.col("ranks"), vocabulary).alias("ids")
+        frequent = words.withColumn("ranks", ranks_in("word")).select("word", ids).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast([each.combine_chunks() for each in frequent])
 
     def look_up(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _ids_by_word(shared.value)
+        known_words, known_ids = shared.value
         for texts in columns:
-            for start in range(0, len(texts), _LOOKUP_TEXTS):
-                yield _look_up(texts[start : start + _LOOKUP_TEXTS], pattern, known)
-
-    def complete(runs: Column) -> dict[str, Column]:
-        ids = F.transform(runs, lambda run: F.concat(run.ids, merge_word(run.word, vocabulary)))
-        return {"token_ids": F.flatten(ids)}
-
-    runs = F.arrow_udf(look_up, "array<struct<ids:array<int>, word:string>>")(text_bytes(text))
-    return with_derived(docs, runs, complete)
+            chunks = split_texts(texts)
+            while several := list(islice(chunks, _CHUNKS_PER_LOOKUP)):
+                places = pc.index_in(pa.chunked_array(several), known_words).combine_chunks()
+                for chunk in several:
+                    yield _runs(chunk, known_ids.take(places[: len(chunk)]), finder)
+                    places = places[len(chunk) :]
+
+    def complete(run: Column) -> Column:
+        return F.concat(run.ids, merge_word(run.word, run.ranks, vocabulary))
+
+    runs = F.arrow_udf(look_up, "array<struct<ids:array<int>, word:string, ranks:array<int>>>")
+    return with_derived(
+        docs,
+        runs(text_bytes(text)),
+        lambda found: {"token_ids": F.flatten(F.transform(found, complete))},
+    )
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """Concatenate the bytes of a list of token ids; null for a null list. Ids must be in range."""
     in_base64 = [base64.b64encode(token).decode() for token in vocabulary.tokens]
-    tokens = constant(in_base64, "array<binary>")
     # Only strings can be joined in linear time; the casts leave the bytes as they are.
-    pieces = F.transform(ids, lambda number: tokens[number].cast("string"))
+    tokens = constant(in_base64, "array<binary>").cast("array<string>")
+    pieces = _let(tokens, lambda by_rank: F.transform(ids, lambda rank: by_rank[rank]))
     return F.array_join(pieces, "").cast("binary")
 
 
-def merge_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """Return the token ids of one word.
+def merge_word(word: Column, ranks: Column, vocabulary: Vocabulary) -> Column:
+    """Return a word's token ids, given in order at least the ``ranks`` of the tokens in it.
 
-    The fold's state has the word's parts in hex, each between spaces of its own. A step finds the
-    neighbours that make the token of lowest rank and joins them wherever they occur, from the left.
-    So a word takes one step per distinct merge, however long a run of repeats it has.
+    The word is held as one character per token. So a merge is a replacement, which like BPE goes
+    from the left without overlaps, and a long run of repeats takes no more steps than a short one.
     """
-    rank_of = _rank_lookup(vocabulary)
-
-    def parts_of(state: Column) -> Column:
-        return F.split(F.trim(state.parts), "  ")
-
-    def merge_best(state: Column, parts: Column) -> Column:
-        def neighbours(part: Column, index: Column) -> Column:
-            return F.concat(part, F.get(parts, index + 1))
-
-        def join_at(place: Column) -> Column:
-            left, right, space = parts[place - 1], parts[place], F.lit(" ")
-            apart = F.concat(space, left, space, space, right, space)
-            joined = F.replace(state.parts, apart, F.concat(space, left, right, space))
-            return F.when(place > 0, _state(joined, False)).otherwise(_state(state.parts, True))
-
-        ranks = F.transform(F.transform(parts, neighbours), rank_of)
-        return _let(_let(ranks, lambda each: F.array_position(each, F.array_min(each))), join_at)
-
-    def step(state: Column, _: Column) -> Column:
-        merged = _let(parts_of(state), lambda parts: merge_best(state, parts))
-        return F.when(state.done, state).otherwise(merged)
-
-    single_bytes = F.regexp_replace(F.hex(word), "..", " $0 ")
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.octet_length(word)),
-        _state(single_bytes, False),
-        step,
-        lambda state: F.transform(parts_of(state), rank_of),
-    )
-    return F.when(word != "", folded).otherwise(F.array().cast("array<int>"))
 
+    def character(token: bytes) -> str:
+        return chr(token[0] if len(token) == 1 else _TOKEN_PLANE + vocabulary.ranks[token])
 
-def _state(parts: Column, done: bool) -> Column:
-    return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
+    def fold(tables: Column) -> Column:
+        def merge(parts: Column, rank: Column) -> Column:
+            return F.replace(parts, tables.apart[rank], tables.joined[rank])
 
+        def token_id(code: Column) -> Column:
+            return F.when(code < _TOKEN_PLANE, tables.bytes[code]).otherwise(code - _TOKEN_PLANE)
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+        merged = F.aggregate(ranks, F.decode(word.cast("binary"), "ISO-8859-1"), merge)
+        return F.transform(F.transform(F.split(merged, ""), lambda part: F.ascii(part)), token_id)
 
+    literal = constant(
+        {
+            "apart": ["".join(map(character, pair)) for pair in vocabulary.merges],
+            "joined": list(map(character, vocabulary.tokens)),
+            "bytes": [vocabulary.ranks[bytes([byte])] for byte in range(256)],
+        },
+        "apart array<string>, joined array<string>, bytes array<int>",
+    )
+    return F.when(word != "", _let(literal, fold)).otherwise(F.array())
 
-def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """Map a token in hex to its rank, or null. Spark scans a map, so it is cut into small ones."""
-    buckets = [{} for _ in range(len(vocabulary.tokens) // 3)]
-    for rank, token in enumerate(vocabulary.tokens):
-        digits = token.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-    ranks = constant(buckets, "array<map<string, int>>")
-    return lambda digits: ranks[F.crc32(digits) % len(buckets)][digits]
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a constant outside a loop; over local rows, Spark would parse it in every step."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _encode_frequent_words(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Table:
-    """Count all words; return ``word`` and ``ids`` for at most ``most`` of the most frequent."""
-    pattern = regex.compile(vocabulary.pattern)
+def _frequent_words(texts: DataFrame, most: int, scratch: Scratch) -> DataFrame:
+    """Count all words, and return at most ``most`` of the most frequent that occur repeatedly."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
         for batch in batches:
-            for text in values(batch[0]):
-                seen.update(pattern.findall(text.decode(errors="replace")))
-                if len(seen) >= _COUNTED_WORDS:
-                    yield pa.record_batch({"word": list(seen), "uses": list(seen.values())})
-                    seen.clear()
-        if seen:
-            yield pa.record_batch({"word": list(seen), "uses": list(seen.values())})
+            seen = pa.chunked_array(split_texts(batch[0]), pa.string()).value_counts()
+            yield pa.record_batch(seen.flatten(), ["word", "uses"])
 
     partial = texts.mapInArrow(count, "word string, uses long")
     short = partial.where(F.octet_length("word") <= LONGEST_SHARED_WORD_BYTES)
-    with Scratch(texts.sparkSession, "words") as scratch:
-        words = short.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
-        words = scratch.store(words)
-        so_far = F.sum("count").over(Window.orderBy(F.desc("uses")))
-        fitting = words.groupBy("uses").count().withColumn("so_far", so_far)
-        least = fitting.where(F.col("so_far") <= most).agg(F.min("uses")).first()[0]
-        chosen = words.where(F.col("uses") >= least).repartition(shuffle_width(texts.sparkSession))
-        return chosen.select("word", merge_word(F.col("word"), vocabulary).alias("ids")).toArrow()
-
-
-def _ids_by_word(encoded: pa.Table) -> dict[str, bytes]:
-    known = {}
-    for batch in encoded.to_batches():
-        ids = batch["ids"].values.to_numpy().tobytes()
-        bounds = pairwise((4 * batch["ids"].offsets.to_numpy()).tolist())
-        words = batch["word"].to_numpy(zero_copy_only=False)
-        known.update(zip(words, (ids[start:end] for start, end in bounds)))
-    return known
-
-
-def _look_up(texts: pa.Array, pattern: regex.Pattern, known: dict[str, bytes]) -> pa.Array:
-    """Turn each text into runs: known words' ids, then one unknown word or, at the end, ''."""
-    packed, unknown, run_bounds = [], [], [0]
-    for text in values(texts):
-        words = [*pattern.findall(text.decode(errors="replace")), ""]
-        found = list(map(known.get, words, repeat(_UNKNOWN)))
-        packed.append(b"".join(found))
-        unknown += [word for word, ids in zip(words, found) if ids is _UNKNOWN]
-        run_bounds.append(len(unknown))
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    id_bounds = np.append(0, (ids < 0).nonzero()[0] - np.arange(len(unknown)))
-    runs = [pa.ListArray.from_arrays(id_bounds, ids[ids >= 0]), pa.array(unknown, pa.string())]
-    return pa.ListArray.from_arrays(run_bounds, pa.StructArray.from_arrays(runs, ["ids", "word"]))
+    words = scratch.store(short.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    # There are fewer distinct counts than the square root of twice the corpus's length in words.
+    so_far = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    fitting = words.groupBy("uses").count().withColumn("so_far", so_far)
+    least = fitting.where(F.col("so_far") <= most).agg(F.min("uses")).first()[0]
+    return words.where(F.col("uses") >= least).repartition(shuffle_width(texts.sparkSession))
+
+
+def _runs(words: pa.Array, ids: pa.Array, finder: TokenFinder) -> pa.Array:
+    """Turn each text into runs: known words' ids, then one unknown word or, at the end, null."""
+    unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+    before = pa.ListArray.from_arrays(np.append(0, ids.offsets.to_numpy()[unknown]), ids.values)
+    ends = words.take(unknown)
+    fields = {"ids": before, "word": ends, "ranks": finder.ranks_in(ends)}
+    runs = pa.StructArray.from_arrays(fields.values(), list(fields))
+    text_ends = np.flatnonzero(ends.is_null().to_numpy(zero_copy_only=False)) + 1
+    return pa.ListArray.from_arrays(np.append(0, text_ends), runs)

@@ -22,6 +22,7 @@ from fieldgauge.llm.quality_model import QualityModel, fit_quality_model, score_
 from fieldgauge.llm.quality_rules import STATISTICS, apply_quality_rules
 from fieldgauge.llm.substring_dedup import remove_repeated_text
 from fieldgauge.llm.top_k import quantize, top_k_inner_products
+from fieldgauge.llm.vocabulary import Vocabulary
 from fieldgauge.plans.warehouse import read_table
 from fieldgauge.workspace import materialize, new_folder
 
@@ -112,7 +113,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded bytes."""
     tokens = vocabulary()
-    as_integers = bpe.Vocabulary([rank.to_bytes(4, "little") for rank in range(len(tokens.tokens))])
+    as_integers = Vocabulary([rank.to_bytes(4, "little") for rank in range(len(tokens.tokens))])
     ids = F.col("token_ids")
     return bpe.encode(read_table(spark, folder, "documents"), tokens).select(
         "doc_id",
@@ -139,6 +140,6 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 
 
-def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+def vocabulary(folder: str | None = None) -> Vocabulary:
     """Read the tokenizer's ranks from a folder, by default the one that TOKENIZER_DIR names."""
-    return bpe.Vocabulary.from_rank_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return Vocabulary.from_rank_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))

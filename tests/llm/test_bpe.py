@@ -4,12 +4,16 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from fieldgauge.llm import queries
-from fieldgauge.llm.bpe import Vocabulary, decode, encode
+from fieldgauge.llm import pretokenize, queries
+from fieldgauge.llm.bpe import decode, encode, merge_word
+from fieldgauge.llm.pretokenize import SPLIT_PATTERN, split_texts
+from fieldgauge.llm.vocabulary import Vocabulary
 from fieldgauge.plans.warehouse import read_table
 from tests.llm.corpus import TEXTS, collect_checking_clashes, prose, with_clashes
 
@@ -23,7 +27,7 @@ def vocabulary():
 def expected_ids(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
     encoding = tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return encoding.encode_ordinary
 
@@ -35,11 +39,21 @@ def odd_texts(vocabulary):
     return [
         *(None, "", " ", "<|endoftext|>", "same", "same", "it's  they'LL \n\n x"),
         *("a" * 100_001, " " * 5000 + "x", "=" * 777, "ab" * 5000, prose("long", 20_000)),
+        prose("one word", 10_000).replace(" ", ""),
         *("".join(draw.choices(signs, k=60)) for _ in range(60)),
         *("".join(draw.choices(tokens, k=40)) for _ in range(60)),
     ]
 
 
+def test_splitting_gives_the_matches_of_the_pattern(monkeypatch):
+    monkeypatch.setattr(pretokenize, "BATCH_CHARACTERS", 5000)
+    draw, signs = random.Random(0), "ab's'tl'rev md  \n\t\0\x1c\x85\xa0é中😀1½.$"
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(30_000)]
+    batches = split_texts(pa.array([text.encode() for text in texts]))
+    expected = [word for text in texts for word in (*regex.findall(SPLIT_PATTERN, text), None)]
+    assert pa.chunked_array(batches).to_pylist() == expected
+
+
 @pytest.mark.parametrize("shared_words", [0, 300])
 def test_odd_texts_encode_as_tiktoken_does_and_come_back(
     frame, vocabulary, expected_ids, shared_words
@@ -53,6 +67,18 @@ def test_odd_texts_encode_as_tiktoken_does_and_come_back(
     assert [row.back for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_folding_all_merges_gives_the_same_ids(frame, vocabulary, expected_ids):
+    words = [" unbelievably", "aaaaaaa", "Größe", "\0\0"]
+    every_rank = F.sequence(F.lit(0), F.lit(len(vocabulary.tokens) - 1))
+    merged = frame("word string", words).select(merge_word(F.col("word"), every_rank, vocabulary))
+    assert [row[0] for row in merged.toDF("ids").collect()] == list(map(expected_ids, words))
+
+
+def test_a_token_that_no_merge_makes_is_refused(vocabulary):
+    with pytest.raises(ValueError, match="token 256"):
+        merge_word(F.lit("abc"), F.array(), Vocabulary([*vocabulary.tokens[:256], b"abc"]))
+
+
 def test_digests_of_the_corpus(spark, data_dir, expected_ids):
     documents = read_table(spark, data_dir, "documents")
     rows = queries.token_digests(spark, data_dir).join(documents, "doc_id").collect()
