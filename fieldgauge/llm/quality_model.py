@@ -50,7 +50,7 @@ class QualityModel(NamedTuple):
         """Return the gradient of the chunks' mean log loss, shaped like the weights."""
         responses, pooled, units, logits = self._forward(chunks)
         by_logit = (_sigmoid(logits) - labels) / len(chunks)
-        by_unit = np.outer(by_logit, self.output) * (units > 0)
+        by_unit = np.outer(by_logit, self.output) * (1 - units * units)
         by_maximum = by_unit @ self.hidden[:FILTERS].T
         by_filter = np.zeros_like(self.filters)
         peaks = responses.argmax(axis=0)
@@ -73,7 +73,7 @@ class QualityModel(NamedTuple):
         pooled[:, :FILTERS] = maxima
         pooled[:, FILTERS] = np.log2(peaks, dtype=responses.dtype).sum(axis=1) / FILTERS
         pooled[:, FILTERS + 1] = (chunks == _PADDING).sum(axis=1) / CHUNK_BYTES
-        units = np.maximum(pooled @ self.hidden, 0)
+        units = np.tanh(pooled @ self.hidden)
         return responses, pooled, units, units @ self.output + self.bias
 
 
