@@ -18,9 +18,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from fieldgauge.sources import filesystem
-from fieldgauge.workspace import new_folder
-
 # For each SQL type that a variable may have: its Java type, and how to get it from a row.
 _JAVA_TYPES = {
     "boolean": ("boolean", "getBoolean"),
@@ -79,9 +76,8 @@ class Aggregate:
         class_name = f"Aggregate_{hashlib.sha256(repr(self).encode()).hexdigest()[:16]}"
         added = _added_classes.setdefault(spark, set())
         if class_name not in added:
-            jar = f"{new_folder(spark, 'aggregate')}.jar"
-            filesystem.create_file(spark, jar, _compile(spark, self._source(class_name)))
-            spark.sql(f'ADD JAR "{jar}"')
+            jar = _compile(spark, self._source(class_name))
+            spark._jsparkSession.addArtifact(bytearray(jar), f"{class_name}.jar")
             added.add(class_name)
         spark.udf.registerJavaUDAF(name, class_name)
 
@@ -116,7 +112,7 @@ def _variables(columns: str) -> list[tuple[int, str, str, str]]:
 
 
 def _compile(spark: SparkSession, source: str) -> bytes:
-    """Compile Java source into the bytes of a jar."""
+    """Compile Java source into a jar without timestamps: sessions must agree on its bytes."""
     compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
     try:
         compiler.cook(source)
@@ -126,5 +122,5 @@ def _compile(spark: SparkSession, source: str) -> bytes:
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
         for name, bytecode in compiler.getBytecodes().items():
-            archive.writestr(f"{name}.class", bytes(bytecode))
+            archive.writestr(zipfile.ZipInfo(f"{name}.class"), bytes(bytecode))
     return jar.getvalue()
