@@ -22,6 +22,9 @@ FILTER_WIDTH = 4
 FILTERS = 32
 HIDDEN_UNITS = 16
 
+# Weight decay keeps the filters from learning the words of a few labelled texts by heart.
+FILTER_DECAY = 1.0
+
 # Chunks that are convolved at a time, which bounds the memory that a very long text takes.
 BATCH_CHUNKS = 64
 
@@ -168,4 +171,5 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, steps: int, seed: int) -
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        model.filters[:, :_PADDING] *= 1 - rate * FILTER_DECAY
     return model
