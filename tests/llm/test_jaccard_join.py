@@ -72,6 +72,21 @@ def test_matches_brute_force(frame, monkeypatch, threshold, width, chunk_sets):
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in rows)
 
 
+def test_a_mass_of_near_copies_is_joined_without_pairing_all_chunks(frame, monkeypatch):
+    remaining_tiles, counted = linking._remaining_tiles, []
+
+    def counting(members):
+        tiles = remaining_tiles(members)
+        counted.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(linking, "_remaining_tiles", counting)
+    texts = [(copy, edited(prose("mass", 150), copy, 1)) for copy in range(2000)]
+    grouped = jaccard_components(frame(TEXTS, texts))
+    assert [tuple(row) for row in grouped.groupBy("component_id").count().collect()] == [(0, 2000)]
+    assert counted == [0]
+
+
 LONG = prose("long", 100_000)
 ODD_ROWS = [
     (1, None, 1),

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from fieldgauge.llm import queries
 from fieldgauge.llm.hashing import Banding
 from fieldgauge.llm.substring_dedup import BAND_ROWS, remove_repeated_text
+from fieldgauge.plans.warehouse import read_table
 from tests.llm.corpus import (
     TEXTS,
     collect_checking_clashes,
@@ -88,6 +90,20 @@ def test_limits_gaps_and_odd_rows(frame):
     assert [row.doc_id for row in cleaned if row.clean_text != row.expected] == []
 
 
+def test_every_repeated_passage_of_the_corpus_is_cut(spark, data_dir):
+    originals = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    seen, unchanged = {}, 0
+    for row in sorted(queries.texts_without_repeats(spark, data_dir).collect()):
+        gone = {start + step for start, count in row.removed for step in range(count)}
+        parts = originals[row.doc_id].split()
+        for start in range(len(parts) - 49):
+            if seen.setdefault(hash(tuple(parts[start : start + 50])), row.doc_id) < row.doc_id:
+                assert gone.issuperset(range(start, start + 50))
+        assert (row.text == originals[row.doc_id]) == (not gone)
+        unchanged += not gone
+    assert len(originals) / 2 < unchanged < len(originals)
+
+
 def test_bands_collide_as_often_as_they_were_tuned_to():
     banding, draw = Banding(0.8, 0.999, BAND_ROWS), np.random.default_rng(0)
     sets = draw.integers(2**64, size=(5000, 100), dtype=np.uint64)
