@@ -15,6 +15,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +31,11 @@ LONGEST_SHARED_WORD_BYTES = 32
 # Arrow hashes the shared words anew for every lookup, so one lookup serves several chunks of words.
 _CHUNKS_PER_LOOKUP = 4
 
-# While a word is folded, a byte is the character of its value, and a merged token the character
-# this far above its rank.
+# While a word is folded, a token is the character this far above its rank: four bytes of UTF-8.
 _TOKEN_PLANE = 0x10000
+_TOKEN_BYTES = 4
+
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def encode(
@@ -48,11 +51,12 @@ def encode(
     with Scratch(docs.sparkSession, "words") as scratch:
         words = _frequent_words(docs.select(text_bytes(text)), shared_words, scratch)
         ids = merge_word(F.col("word"), F.col("ranks"), vocabulary).alias("ids")
-        frequent = words.withColumn("ranks", ranks_in("word")).select("word", ids).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([each.combine_chunks() for each in frequent])
+        frequent = words.withColumn("ranks", ranks_in("word")).select("word", ids)
+        parts = [row.part for row in frequent.mapInArrow(_compressed, "part binary").collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def look_up(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_words, known_ids = shared.value
+        known_words, known_ids = _decompressed(shared.value)
         for texts in columns:
             chunks = split_texts(texts)
             while several := list(islice(chunks, _CHUNKS_PER_LOOKUP)):
@@ -88,28 +92,34 @@ def merge_word(word: Column, ranks: Column, vocabulary: Vocabulary) -> Column:
     from the left without overlaps, and a long run of repeats takes no more steps than a short one.
     """
 
-    def character(token: bytes) -> str:
-        return chr(token[0] if len(token) == 1 else _TOKEN_PLANE + vocabulary.ranks[token])
+    def characters(*tokens: bytes) -> str:
+        return "".join(chr(_TOKEN_PLANE + vocabulary.ranks[token]) for token in tokens)
 
-    def fold(tables: Column) -> Column:
-        def merge(parts: Column, rank: Column) -> Column:
-            return F.replace(parts, tables.apart[rank], tables.joined[rank])
+    # Spark finds a key by scanning a map, and prints one in every plan. So the literal is packed:
+    # each rank has a record of the two tokens apart and joined. A single byte's is blank.
+    records = (
+        characters(*halves, token).encode() if len(halves) == 2 else b" " * 3 * _TOKEN_BYTES
+        for halves, token in zip(vocabulary.merges(), vocabulary.tokens)
+    )
+    every_byte = bytes(range(256))
+    single_bytes = F.translate(
+        F.decode(word.cast("binary"), "ISO-8859-1"),
+        every_byte.decode("latin-1"),
+        characters(*(bytes([byte]) for byte in every_byte)),
+    )
 
-        def token_id(code: Column) -> Column:
-            return F.when(code < _TOKEN_PLANE, tables.bytes[code]).otherwise(code - _TOKEN_PLANE)
+    def fold(by_rank: Column) -> Column:
+        def merge(parts: Column, rank: Column) -> Column:
+            record = rank * (3 * _TOKEN_BYTES)
+            apart = F.substring(by_rank, record + 1, 2 * _TOKEN_BYTES)
+            joined = F.substring(by_rank, record + (2 * _TOKEN_BYTES + 1), _TOKEN_BYTES)
+            return F.replace(parts, apart.cast("string"), joined.cast("string"))
 
-        merged = F.aggregate(ranks, F.decode(word.cast("binary"), "ISO-8859-1"), merge)
-        return F.transform(F.transform(F.split(merged, ""), lambda part: F.ascii(part)), token_id)
+        return F.aggregate(ranks, single_bytes, merge)
 
-    literal = constant(
-        {
-            "apart": ["".join(map(character, pair)) for pair in vocabulary.merges],
-            "joined": list(map(character, vocabulary.tokens)),
-            "bytes": [vocabulary.ranks[bytes([byte])] for byte in range(256)],
-        },
-        "apart array<string>, joined array<string>, bytes array<int>",
-    )
-    return F.when(word != "", _let(literal, fold)).otherwise(F.array())
+    merged = _let(F.lit(b"".join(records)), fold)
+    ids = F.transform(F.split(merged, ""), lambda part: F.ascii(part) - _TOKEN_PLANE)
+    return F.when(word != "", ids).otherwise(F.array())
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -135,6 +145,17 @@ def _frequent_words(texts: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     return words.where(F.col("uses") >= least).repartition(shuffle_width(texts.sparkSession))
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack batches of words and ids, so that only the tasks ever hold them at full size."""
+    for batch in batches:
+        yield pa.record_batch({"part": [zstandard.compress(batch.cast(_WORD_IDS).serialize())]})
+
+
+def _decompressed(parts: list[bytes]) -> list[pa.Array]:
+    batches = [pa.ipc.read_record_batch(zstandard.decompress(part), _WORD_IDS) for part in parts]
+    return [column.combine_chunks() for column in pa.Table.from_batches(batches, _WORD_IDS)]
+
+
 def _runs(words: pa.Array, ids: pa.Array, finder: TokenFinder) -> pa.Array:
     """Turn each text into runs: known words' ids, then one unknown word or, at the end, null."""
     unknown = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))

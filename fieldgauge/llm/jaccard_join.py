@@ -147,13 +147,16 @@ def _combinations(tokens: np.ndarray, classes: np.ndarray, subclass: np.ndarray)
 
 def _components(texts: DataFrame, threshold: Fraction, width: int, count_bits: int) -> DataFrame:
     """Return ``key``, ``size`` and the ``first`` key of its component for each text with words."""
-    counts = _document_counts(texts, width, count_bits)
-    class_limits = np.array([RARE_COUNT, 2 * int(np.median(counts)) + FREQUENT_EXCESS])
-    shared_counts = texts.sparkSession.sparkContext.broadcast(counts)
+    slices = _document_counts(texts, width, count_bits)
+    median = int(np.median(_unpacked(slices[0])))
+    class_limits = np.array([RARE_COUNT, 2 * median + FREQUENT_EXCESS])
+    shared_counts, in_task = texts.sparkSession.sparkContext.broadcast(slices), {}
 
     def describe(text: bytes) -> tuple:
+        if not in_task:
+            in_task["counts"] = np.concatenate(list(map(_unpacked, shared_counts.value)))
         tokens = shingle_set(text, width)
-        seen = shared_counts.value.take(_counters(tokens, count_bits))
+        seen = in_task["counts"].take(_counters(tokens, count_bits))
         order = seen.argsort(kind="stable")
         classes = class_limits.searchsorted(seen[order]) + 1
         return summarize(tokens, prefix_signatures(tokens[order], classes, threshold))
@@ -177,8 +180,8 @@ def _counters(tokens: np.ndarray, count_bits: int) -> np.ndarray:
     return (tokens >> (64 - count_bits)).view(np.int64)
 
 
-def _document_counts(texts: DataFrame, width: int, count_bits: int) -> np.ndarray:
-    """Count every shingle's documents in hashed counters: in each task, then slice by slice."""
+def _document_counts(texts: DataFrame, width: int, count_bits: int) -> list[bytes]:
+    """Count every shingle's documents in hashed counters, and return their packed slices."""
     schema = "slice long, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +198,8 @@ def _document_counts(texts: DataFrame, width: int, count_bits: int) -> np.ndarra
         yield _packed({number: counts.clip(max=2**32 - 1) for number, counts in sums.items()})
 
     partial = texts.select("text").mapInArrow(count, schema)
-    counts = np.zeros(2**count_bits, np.uint32)
-    slices = np.array_split(counts, _SLICES)
-    for number, packed in partial.repartition("slice").mapInArrow(add_up, schema).collect():
-        slices[number][:] = _unpacked(packed)
-    return counts
+    sums = partial.repartition("slice").mapInArrow(add_up, schema).collect()
+    return [counts for _, counts in sorted(sums)] or [zstandard.compress(bytes(4 << count_bits))]
 
 
 def _packed(slices: dict[int, np.ndarray]) -> pa.RecordBatch:

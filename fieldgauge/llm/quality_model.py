@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.names import top_level
-from fieldgauge.llm.documents import per_row, text_bytes, values, with_derived
+from fieldgauge.llm.documents import per_row, text_bytes, with_derived
 
 CHUNK_BYTES = 192
 CHUNK_OVERLAP = 8
@@ -117,7 +117,7 @@ def fit_quality_model(
         .limit(sample_rows)
         .toArrow()
     )
-    texts = [np.frombuffer(data, np.uint8) for data in values(sample["chunks"])]
+    texts = [np.frombuffer(data.as_buffer(), np.uint8) for data in sample["chunks"]]
     chunks = [data.reshape(-1, CHUNK_BYTES) for data in texts]
     return _train(chunks, sample["label"].to_numpy().astype(np.float32), steps, seed)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -37,14 +37,13 @@ class Vocabulary:
         """Each token's rank, which is also its id."""
         return {token: rank for rank, token in enumerate(self.tokens)}
 
-    @cached_property
-    def merges(self) -> list[list[bytes]]:
-        """For each rank, the two tokens that it joins; a single byte has only itself.
+    def merges(self) -> Iterator[list[bytes]]:
+        """Yield for each rank the two tokens that it joins; a single byte has only itself.
 
         A rank file does not list them: they are what the lower ranks leave of the token's bytes. A
         vocabulary in which that is not a pair did not come from BPE training, and is refused.
         """
-        return [self._halves(rank, token) for rank, token in enumerate(self.tokens)]
+        return (self._halves(rank, token) for rank, token in enumerate(self.tokens))
 
     def _halves(self, rank: int, token: bytes) -> list[bytes]:
         ranks, parts = self.ranks, [token[at : at + 1] for at in range(len(token))]
