@@ -38,21 +38,33 @@ def keyed_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(document_key(id_column, text).alias("key"), text_bytes(text).alias("text"))
 
 
-def with_texts(wanted: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``text`` to rows with distinct keys, once each even if a document's row is repeated.
+def may_be_among(key: Column, keys: DataFrame, count: int) -> Column:
+    """Tell without a shuffle whether a key may be one of the ``count`` in the ``key`` of a table.
 
-    Usually few texts are wanted. A table of bits, set at the hashes of their keys, keeps nearly all
-    others out of the join's shuffle.
+    The test is a table of bits, set at the keys' hashes. It never misses a key, and lets about one
+    in thirty others through until it has reached its largest size.
     """
-    wanted, count = scratch.store_counting(wanted, F.lit(True))
     bits = np.zeros(min(count // 2 + 1, FILTER_BYTES // 8), np.int64)
-    draw = F.xxhash64("key")
-    word, bit = F.pmod(F.shiftright(draw, 6), len(bits)), F.pmod(draw, 64).cast("int")
-    marks = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+
+    def place(value: Column) -> tuple[Column, Column]:
+        draw = F.xxhash64(value)
+        return F.pmod(F.shiftright(draw, 6), len(bits)).cast("int"), F.pmod(draw, 64).cast("int")
+
+    marks = keys.select(*place(F.col("key"))).toDF("word", "bit").groupBy("word")
     marks = marks.agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")).toArrow()
     bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    table = local_rows(texts.sparkSession, [[bits]], "bits array<long>").scalar()
-    likely = texts.where(F.bit_get(F.get(table, word.cast("int")), bit) == 1)
+    table = local_rows(keys.sparkSession, [[bits]], "bits array<long>").scalar()
+    word, bit = place(key)
+    return F.bit_get(F.get(table, word), bit) == 1
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``text`` to rows with distinct keys, once each even if a document's row is repeated.
+
+    Usually few texts are wanted, and nearly all others are kept out of the join's shuffle.
+    """
+    wanted, count = scratch.store_counting(wanted, F.lit(True))
+    likely = texts.where(may_be_among(F.col("key"), wanted, count))
     return likely.join(wanted, "key").dropDuplicates(["key"])
 
 

@@ -116,12 +116,13 @@ def _signatures(
     if classes[slack] == 1:
         return tokens[: slack + 1]
     # The first tokens of a subclass, one in class 2 and two in class 3, complete no combination.
-    # Subclasses are kept so few that a set always has enough other tokens.
-    affordable = (math.ceil(threshold * least_size) - 1) // 3
-    subclasses = min(affordable, math.ceil(2 * (1 - threshold) * least_size))
-    if not subclasses:
+    # Each class may use up half of the tokens that even the smallest set can spare for that.
+    spare = math.ceil(threshold * least_size) - 1
+    wanted = math.ceil(2 * (1 - threshold) * least_size)
+    subclasses = np.array([1, min(spare // 2, wanted), min(spare // 4, wanted)])
+    if not subclasses.all():
         return tokens[: slack + 1]
-    subclass = classes * subclasses + (tokens % subclasses).astype(np.int64)
+    subclass = classes * least_size + tokens.view(np.int64) % subclasses[classes - 1]
     order = subclass.argsort(kind="stable")
     subclass = subclass[order]
     earlier = np.arange(len(tokens)) - subclass.searchsorted(subclass)

@@ -18,6 +18,7 @@ from fieldgauge.functions.names import top_level
 from fieldgauge.llm.documents import (
     document_key,
     keyed_texts,
+    may_be_among,
     per_row,
     text_bytes,
     with_derived,
@@ -74,7 +75,11 @@ def remove_repeated_text(
             "n_removed_words": total,
         }
 
-    marked = with_facts(docs, document_key(id_column, text), cuts, lambda cut: {"removed": cut.at})
+    # Most documents lose nothing, and go past the join's shuffle.
+    key = document_key(id_column, text)
+    likely = may_be_among(key, cuts, cuts.count())
+    marked = with_facts(docs.where(likely), key, cuts, lambda cut: {"removed": cut.at})
+    marked = marked.union(docs.where(~likely).withColumn("removed", F.lit(None)))
     cut_out = per_row(_cut, "text binary, removed array<struct<first_word:long, n_words:long>>")
     affected = F.when(F.col("removed").isNotNull(), text_bytes(text))
     return with_derived(marked, cut_out(affected, "removed"), derive)
