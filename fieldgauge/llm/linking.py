@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary
+from fieldgauge.llm.collisions import shared_entries
 from fieldgauge.llm.documents import batch_rows
 from fieldgauge.operators.graphs import connected_components
 from fieldgauge.parallelism import shuffle_width
@@ -110,10 +111,9 @@ def _load() -> Column:
 
 def _cells(items: DataFrame, heads: DataFrame, scratch: Scratch) -> DataFrame:
     """Return the distinct sets of each cell that has several, with the cell's number of chunks."""
-    postings = items.select("node", F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.min("node"), F.count("*"))
-    shared = scratch.store(holders.toDF("signature", "cell", "n").where("n > 1").drop("n"))
-    members = postings.join(shared, "signature").select("cell", "node").distinct()
+    postings = scratch.store(shared_entries(items.selectExpr("node", "signatures AS signature")))
+    holders = postings.groupBy("signature").agg(F.min("node").alias("cell"))
+    members = postings.join(scratch.store(holders), "signature").select("cell", "node").distinct()
     members = scratch.store(members.join(heads.drop("digest"), "node"))
     cells = members.groupBy("cell").agg(F.ceil(F.sum(_load())), F.count("*"))
     return join_summary(members, cells.toDF("cell", "chunks", "n").where("n > 1").drop("n"), "cell")

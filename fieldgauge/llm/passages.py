@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import join_summary
+from fieldgauge.llm.collisions import shared_entries
 from fieldgauge.llm.documents import per_row, with_first_document, with_texts
 from fieldgauge.llm.hashing import folded_words, run_starts, scramble, window_hashes
 from fieldgauge.workspace import Scratch
@@ -24,12 +25,12 @@ def repeated_passages(texts: DataFrame, width: int, scratch: Scratch) -> DataFra
 
     ``texts`` has ``key`` and ``text``; the result has ``key``, ``start`` and ``end`` (exclusive).
     """
-    names = ("start", "windows", "anchor", "content")
+    names = ("anchor", "start", "windows", "content")
     cut = per_row(lambda text: _stretches(text, width), _lists(*names))
-    stored = scratch.store(texts.select("key", cut("text").alias("lists")))
-    stretches = stored.select("key", _unzipped(*names))
-    shared = scratch.store(stretches.groupBy("anchor").count().where("count > 1").drop("count"))
-    met = scratch.store(stretches.join(shared, "anchor", "semi"))
+    row = F.monotonically_increasing_id().alias("row")
+    stored = scratch.store(texts.select(row, "key", cut("text").alias("lists")))
+    stretches = shared_entries(stored.select("row", "lists.*"))
+    met = scratch.store(stretches.join(stored.select("row", "key"), "row").drop("row"))
     met = scratch.store(with_first_document(met, "content"))
 
     new = met.where("key = first")
@@ -66,7 +67,7 @@ def _stretches(text: bytes, width: int) -> tuple[np.ndarray, ...] | None:
     starts = run_starts(anchors)
     contents = np.add.reduceat(scramble(window_hashes(words, width)), starts)
     lengths = np.append(starts[1:], len(anchors)) - starts
-    return starts, lengths, anchors[starts].view(np.int64), contents.view(np.int64)
+    return anchors[starts].view(np.int64), starts, lengths, contents.view(np.int64)
 
 
 def _windows(text: bytes, ranges: list[list[int]], width: int) -> tuple[np.ndarray, np.ndarray]:
