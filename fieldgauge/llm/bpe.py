@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.names import constant
 from fieldgauge.llm.documents import text_bytes, with_derived
+from fieldgauge.llm.memory import releasing_memory
 from fieldgauge.llm.pretokenize import split_texts
 from fieldgauge.llm.vocabulary import TokenFinder, Vocabulary
 from fieldgauge.parallelism import shuffle_width
@@ -55,6 +56,7 @@ def encode(
         parts = [row.part for row in frequent.mapInArrow(_compressed, "part binary").collect()]
     shared = docs.sparkSession.sparkContext.broadcast(parts)
 
+    @releasing_memory
     def look_up(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_words, known_ids = _decompressed(shared.value)
         for texts in columns:
@@ -130,6 +132,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _frequent_words(texts: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     """Count all words, and return at most ``most`` of the most frequent that occur repeatedly."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = pa.chunked_array(split_texts(batch[0]), pa.string()).value_counts()

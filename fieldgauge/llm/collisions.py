@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.llm.documents import batch_rows
 from fieldgauge.llm.hashing import run_starts, scramble
+from fieldgauge.llm.memory import releasing_memory
 from fieldgauge.parallelism import shuffle_width
 
 # About as many entries are packed at a time, and at most about as many fall into one bucket.
@@ -40,9 +41,11 @@ def shared_entries(rows: DataFrame) -> DataFrame:
     total = rows.agg(F.sum(F.array_size(names[1]))).first()[0] or 1
     buckets = width * math.ceil(total / (width * BUCKET_ENTRIES))
 
+    @releasing_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_parcels(entries, buckets) for entries in _unnested(batches))
 
+    @releasing_memory
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, settled), parcels in groupby(batch_rows(batches), itemgetter(0, 1)):
             parts = (_unpacked(parcel[2], len(names)) for parcel in parcels)

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from fieldgauge.frames import evaluated_once, join_summary, local_rows
 from fieldgauge.functions.names import top_level, unused_name
+from fieldgauge.llm.memory import release_memory
 from fieldgauge.workspace import Scratch
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -90,7 +91,9 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     arrow_type = to_arrow_type(spark_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(values, columns))), arrow_type)
+        results = pa.array(list(map(function, *map(values, columns))), arrow_type)
+        release_memory()
+        return results
 
     return F.arrow_udf(over_batch, spark_type)
 

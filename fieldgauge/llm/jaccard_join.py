@@ -34,6 +34,7 @@ from fieldgauge.llm.documents import (
 )
 from fieldgauge.llm.hashing import scramble, shingle_set
 from fieldgauge.llm.linking import SUMMARY_FIELDS, exact_threshold, group_similar, summarize
+from fieldgauge.llm.memory import releasing_memory
 from fieldgauge.workspace import Scratch
 
 # Tokens share counters, so a count is an upper bound. A token is rare only if that bound is at most
@@ -185,6 +186,7 @@ def _document_counts(texts: DataFrame, width: int, count_bits: int) -> list[byte
     """Count every shingle's documents in hashed counters, and return their packed slices."""
     schema = "slice long, counts binary"
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**count_bits, np.uint32)
         for batch in batches:
@@ -192,6 +194,7 @@ def _document_counts(texts: DataFrame, width: int, count_bits: int) -> list[byte
                 counts[_counters(shingle_set(text, width), count_bits)] += 1
         yield _packed(dict(enumerate(np.array_split(counts, _SLICES))))
 
+    @releasing_memory
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for number, counts in batch_rows(batches):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fieldgauge.frames import join_summary
 from fieldgauge.llm.collisions import shared_entries
 from fieldgauge.llm.documents import batch_rows
+from fieldgauge.llm.memory import releasing_memory
 from fieldgauge.operators.graphs import connected_components
 from fieldgauge.parallelism import shuffle_width
 from fieldgauge.workspace import Scratch
@@ -148,6 +149,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 def _over_tiles(tiles: DataFrame, work: Callable, threshold: Fraction, *names: str) -> DataFrame:
     """Call ``work`` with the columns of each tile. Most are tiny, so they share Arrow batches."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for _, rows in groupby(batch_rows(batches), itemgetter(0)):
