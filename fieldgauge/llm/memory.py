@@ -6,6 +6,20 @@ from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to :data:`BATCH_BYTES`, unless it names a limit itself.
+
+    A batch of texts is held several times over on its way to Python. The setting stays, because
+    results are computed after the call that defines them has returned.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def release_memory() -> None:
