@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works
 on all that the stage before it kept. All but the last return the columns of ``documents`` and no
-others. An empty table passes through every stage.
+others. An empty table passes through every stage. The stages that send texts to Python lower the
+session's Arrow batch size, unless it has been set.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.llm import bpe, queries
 from fieldgauge.llm.jaccard_join import drop_near_duplicates
+from fieldgauge.llm.memory import prefer_small_batches
 from fieldgauge.llm.quality_model import score_quality
 from fieldgauge.llm.substring_dedup import remove_repeated_text
 from fieldgauge.plans.warehouse import read_table
@@ -22,17 +24,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; it scores a null text as an empty one."""
+    prefer_small_batches(spark)
     scored = score_quality(docs, queries.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of copies, near copies and repeated rows, keep one row with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS), threshold=0.8, shingle_words=5)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has, and drop the documents of which that leaves nothing."""
+    prefer_small_batches(spark)
     was_cut, rest = F.col("n_removed_words") > 0, F.col("clean_text")
     length = F.when(was_cut, F.length(rest)).otherwise(F.col("n_chars"))
     kept = remove_repeated_text(docs).where(~was_cut | (rest != ""))
@@ -47,6 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text (null: empty)."""
+    prefer_small_batches(spark)
     vocabulary = queries.vocabulary()
     decoded = bpe.decode(F.col("token_ids"), vocabulary).cast("string")
     return bpe.encode(docs, vocabulary).select(
