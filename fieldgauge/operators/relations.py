@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from itertools import combinations, permutations
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, StringType, VariantType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, VariantType
 
-from fieldgauge.frames import evaluated_once, local_rows, union_all
+from fieldgauge.frames import local_rows, union_all
 from fieldgauge.functions.measures import sum_or_zero
-from fieldgauge.functions.names import columns_of_type, constant, name_array, top_level
+from fieldgauge.functions.names import columns_of_type, name_array, top_level
 from fieldgauge.operators.values import stacked_cells
-from fieldgauge.workspace import materialize
+from fieldgauge.parallelism import shuffle_width
+from fieldgauge.workspace import Scratch, materialize
+
+# A task counts about this many pairs of cells at most, which it can do in memory.
+TASK_PAIRS = 2**20
+
+_DIGEST_BYTES = 16
+_MEASURES = ("both_num", "group_num", "violation_num", "fillable_num")
 
 
 def dependencies(table: DataFrame) -> DataFrame:
@@ -23,48 +31,23 @@ def dependencies(table: DataFrame) -> DataFrame:
     * ``violation_num``: the fewest of those rows that must go for the dependency to hold.
     * ``fillable_num``: the null dependents whose determinant has exactly one dependent elsewhere.
 
-    The table is scanned once. Values travel as 128-bit fingerprints, each pair of columns is
-    counted once for both directions, and every step is an aggregate, so hot values cost nothing
-    extra. The work is quadratic in the columns; select the interesting ones of a wide table first.
+    The table is scanned once, and values are compared by 128-bit fingerprints. A distinct row is
+    shuffled once per column, to the task that has its value there, and only that task pairs its
+    cells. A value too common for one task is counted by aggregates across all tasks instead. The
+    work is quadratic in the columns; select the interesting ones of a wide table first.
     """
-    names = table.columns
-    pairs = [{"one": one, "other": other} for one, other in combinations(range(len(names)), 2)]
-    cells = evaluated_once(F.array([_fingerprint(table, name) for name in names]))
-    together = (
-        table.select(cells.alias("cells"))
-        .select("cells", F.inline(constant(pairs, "array<struct<one:int, other:int>>")))
-        .selectExpr("one", "other", "cells[one] AS a", "cells[other] AS b")
-        .groupBy("one", "other", "a", "b")
-        .count()
-    )
-    directed = together.selectExpr(
-        "stack(2, one, other, a, b IS NOT NULL, other, one, b, a IS NOT NULL)"
-        " AS (determinant, dependent, value, filled)",
-        "count",
-    )
-    filled = F.when(F.col("filled"), F.col("count"))
-    per_value = (
-        directed.where("value IS NOT NULL")
-        .groupBy("determinant", "dependent", "value")
-        .agg(
-            F.sum(filled).alias("rows"),
-            F.max(filled).alias("majority"),
-            F.count(filled).alias("choices"),
-            F.sum(F.when(~F.col("filled"), F.col("count"))).alias("gaps"),
-        )
-    )
+    spark, names = table.sparkSession, table.columns
+    compact = table.select([_compact(table, name).alias(f"c{n}") for n, name in enumerate(names)])
+    with Scratch(spark, "dependencies") as scratch:
+        rows = scratch.store(compact.groupBy(compact.columns).count())
+        subtotals = scratch.keep(_subtotals(rows, scratch))
     every_pair = local_rows(
-        table.sparkSession, permutations(range(len(names)), 2), "determinant int, dependent int"
+        spark, permutations(range(len(names)), 2), "determinant int, dependent int"
     )
     return (
-        per_value.unionByName(every_pair, allowMissingColumns=True)
+        subtotals.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("determinant", "dependent")
-        .agg(
-            sum_or_zero("rows").alias("both_num"),
-            F.count("rows").alias("group_num"),
-            sum_or_zero(F.col("rows") - F.col("majority")).alias("violation_num"),
-            sum_or_zero(F.when(F.col("choices") == 1, F.col("gaps"))).alias("fillable_num"),
-        )
+        .agg(*[sum_or_zero(measure).alias(measure) for measure in _MEASURES])
         .withColumns({role: F.get(name_array(names), role) for role in every_pair.columns})
     )
 
@@ -114,9 +97,73 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _fingerprint(table: DataFrame, name: str) -> Column:
+def _compact(table: DataFrame, name: str) -> Column:
+    """Keep a short value, which compresses better than a hash, and digest a long one."""
     value, kind = top_level(name), table.schema[name].dataType
-    # A hash passes over the nulls inside a nested value, so such values are hashed as JSON.
     is_plain = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
-    hashed = value if is_plain else F.to_json(F.array(value))
-    return F.when(value.isNotNull(), F.struct(F.xxhash64(hashed), F.xxhash64(F.lit(1), hashed)))
+    if is_plain and not isinstance(kind, (StringType, BinaryType)):
+        return value
+    # A hash passes over the nulls inside a nested value, so such values are taken as JSON.
+    data = (value if is_plain else F.to_json(F.array(value))).cast("binary")
+    digest = F.substring(F.unhex(F.sha2(data, 256)), 1, _DIGEST_BYTES)
+    return F.when(value.isNotNull(), F.when(F.length(data) < _DIGEST_BYTES, data).otherwise(digest))
+
+
+def _cells(columns: list[str], *names: str) -> Column:
+    """Unnest a row into each cell's position and the halves of its fingerprint, null for null."""
+
+    def cell(position: int, value: Column) -> Column:
+        halves = F.xxhash64(value), F.xxhash64(F.lit(1), value)
+        parts = F.lit(position), *(F.when(value.isNotNull(), half) for half in halves)
+        return F.struct(*(part.alias(name) for part, name in zip(parts, names)))
+
+    cells = F.array([cell(position, F.col(name)) for position, name in enumerate(columns)])
+    return F.inline(cells.cast("array<struct<{}:int, {}:long, {}:long>>".format(*names)))
+
+
+def _subtotals(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Measure distinct rows, each with its ``count``, for hot and for other determinant values."""
+    columns, value = rows.drop("count").columns, ["determinant", "high", "low"]
+    cell_num = rows.count() * len(columns)
+    tasks = max(shuffle_width(rows.sparkSession), math.ceil(cell_num * len(columns) / TASK_PAIRS))
+    keyed = rows.select("*", _cells(columns, *value)).where("high IS NOT NULL")
+    # Fewer values than there are tasks can have more than one task's share of the cells.
+    hot = keyed.groupBy(value).count().where(F.col("count") > cell_num / tasks)
+    hot = F.broadcast(scratch.store(hot.select(value)))
+
+    # Fingerprints do not compress, so they are left out of the shuffle and made again after it.
+    task = F.pmod(F.xxhash64(*value), tasks).cast("int").alias("task")
+    dealt = (
+        keyed.join(hot, value, "anti")
+        .select(task, F.col("determinant").alias("dealt_by"), *rows.columns)
+        .repartitionById(tasks, "task")
+        .select("*", _cells(columns, *value))
+        .where("determinant = dealt_by")
+    )
+    usual = _measured(dealt, columns, ["task", *value])
+    return usual.union(_measured(keyed.join(hot, value, "semi"), columns, value))
+
+
+def _measured(keyed: DataFrame, columns: list[str], value: list[str]) -> DataFrame:
+    """Add up the measures of the determinant values that the columns ``value`` tell apart."""
+    other = ["dependent", "other_high", "other_low"]
+    together = (
+        keyed.select(*value, "count", _cells(columns, *other))
+        .where("dependent <> determinant")
+        .groupBy(*value, *other)
+        .agg(F.sum("count").alias("count"))
+    )
+    is_gap = F.col("other_high").isNull()
+    filled = F.when(~is_gap, F.col("count"))
+    per_value = together.groupBy(*value, "dependent").agg(
+        F.sum(filled).alias("rows"),
+        F.max(filled).alias("majority"),
+        F.count(filled).alias("choices"),
+        F.sum(F.when(is_gap, F.col("count"))).alias("gaps"),
+    )
+    return per_value.groupBy("determinant", "dependent").agg(
+        F.sum("rows").alias("both_num"),
+        F.count("rows").alias("group_num"),
+        F.sum(F.col("rows") - F.col("majority")).alias("violation_num"),
+        F.sum(F.when(F.col("choices") == 1, F.col("gaps"))).alias("fillable_num"),
+    )

@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldgauge import workspace
 from fieldgauge.frames import local_rows
 from fieldgauge.sources.metastore import LAYOUT, Metastore
 
@@ -34,6 +37,31 @@ def physical_plan(frame: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", text)
 
 
+def plan_metrics(job: Callable[[], DataFrame], operator: str, metric: str) -> list[int]:
+    """Run a job and list a metric of the matching operators, in its result and its stored steps."""
+    found, store = [], workspace._stored
+
+    def nodes(plan) -> Iterator:
+        yield plan
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from nodes(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from nodes(plan.plan())
+        for index in range(plan.children().size()):
+            yield from nodes(plan.children().apply(index))
+
+    def measured(frame: DataFrame) -> DataFrame:
+        frame.collect()
+        for node in nodes(frame._jdf.queryExecution().executedPlan()):
+            if re.fullmatch(operator, node.nodeName()):
+                found.append(node.metrics().apply(metric).value())
+        return frame
+
+    with patch.object(workspace, "_stored", lambda rows, folder: store(measured(rows), folder)):
+        measured(job())
+    return found
+
+
 def stored_files(folder: Path) -> list[list[dict]]:
     """Return the rows of each Parquet file of a folder, in the order in which they are stored."""
     return [pq.read_table(path).to_pylist() for path in sorted(folder.glob("part-*.parquet"))]

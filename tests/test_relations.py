@@ -1,14 +1,18 @@
 """Dependencies between columns, shared values across tables, and rules on rows."""
 
 import math
+import random
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 
 from fieldgauge.jobs.validity import InvalidRuleError, Rule, publish_validity_report
+from fieldgauge.operators import relations
 from fieldgauge.operators.relations import dependencies, shared_values
 from fieldgauge.sources.tables import list_tables
 from fieldgauge.workspace import new_database
-from tests.support import rows_of
+from tests.support import plan_metrics, rows_of
 
 
 def test_dependencies(frame):
@@ -28,6 +32,39 @@ def test_nested_values_differ_by_where_their_nulls_are(frame):
     assert rows_of(dependencies(table))[0] == ("id", "tags", 2, 1, 1, 0)
 
 
+@pytest.mark.parametrize("task_pairs", [relations.TASK_PAIRS, 300])
+def test_hot_and_rare_values_match_brute_force(frame, monkeypatch, task_pairs):
+    monkeypatch.setattr(relations, "TASK_PAIRS", task_pairs)
+    draw = random.Random(0)
+    rows = [
+        (
+            draw.randrange(300),
+            draw.choice([None, draw.randrange(40), *[7] * 4]),
+            draw.choice([None, "", "x" * draw.randrange(13, 19) + draw.choice("aA é")]),
+            draw.choice([None, 0.0, -0.0, draw.randrange(99) / 4]),
+        )
+        for _ in range(600)
+    ]
+    rows += rows[:50]
+    expected = []
+    for one, other in permutations(range(4), 2):
+        seen = defaultdict(Counter)
+        for row in rows:
+            if None not in (row[one], row[other]):
+                seen[row[one]][row[other]] += 1
+        both = sum(counts.total() for counts in seen.values())
+        kept = sum(max(counts.values()) for counts in seen.values())
+        fillable = sum(row[other] is None and len(seen.get(row[one], ())) == 1 for row in rows)
+        expected.append(("abcd"[one], "abcd"[other], both, len(seen), both - kept, fillable))
+    assert rows_of(dependencies(frame("a int, b long, c string, d double", rows))) == expected
+
+
+def test_rows_are_shuffled_per_column_and_not_per_pair_of_columns(spark):
+    table = spark.range(2000).selectExpr(*[f"id + {n} AS c{n}" for n in range(12)])
+    shuffled = plan_metrics(lambda: dependencies(table), "Exchange", "shuffleRecordsWritten")
+    assert 0 < sum(shuffled) < 3 * 12 * 2000
+
+
 def test_shared_values(frame):
     tables = {
         "orders": frame("buyer int, note string", [(1, "2"), (1, ""), (None, "X")]),
