@@ -40,13 +40,26 @@ def repeated_passages(texts: DataFrame, width: int, scratch: Scratch) -> DataFra
     expand = per_row(lambda *row: _windows(*row, width), _lists("start", "content"))
     found = with_texts(ranges, texts, scratch)
     listed = scratch.store(found.select("key", expand("text", "ranges").alias("lists")))
-    windows = listed.select("key", _unzipped("start", "content"))
-    singly = with_first_document(windows, "content").withColumn("windows", F.lit(1))
 
-    repeated = met.drop("anchor").unionByName(singly).where("key <> first")
+    in_full = met.where("key <> first").select("key", "start", "windows")
+    repeated = in_full.unionByName(_later_windows(listed))
     return repeated.selectExpr("key", "start", f"start + windows + {width - 1} AS end")
 
 
+def _later_windows(listed: DataFrame) -> DataFrame:
+    """Return the runs of each document's listed windows that an earlier document lists too.
+
+    A distinct window goes back only to the first document that has it, and whatever a document
+    does not get back is repeated. So the join has one row per document, however common a window is.
+    """
+    windows = listed.select("key", F.explode("lists.content").alias("content"))
+    firsts = windows.groupBy("content").agg(F.min("key").alias("key"))
+    owned = firsts.groupBy("key").agg(F.collect_list("content").alias("own"))
+    runs = per_row(_runs_without, _lists("start", "windows"))("lists.start", "lists.content", "own")
+    found = listed.join(owned, "key", "left").select("key", runs.alias("lists"))
+    return found.select("key", _unzipped("start", "windows"))
+
+
 def _lists(*names: str) -> str:
     return ", ".join(f"{name} array<long>" for name in names)
 
@@ -73,3 +86,11 @@ def _stretches(text: bytes, width: int) -> tuple[np.ndarray, ...] | None:
 def _windows(text: bytes, ranges: list[list[int]], width: int) -> tuple[np.ndarray, np.ndarray]:
     starts = np.concatenate([np.arange(start, start + count) for start, count in ranges])
     return starts, window_hashes(folded_words(text), width)[starts].view(np.int64)
+
+
+def _runs_without(
+    starts: list[int], contents: list[int], own: list[int] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    later = np.sort(np.array(starts)[~np.isin(contents, own or [])])
+    begins = run_starts(later - np.arange(len(later)))
+    return later[begins], np.diff(begins, append=len(later))

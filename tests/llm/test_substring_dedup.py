@@ -1,14 +1,18 @@
 """Removing repeated paragraphs and passages, against brute force."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
 from fieldgauge.llm import queries
+from fieldgauge.llm.documents import keyed_texts
 from fieldgauge.llm.hashing import Banding
+from fieldgauge.llm.passages import repeated_passages
 from fieldgauge.llm.substring_dedup import BAND_ROWS, remove_repeated_text
 from fieldgauge.plans.warehouse import read_table
+from fieldgauge.workspace import Scratch
 from tests.llm.corpus import (
     TEXTS,
     collect_checking_clashes,
@@ -19,6 +23,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
+from tests.support import plan_metrics
 
 
 def brute_force(texts, width):
@@ -65,6 +70,17 @@ def test_matches_brute_force(frame, width):
         assert row.clean_text.split() == kept
 
 
+def test_a_common_passage_is_not_joined_window_by_window(spark, frame):
+    # Each text has one more window than the one before it, so its last stretch is always new.
+    passage = words("common", 90)
+    docs = frame(TEXTS, [(end, " ".join(passage[:end])) for end in range(50, 91)])
+    with Scratch(spark, "test") as scratch:
+        job = partial(repeated_passages, keyed_texts(docs, "doc_id", "text"), 50, scratch)
+        assert max(plan_metrics(job, ".*Join.*", "numOutputRows")) < 4 * docs.count()
+        covered = {(key.id, word) for key, *span in job().collect() for word in range(*span)}
+    assert covered == {(end, word) for end in range(51, 91) for word in range(end - 1)}
+
+
 def test_limits_gaps_and_odd_rows(frame):
     passage, long = prose("passage", 50), prose("long", 100_000)
     shorter, paragraph = passage.rpartition(" ")[0], words("paragraph", 80)
