@@ -1,5 +1,6 @@
 """Files, managed tables, JDBC and the shared folder."""
 
+from contextlib import closing
 from functools import partial
 from types import SimpleNamespace
 
@@ -186,6 +187,31 @@ def test_metastore_over_jdbc(spark, database, identifier_quote):
     assert table_names(metastore, "ods") == ["表 a"]
 
 
+def test_a_large_metastore_is_narrowed_without_a_search_per_column(spark):
+    url = f"jdbc:derby:memory:{unique_name('metastore')};create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    # Database 1 has the upper half of the ids, and the last id comes twice in every table.
+    ids = spark.range(40_000).union(spark.range(39_999, 40_000)).coalesce(1)
+    tables = {
+        "DBS": spark.range(2).selectExpr("id DB_ID", "concat('db', id) NAME"),
+        "TBLS": ids.selectExpr("id TBL_ID", "id div 20000 DB_ID", "id SD_ID", "'t' TBL_NAME"),
+        "TABLE_PARAMS": ids.selectExpr("id TBL_ID", "'k' PARAM_KEY", "'v' PARAM_VALUE"),
+        "SDS": ids.selectExpr("id SD_ID", "nullif(id, 20000) CD_ID"),
+        "COLUMNS_V2": ids.selectExpr(
+            "id CD_ID", "'a' COLUMN_NAME", "'' COMMENT", "'int' TYPE_NAME", "0 INTEGER_IDX"
+        ),
+    }
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for name, rows in tables.items():
+            types = {"createTableColumnTypes": "NAME VARCHAR(128)"} if name == "DBS" else {}
+            rows.write.jdbc(url, name, properties={"driver": driver, **types})
+            index = f"CREATE INDEX {name}_KEY ON {name} ({rows.columns[0]})"
+            connection.createStatement().execute(index)
+    impatient = JdbcDatabase(url, driver, options={"queryTimeout": "15"})
+    columns = Metastore.from_jdbc(spark, impatient).narrowed_to("db1").columns_v2
+    assert rows_of(columns.select("cd_id")) == [(key,) for key in (*range(20_001, 40_000), 39_999)]
+
+
 def test_a_report_over_jdbc_waits_behind_its_gate(spark, frame, database, tmp_path):
     frame("a int, b int", [(1, None)]).write.parquet(str(tmp_path / "t.parquet"))
     files, target = FolderStore(spark, str(tmp_path)), new_database(spark, "reports")
