@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -116,35 +117,47 @@ def _signatures(
 ) -> np.ndarray:
     if classes[slack] == 1:
         return tokens[: slack + 1]
+    subclasses = _subclass_counts(least_size, *threshold.as_integer_ratio())
+    if not all(subclasses):
+        return tokens[: slack + 1]
+    # Even with every token that completes no combination, the prefix ends here at the latest.
+    longest = slack + 1 + subclasses[1] + 2 * subclasses[2]
+    tokens, classes = tokens[:longest], classes[:longest]
+    partners = classes - 1
+    subclass = classes * least_size + tokens.view(np.int64) % np.array(subclasses)[partners]
+    order = subclass.argsort(kind="stable")
+    subclass = subclass[order]
+    earlier = np.empty_like(order)
+    earlier[order] = np.arange(len(tokens)) - subclass.searchsorted(subclass)
+    in_prefix = order[order <= (earlier >= partners).nonzero()[0][slack]]
+    return _combinations(tokens[in_prefix], partners[in_prefix], earlier[in_prefix])
+
+
+@cache
+def _subclass_counts(least_size: int, numerator: int, denominator: int) -> tuple[int, int, int]:
+    """Return each class's number of subclasses at a level, given the threshold's two parts."""
     # The first tokens of a subclass, one in class 2 and two in class 3, complete no combination.
     # Each class may use up half of the tokens that even the smallest set can spare for that.
+    threshold = Fraction(numerator, denominator)
     spare = math.ceil(threshold * least_size) - 1
     wanted = math.ceil(2 * (1 - threshold) * least_size)
-    subclasses = np.array([1, min(spare // 2, wanted), min(spare // 4, wanted)])
-    if not subclasses.all():
-        return tokens[: slack + 1]
-    subclass = classes * least_size + tokens.view(np.int64) % subclasses[classes - 1]
-    order = subclass.argsort(kind="stable")
-    subclass = subclass[order]
-    earlier = np.arange(len(tokens)) - subclass.searchsorted(subclass)
-    completes = np.empty(len(tokens), bool)
-    completes[order] = earlier >= classes[order] - 1
-    in_prefix = order <= completes.nonzero()[0][slack]
-    return _combinations(tokens[order[in_prefix]], classes[order[in_prefix]], subclass[in_prefix])
-
-
-def _combinations(tokens: np.ndarray, classes: np.ndarray, subclass: np.ndarray) -> np.ndarray:
-    """Hash each choice of k tokens from a subclass of class k; tokens come sorted by subclass."""
-    ends = subclass.searchsorted(subclass, side="right")
-    last, hashes, complete = np.arange(len(tokens)), tokens, []
-    for length in range(1, classes.max() + 1):
-        done = classes[last] == length
+    return 1, min(spare // 2, wanted), min(spare // 4, wanted)
+
+
+def _combinations(tokens: np.ndarray, partners: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Hash each token with each choice of ``partners`` among the ``earlier`` of its subclass.
+
+    Tokens come sorted by subclass, so those stand right before it.
+    """
+    at, hashes, complete = np.arange(len(tokens)), tokens, []
+    for chosen in range(partners[-1]):
+        done = partners[at] == chosen
         complete.append(hashes[done])
-        choices = np.where(done, 0, ends[last] - last - 1)
-        steps = np.arange(choices.sum()) - (choices.cumsum() - choices).repeat(choices)
-        last = last.repeat(choices) + 1 + steps
-        hashes = scramble(hashes).repeat(choices) + tokens[last]
-    return np.concatenate(complete)
+        choices = np.where(done, 0, earlier[at])
+        at = (at - choices.cumsum()).repeat(choices)
+        at += np.arange(len(at))
+        hashes = scramble(hashes).repeat(choices) + tokens[at]
+    return np.concatenate([*complete, hashes])
 
 
 def _components(texts: DataFrame, threshold: Fraction, width: int, count_bits: int) -> DataFrame:

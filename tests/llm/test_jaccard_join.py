@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
+from tests.support import tally
 
 
 def varied_texts():
@@ -62,6 +63,34 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     assert not np.intersect1d(rare, frequent).size
 
 
+def test_tokens_far_behind_the_prefix_are_not_sorted():
+    sorted_lengths = []
+
+    class Watched(np.ndarray):
+        def argsort(self, **options):
+            sorted_lengths.append(len(self))
+            return np.asarray(self).argsort(**options)
+
+    tokens = np.random.default_rng(0).integers(2**64, size=15_000, dtype=np.uint64)
+    prefix_signatures(tokens.view(Watched), np.full(len(tokens), 2), Fraction(9, 10))
+    assert 0 < max(sorted_lengths) < len(tokens) / 2
+
+
+@pytest.mark.parametrize("shares", [(0, 1, 0), (0, 0, 1), (0.03, 0.1, 0.87)])
+def test_each_combination_of_the_prefix_has_one_signature(shares):
+    draw = np.random.default_rng(0)
+    for _ in range(50):
+        tokens = draw.integers(2**63, size=200, dtype=np.uint64)
+        classes = np.sort(draw.choice([1, 2, 3], len(tokens), p=shares))
+        # A set of 200 may lack 20 tokens, and has 26 subclasses in classes 2 and 3.
+        earlier, completed = Counter(), []
+        for token, length in zip(tokens.tolist(), classes.tolist()):
+            completed.append(math.comb(earlier[length, token % 26], length - 1))
+            earlier[length, token % 26] += 1
+        signatures = prefix_signatures(tokens, classes, Fraction(9, 10))
+        assert len(signatures) == len(set(signatures)) == sum([n for n in completed if n][:21])
+
+
 @pytest.mark.parametrize("threshold, width, chunk_sets", [("0.9", 3, 4), ("0.8", 5, 128)])
 def test_matches_brute_force(frame, monkeypatch, threshold, width, chunk_sets):
     monkeypatch.setattr(linking, "CHUNK_SETS", chunk_sets)
@@ -72,6 +101,16 @@ def test_matches_brute_force(frame, monkeypatch, threshold, width, chunk_sets):
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in rows)
 
 
+def test_full_counters_change_no_group(frame):
+    texts = varied_texts()
+    expected = components({number: shingles(text, 3) for number, text in texts.items()}, "0.9")
+    odd = [(0, texts[0]), (None, texts[0]), (-1, None), (-2, "")]
+    grouped = jaccard_components(frame(TEXTS, [*texts.items(), *odd]), 0.9, 3, count_bits=8)
+    assert tally(grouped.select("doc_id", "component_id")) == Counter(
+        [*expected.items(), (0, 0), (None, 0), (-1, -1), (-2, -2)]
+    )
+
+
 def test_a_mass_of_near_copies_is_joined_without_pairing_all_chunks(frame, monkeypatch):
     remaining_tiles, counted = linking._remaining_tiles, []
 
