Shuffle rows only for shared values in column_dependencies

Symptom: column_dependencies shuffled 303 MB for 11 MB of claims, and forced a broadcast of hot values whose number could grow with the table.
Evidence: 248 MB came from sending every distinct row once for each filled column (2.78 million rows), also where no other row has the value, or thousands do.
Fix: Mark each cell as unique, shared or common first. A row now travels only for its shared values (0.90 million rows). Unique values are counted in place and common ones from the tasks' subtotals; those are broadcast only below Spark's threshold.
Effect: at 1 GB of input CPU 910 -> 996 s, shuffle 3.63 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.68 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 4804 -> 3281 s, shuffle 21.87 -> 11.18 GB, spill 19.62 -> 5.64 GB, read 2.63 -> 4.09 GB, longest task 93 -> 33 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 955 -> 888 s, shuffle 3.67 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.69 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -15,11 +15,20 @@ from fieldgauge.functions.measures import sum_or_zero
 from fieldgauge.functions.names import columns_of_type, name_array, top_level
 from fieldgauge.operators.values import stacked_cells
 from fieldgauge.parallelism import shuffle_width
+from fieldgauge.session import temporary_settings
 from fieldgauge.workspace import Scratch, materialize
 
 # A task counts about this many pairs of cells at most, which it can do in memory.
 TASK_PAIRS = 2**20
 
+# With more rows than this for every task, a value's subtotals are less to shuffle than its rows.
+COMMON_ROWS_PER_TASK = 4
+
+# The kinds of value: in one distinct row, in several, and in so many that they are not gathered.
+_UNIQUE, _SHARED, _COMMON = range(3)
+
+_VALUE = ("determinant", "kind", "high", "low")
+_OTHER = ("dependent", "other_kind", "other_high", "other_low")
 _DIGEST_BYTES = 16
 _MEASURES = ("both_num", "group_num", "violation_num", "fillable_num")
 
@@ -31,16 +40,22 @@ def dependencies(table: DataFrame) -> DataFrame:
     * ``violation_num``: the fewest of those rows that must go for the dependency to hold.
     * ``fillable_num``: the null dependents whose determinant has exactly one dependent elsewhere.
 
-    The table is scanned once, and values are compared by 128-bit fingerprints. A distinct row is
-    shuffled once per column, to the task that has its value there, and only that task pairs its
-    cells. A value too common for one task is counted by aggregates across all tasks instead. The
+    The table is scanned once, and values are compared by 128-bit fingerprints. The distinct rows
+    that share a value are shuffled to one task, which pairs their cells. No row travels for a value
+    that it alone has, nor for a common one, which is added up from the subtotals of all tasks. The
     work is quadratic in the columns; select the interesting ones of a wide table first.
     """
     spark, names = table.sparkSession, table.columns
     compact = table.select([_compact(table, name).alias(f"c{n}") for n, name in enumerate(names)])
+    distinct = compact.groupBy(compact.columns).count()
+    numbered = distinct.withColumn("row", F.monotonically_increasing_id())
     with Scratch(spark, "dependencies") as scratch:
-        rows = scratch.store(compact.groupBy(compact.columns).count())
-        subtotals = scratch.keep(_subtotals(rows, scratch))
+        rows, row_num = scratch.store_counting(numbered, F.lit(True))
+        cell_num = row_num * len(names)
+        # The shuffles of single cells and of whole rows widen with the table too.
+        width = max(shuffle_width(spark), math.ceil(cell_num / TASK_PAIRS))
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            subtotals = scratch.keep(_subtotals(rows, cell_num, scratch))
     every_pair = local_rows(
         spark, permutations(range(len(names)), 2), "determinant int, dependent int"
     )
@@ -109,61 +124,138 @@ def _compact(table: DataFrame, name: str) -> Column:
     return F.when(value.isNotNull(), F.when(F.length(data) < _DIGEST_BYTES, data).otherwise(digest))
 
 
+def _subtotals(rows: DataFrame, cell_num: int, scratch: Scratch) -> DataFrame:
+    """Measure distinct rows, each with its ``row`` number and ``count``, for each kind of value."""
+    columns = rows.drop("row", "count").columns
+    tasks = max(shuffle_width(rows.sparkSession), math.ceil(cell_num * len(columns) / TASK_PAIRS))
+    # No shared value may have more than one task's share of the cells.
+    most_rows = min(COMMON_ROWS_PER_TASK * tasks, cell_num // tasks)
+    rows = _with_kinds(rows, columns, most_rows, scratch)
+    # Rows that are alike compress better in the shuffle if they stand together.
+    rows = scratch.store(rows.sortWithinPartitions("kinds"))
+    keyed = rows.select("*", _cells(columns, *_VALUE))
+    kind, other_kind = F.col("kind"), F.col("other_kind")
+
+    def paired(cells: DataFrame) -> DataFrame:
+        return cells.select("*", _cells(columns, *_OTHER)).where("dependent <> determinant")
+
+    # Fingerprints do not compress, so they are left out of the shuffle and made again after it.
+    task = F.pmod(F.xxhash64(*_VALUE), tasks).cast("int").alias("task")
+    dealt = (
+        keyed.where(kind == _SHARED)
+        .select(task, F.col("determinant").alias("dealt_by"), *rows.columns)
+        .repartitionById(tasks, "task")
+        .select("*", _cells(columns, *_VALUE))
+        .where("determinant = dealt_by")
+    )
+    # A common value leaves a pair to the other value if that is shared, or common and first.
+    is_first = F.col("dependent") < F.col("determinant")
+    counted = (other_kind == _SHARED) | ((other_kind == _COMMON) & is_first)
+    rest = paired(keyed.where(kind == _COMMON)).where(other_kind.isNull() | ~counted)
+    repeated = _measured(_per_value(paired(dealt), "task").union(_per_value(rest)))
+
+    unique = (
+        paired(keyed.where(kind == _UNIQUE))
+        .where(other_kind.isNotNull())
+        .groupBy("determinant", "dependent")
+        .agg(F.sum("count").alias("both_num"), F.count("*").alias("group_num"))
+    )
+    return repeated.unionByName(unique, allowMissingColumns=True)
+
+
+def _with_kinds(rows: DataFrame, columns: list[str], most_rows: int, scratch: Scratch) -> DataFrame:
+    """Add the ``kinds`` of each row's cells, null for null, and leave out its unique values.
+
+    A value is common if more than ``most_rows`` rows have it. Half a fingerprint is enough here:
+    values that collide are taken for more frequent than they are, and are told apart later.
+    """
+    hashes = F.array([F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns])
+    cells = rows.select("row", F.posexplode(hashes.cast("array<long>")).alias("position", "hash"))
+    cells, value = cells.where("hash IS NOT NULL"), ["position", "hash"]
+    values = cells.groupBy(value).agg(F.count("*").alias("rows"), F.min("row").alias("row"))
+    values = scratch.store(values.where(f"rows = 1 OR rows > {most_rows}"))
+    # Once stored, the common values have a known size, and are broadcast only while they are few.
+    common = cells.join(scratch.store(values.where("rows > 1").select(value)), value, "semi")
+    unique = values.where("rows = 1").select("row", "position", F.lit(_UNIQUE).alias("kind"))
+    marked = unique.union(common.select("row", "position", F.lit(_COMMON)))
+    per_cell = [F.max(F.when(F.col("position") == n, F.col("kind"))) for n in range(len(columns))]
+    marks = marked.groupBy("row").agg(F.array(per_cell).alias("marks"))
+    kinds = [
+        F.when(F.col(name).isNotNull(), F.coalesce(F.col("marks")[position], F.lit(_SHARED)))
+        for position, name in enumerate(columns)
+    ]
+    return rows.join(marks, "row", "left").select(
+        "count",
+        F.array(kinds).cast("array<tinyint>").alias("kinds"),
+        *[F.when(kind != _UNIQUE, F.col(name)).alias(name) for name, kind in zip(columns, kinds)],
+    )
+
+
 def _cells(columns: list[str], *names: str) -> Column:
-    """Unnest a row into each cell's position and the halves of its fingerprint, null for null."""
+    """Unnest a row into each cell's position, kind and fingerprint halves, null for null."""
 
     def cell(position: int, value: Column) -> Column:
         halves = F.xxhash64(value), F.xxhash64(F.lit(1), value)
-        parts = F.lit(position), *(F.when(value.isNotNull(), half) for half in halves)
+        fingerprint = (F.when(value.isNotNull(), half) for half in halves)
+        parts = F.lit(position), F.col("kinds")[position], *fingerprint
         return F.struct(*(part.alias(name) for part, name in zip(parts, names)))
 
     cells = F.array([cell(position, F.col(name)) for position, name in enumerate(columns)])
-    return F.inline(cells.cast("array<struct<{}:int, {}:long, {}:long>>".format(*names)))
+    fields = "{}:int, {}:tinyint, {}:long, {}:long".format(*names)
+    return F.inline(cells.cast(f"array<struct<{fields}>>"))
 
 
-def _subtotals(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Measure distinct rows, each with its ``count``, for hot and for other determinant values."""
-    columns, value = rows.drop("count").columns, ["determinant", "high", "low"]
-    cell_num = rows.count() * len(columns)
-    tasks = max(shuffle_width(rows.sparkSession), math.ceil(cell_num * len(columns) / TASK_PAIRS))
-    keyed = rows.select("*", _cells(columns, *value)).where("high IS NOT NULL")
-    # Fewer values than there are tasks can have more than one task's share of the cells.
-    hot = keyed.groupBy(value).count().where(F.col("count") > cell_num / tasks)
-    hot = F.broadcast(scratch.store(hot.select(value)))
+def _per_value(pairs: DataFrame, *within: str) -> DataFrame:
+    """Count each value's filled ``rows``, their ``majority`` and its ``gaps`` in each dependent.
 
-    # Fingerprints do not compress, so they are left out of the shuffle and made again after it.
-    task = F.pmod(F.xxhash64(*value), tasks).cast("int").alias("task")
-    dealt = (
-        keyed.join(hot, value, "anti")
-        .select(task, F.col("determinant").alias("dealt_by"), *rows.columns)
-        .repartitionById(tasks, "task")
-        .select("*", _cells(columns, *value))
-        .where("determinant = dealt_by")
-    )
-    usual = _measured(dealt, columns, ["task", *value])
-    return usual.union(_measured(keyed.join(hot, value, "semi"), columns, value))
-
-
-def _measured(keyed: DataFrame, columns: list[str], value: list[str]) -> DataFrame:
-    """Add up the measures of the determinant values that the columns ``value`` tell apart."""
-    other = ["dependent", "other_high", "other_low"]
-    together = (
-        keyed.select(*value, "count", _cells(columns, *other))
-        .where("dependent <> determinant")
-        .groupBy(*value, *other)
-        .agg(F.sum("count").alias("count"))
+    A pair whose dependent value is common also counts in the opposite direction.
+    """
+    other_kind = F.col("other_kind")
+    is_gap, rows = other_kind.isNull(), F.sum("count")
+    # The unique dependents fall into one group, in which every distinct row is another value.
+    majority = F.when(other_kind == _UNIQUE, F.max("count")).when(~is_gap, rows)
+    together = pairs.groupBy(*within, *_VALUE, *_OTHER).agg(
+        F.when(~is_gap, rows).alias("rows"),
+        majority.alias("majority"),
+        F.when(is_gap, rows).alias("gaps"),
     )
-    is_gap = F.col("other_high").isNull()
-    filled = F.when(~is_gap, F.col("count"))
-    per_value = together.groupBy(*value, "dependent").agg(
-        F.sum(filled).alias("rows"),
-        F.max(filled).alias("majority"),
-        F.count(filled).alias("choices"),
-        F.sum(F.when(is_gap, F.col("count"))).alias("gaps"),
+    directions = F.when(other_kind == _COMMON, F.lit([False, True])).otherwise(F.lit([False]))
+    directed = {
+        name: F.when(F.col("opposite"), F.col(other)).otherwise(F.col(name))
+        for name, other in [*zip(_VALUE, _OTHER), ("dependent", "determinant")]
+    }
+    return (
+        together.withColumn("opposite", F.explode(directions))
+        .withColumns(directed)
+        .groupBy(*within, *_VALUE, "dependent")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("majority").alias("majority"),
+            F.sum("gaps").alias("gaps"),
+        )
+        .drop(*within)
     )
-    return per_value.groupBy("determinant", "dependent").agg(
-        F.sum("rows").alias("both_num"),
-        F.count("rows").alias("group_num"),
-        F.sum(F.col("rows") - F.col("majority")).alias("violation_num"),
-        F.sum(F.when(F.col("choices") == 1, F.col("gaps"))).alias("fillable_num"),
+
+
+def _measured(parts: DataFrame) -> DataFrame:
+    """Turn counts into measures; a shared value has one row per dependent, a common one several.
+
+    So a pair of columns gets one row for all its shared values, and one for each common value.
+    """
+    is_common = F.col("kind") == _COMMON
+    rows, majority, gaps = F.col("rows"), F.col("majority"), F.col("gaps")
+    groups = F.when(is_common, F.least(F.count(rows), F.lit(1))).otherwise(F.count(rows))
+    kept = F.when(is_common, F.max(majority)).otherwise(F.sum(majority))
+    fillable = F.when(~is_common, F.sum(F.when(rows == majority, gaps)))
+    fillable = fillable.when(F.sum(rows) == kept, F.sum(gaps))
+    return (
+        parts.withColumns({half: F.when(is_common, F.col(half)) for half in ("high", "low")})
+        .groupBy(*_VALUE, "dependent")
+        .agg(
+            F.sum(rows).alias("both_num"),
+            groups.alias("group_num"),
+            (F.sum(rows) - kept).alias("violation_num"),
+            fillable.alias("fillable_num"),
+        )
+        .select("determinant", "dependent", *_MEASURES)
     )

@@ -10,11 +10,27 @@ import pytest
 from fieldgauge.jobs.validity import InvalidRuleError, Rule, publish_validity_report
 from fieldgauge.operators import relations
 from fieldgauge.operators.relations import dependencies, shared_values
+from fieldgauge.session import temporary_settings
 from fieldgauge.sources.tables import list_tables
 from fieldgauge.workspace import new_database
 from tests.support import plan_metrics, rows_of
 
 
+def brute_force(rows):
+    """The dependencies of four columns named a to d."""
+    expected = []
+    for one, other in permutations(range(4), 2):
+        seen = defaultdict(Counter)
+        for row in rows:
+            if None not in (row[one], row[other]):
+                seen[row[one]][row[other]] += 1
+        both = sum(counts.total() for counts in seen.values())
+        kept = sum(max(counts.values()) for counts in seen.values())
+        fillable = sum(row[other] is None and len(seen.get(row[one], ())) == 1 for row in rows)
+        expected.append(("abcd"[one], "abcd"[other], both, len(seen), both - kept, fillable))
+    return expected
+
+
 def test_dependencies(frame):
     rows = [(0.0, "a"), (-0.0, "a"), (0.0, None), (None, "a"), (None, None), (1.0, None)]
     rows += [(math.nan, "b"), (math.nan, "b"), (math.nan, "B"), (math.nan, None)]
@@ -46,19 +62,39 @@ def test_hot_and_rare_values_match_brute_force(frame, monkeypatch, task_pairs):
         for _ in range(600)
     ]
     rows += rows[:50]
-    expected = []
-    for one, other in permutations(range(4), 2):
-        seen = defaultdict(Counter)
-        for row in rows:
-            if None not in (row[one], row[other]):
-                seen[row[one]][row[other]] += 1
-        both = sum(counts.total() for counts in seen.values())
-        kept = sum(max(counts.values()) for counts in seen.values())
-        fillable = sum(row[other] is None and len(seen.get(row[one], ())) == 1 for row in rows)
-        expected.append(("abcd"[one], "abcd"[other], both, len(seen), both - kept, fillable))
+    expected = brute_force(rows)
     assert rows_of(dependencies(frame("a int, b long, c string, d double", rows))) == expected
 
 
+def test_unique_shared_and_common_values_meet_in_repeated_rows(frame):
+    draw = random.Random(1)
+
+    def value(number):
+        return draw.choice([None, -number, draw.randrange(3), draw.randrange(10, 90)])
+
+    rows = [tuple(value(number) for _ in range(4)) for number in range(1, 800)]
+    # Common values with gaps, whose only dependent is a unique, a shared or a common one.
+    rows += [(100, None, -number, None) for number in range(1000, 1050)] + [(100, -999, None, 11)]
+    rows += [(-number, None, 0 if number % 2 else None, 101) for number in range(1000, 1050)]
+    rows += rows[::3] + rows[::7] + [(None,) * 4] * 2
+    assert rows_of(dependencies(frame("a int, b int, c int, d int", rows))) == brute_force(rows)
+
+
+def test_rows_are_not_shuffled_for_their_unique_and_common_values(spark):
+    columns = [f"id + {n} AS unique{n}" for n in range(4)]
+    columns += [f"id % {n + 2} AS common{n}" for n in range(8)]
+    table = spark.range(0, 4000, 1, 1).selectExpr(*columns)
+    shuffled = plan_metrics(lambda: dependencies(table), "Exchange", "dataSize")
+    table_bytes = 4000 * 8 * len(columns)
+    assert 0 < sum(shuffled) < len(columns) * table_bytes
+
+
+def test_common_values_are_not_broadcast_beyond_the_session_limit(spark):
+    table = spark.range(500).selectExpr("id", "0 AS constant")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_metrics(lambda: dependencies(table), "BroadcastExchange", "dataSize") == []
+
+
 def test_rows_are_shuffled_per_column_and_not_per_pair_of_columns(spark):
     table = spark.range(2000).selectExpr(*[f"id + {n} AS c{n}" for n in range(12)])
     shuffled = plan_metrics(lambda: dependencies(table), "Exchange", "shuffleRecordsWritten")
