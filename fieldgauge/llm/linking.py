@@ -52,10 +52,13 @@ def exact_threshold(similarity: float) -> Fraction:
 
 def summarize(tokens: np.ndarray, signatures: np.ndarray) -> tuple[int, bytes, bytes, np.ndarray]:
     """Describe a sorted set of hashes by the :data:`SUMMARY_FIELDS`."""
+    return len(tokens), xxhash.xxh3_128_digest(tokens), _bitmap(tokens), signatures.view(np.int64)
+
+
+def _bitmap(tokens: np.ndarray) -> bytes:
     bits = max(64, 1 << (2 * len(tokens)).bit_length())
     parities = np.bincount(tokens.view(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1
-    digest = xxhash.xxh3_128_digest(tokens)
-    return len(tokens), digest, np.packbits(parities).tobytes(), signatures.view(np.int64)
+    return np.packbits(parities).tobytes()
 
 
 def group_similar(
@@ -81,9 +84,10 @@ def group_similar(
 
     def joined_in(tiles: DataFrame) -> DataFrame:
         hopeful = _over_tiles(tiles, _screen, threshold, "tile", "node", "group")
-        hopeful = scratch.store(hopeful)
-        wanted = items.select("node", "size", "bitmap", *places).join(hopeful, "node", "semi")
-        with_sets = hopeful.join(add_tokens(wanted).drop(*places), "node")
+        # Tiles are joined on while the rows are narrow, so a fetched set is shuffled only to them.
+        hopeful = hopeful.groupBy("node", "group").agg(F.collect_list("tile").alias("tiles"))
+        wanted = items.select("node", *places).join(scratch.store(hopeful), "node")
+        with_sets = add_tokens(wanted).withColumn("tile", F.explode("tiles"))
         return connected_components(_over_tiles(with_sets, _verify, threshold, "one", "other"))
 
     merges = [joined_in(_ring_tiles(_grouped(members, [])))]
@@ -198,16 +202,11 @@ def _screen(
 
 
 def _verify(
-    threshold: Fraction,
-    tiles: tuple,
-    nodes: tuple,
-    groups: tuple,
-    sizes: tuple,
-    bitmaps: tuple,
-    tokens: tuple,
+    threshold: Fraction, tiles: tuple, nodes: tuple, groups: tuple, tokens: tuple
 ) -> list[tuple[int, int]]:
     """Compare the sets exactly, skipping pairs already joined; map each group to its smallest."""
     sets = [np.frombuffer(data, np.uint64) for data in tokens]
+    sizes, bitmaps = tuple(map(len, sets)), tuple(map(_bitmap, sets))
     merged = np.array(groups)
     for one, possible in enumerate(_may_link(threshold, groups, sizes, bitmaps)):
         others = possible[:one].nonzero()[0]

@@ -10,6 +10,7 @@ import pytest
 
 from fieldgauge.llm import linking
 from fieldgauge.llm.jaccard_join import drop_near_duplicates, jaccard_components, prefix_signatures
+from fieldgauge.session import temporary_settings
 from tests.llm.corpus import (
     TEXTS,
     collect_checking_clashes,
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import tally
+from tests.support import plan_metrics, tally
 
 
 def varied_texts():
@@ -126,6 +127,17 @@ def test_a_mass_of_near_copies_is_joined_without_pairing_all_chunks(frame, monke
     assert counted == [0]
 
 
+def test_fetched_sets_are_shuffled_once(spark, frame):
+    draw = random.Random(0)
+    # Words of up to three digits, so that a set is much larger than its text.
+    text = " ".join(str(draw.randrange(1000)) for _ in range(30_000))
+    docs = frame(TEXTS, [(1, text), (2, f"{text} more")])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = plan_metrics(lambda: jaccard_components(docs), "Exchange", "dataSize")
+    set_bytes = 2 * 8 * len(shingles(text, 5))
+    assert sum(size >= set_bytes for size in shuffled) == 1
+
+
 LONG = prose("long", 100_000)
 ODD_ROWS = [
     (1, None, 1),
