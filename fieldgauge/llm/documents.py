@@ -21,6 +21,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The most that is sent to every task to tell wanted texts from the others.
 FILTER_BYTES = 2**25
 
+# A filter with room for this many keys takes 256 KiB. With fewer, it lets hardly any others pass.
+FILTER_LEAST_KEYS = 2**16
+
 Derivation = Callable[[Column], Mapping[str, Column]]
 
 
@@ -65,8 +68,10 @@ def with_texts(wanted: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFra
     Usually few texts are wanted, and nearly all others are kept out of the join's shuffle.
     """
     wanted, count = scratch.store_counting(wanted, F.lit(True))
-    likely = texts.where(may_be_among(F.col("key"), wanted, count))
-    return likely.join(wanted, "key").dropDuplicates(["key"])
+    likely = texts.where(may_be_among(F.col("key"), wanted, max(count, FILTER_LEAST_KEYS)))
+    # With the stored key's type the join needs no cast, and reuses the shuffle that drops repeats.
+    likely = likely.withColumn("key", F.col("key").cast(wanted.schema["key"].dataType))
+    return likely.dropDuplicates(["key"]).join(wanted, "key")
 
 
 def with_first_document(rows: DataFrame, group: str) -> DataFrame:

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from fieldgauge.llm import linking
+from fieldgauge.llm.documents import keyed_texts, with_texts
 from fieldgauge.llm.jaccard_join import drop_near_duplicates, jaccard_components, prefix_signatures
 from fieldgauge.session import temporary_settings
+from fieldgauge.workspace import Scratch
 from tests.llm.corpus import (
     TEXTS,
     collect_checking_clashes,
@@ -21,7 +23,7 @@ from tests.llm.corpus import (
     with_clashes,
     words,
 )
-from tests.support import plan_metrics, tally
+from tests.support import physical_plan, plan_metrics, tally
 
 
 def varied_texts():
@@ -138,6 +140,17 @@ def test_fetched_sets_are_shuffled_once(spark, frame):
     assert sum(size >= set_bytes for size in shuffled) == 1
 
 
+def test_wanted_texts_are_shuffled_once_and_come_once_each(spark, frame):
+    rows = [(1, "one"), (1, "one"), (1, "other"), (None, "no id"), (2, None), (3, "unwanted")]
+    texts = keyed_texts(frame(TEXTS, rows), "doc_id", "text")
+    wanted = texts.where("key.id IS DISTINCT FROM 3").select("key").distinct()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings), Scratch(spark, "texts") as scratch:
+        found = with_texts(wanted, texts, scratch).selectExpr("key.id", "string(text)")
+        assert physical_plan(found).count("Exchange hashpartitioning") == 2
+        assert tally(found) == Counter([(1, "one"), (1, "other"), (None, "no id"), (2, "")])
+
+
 LONG = prose("long", 100_000)
 ODD_ROWS = [
     (1, None, 1),
